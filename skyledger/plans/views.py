@@ -70,3 +70,13 @@ def day_range(col: Column | str, first_day, last_day) -> Column:
 def in_year(col: Column | str, year: int) -> Column:
     """The timestamp falls in calendar ``year``, as a pushable range."""
     return day_range(col, f"{year:04d}-01-01", f"{year:04d}-12-31")
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Hint ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
+
+    The check counts at most ``max_rows + 1`` rows, so it stays cheap on a large
+    input; beyond the bound the join is left to Catalyst and AQE (shuffle join).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
