@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import reports
+from skyledger.operators import audits, bookings, pricing, reports
+from skyledger.session import new_run_dir
 from skyledger.sources.tables import load_tables
 
 # Standing arguments of the scheduled reports.
@@ -122,3 +123,95 @@ def passport_search(spark: SparkSession, root: str) -> DataFrame:
 
 def meal_schedule(spark: SparkSession, root: str) -> DataFrame:
     return reports.meal_schedule(load_tables(spark, root), False)
+
+
+# ---------------------------------------------------------------- audits
+
+def audit_primary_keys(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_primary_keys(load_tables(spark, root))
+
+
+def audit_unique_passports(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_unique_passports(load_tables(spark, root))
+
+
+def audit_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_not_null(load_tables(spark, root))
+
+
+def audit_value_sizes(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_value_sizes(load_tables(spark, root))
+
+
+def audit_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_foreign_keys(load_tables(spark, root))
+
+
+def audit_flight_timing(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_flight_timing(load_tables(spark, root))
+
+
+def audit_meal_types(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_meal_types(load_tables(spark, root))
+
+
+def audit_travel_types(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_travel_types(load_tables(spark, root))
+
+
+def audit_free_seats(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_free_seats(load_tables(spark, root))
+
+
+def integrity_audit(spark: SparkSession, root: str) -> DataFrame:
+    return audits.write_integrity_audit(load_tables(spark, root), new_run_dir(spark, "integrity_audit"))
+
+
+# ---------------------------------------------------------------- pricing
+
+def reservation_prices(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.reservation_prices(load_tables(spark, root))
+
+
+def reservation_prices_as_written(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.reservation_prices_as_written(load_tables(spark, root))
+
+
+def price_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.price_reconciliation(load_tables(spark, root))
+
+
+# ---------------------------------------------------------------- booking operations
+
+def payment_batch(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.payment_batch(load_tables(spark, root), new_run_dir(spark, "payment_batch")).result
+
+
+def cancellation_batch(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.cancellation_batch(load_tables(spark, root), new_run_dir(spark, "cancellation_batch")).result
+
+
+def rebooking_batch(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.rebooking_batch(load_tables(spark, root), new_run_dir(spark, "rebooking_batch")).result
+
+
+def new_leg_batch(spark: SparkSession, root: str) -> DataFrame:
+    outcome, _ = bookings.new_leg_batch(load_tables(spark, root), new_run_dir(spark, "new_leg_batch"))
+    return outcome.result
+
+
+def assign_leg_ids(spark: SparkSession, root: str) -> DataFrame:
+    _, ids = bookings.new_leg_batch(load_tables(spark, root), new_run_dir(spark, "assign_leg_ids"))
+    return ids
+
+
+def status_change_batch(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.status_change_batch(load_tables(spark, root), new_run_dir(spark, "status_change_batch")).result
+
+
+def apply_status_changes(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.status_merge_batch(load_tables(spark, root), new_run_dir(spark, "apply_status_changes")).result
+
+
+def request_batch(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.request_batch(load_tables(spark, root), new_run_dir(spark, "request_batch")).result

@@ -47,6 +47,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "skyle
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
     )
     for key, value in SESSION_SETTINGS.items():
