@@ -9,10 +9,14 @@ folder under the cluster's shared ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skyledger.operators import audits, bookings, pricing, reports
+from skyledger.operators import audits, bookings, cascades, estimates, layout, pricing, reports
 from skyledger.session import new_run_dir
+from skyledger.sources import ingest
+from skyledger.sources.snapshot import write_snapshot
 from skyledger.sources.tables import load_tables
+from skyledger.streaming import feeds
 
 # Standing arguments of the scheduled reports.
 HUB = "HVX"
@@ -31,6 +35,8 @@ TRIP_AIRLINE = "Zanven Air Express"
 TRIP_BOOKED_ON = "2026-04-15"
 PLACEHOLDER_PASSENGER = 1
 PASSPORT_PREFIX = "HN0"
+REFRESH_CUTOFF = "2026-12-01"
+PASSENGER_ID_SHIFT = 1_000_000_000_000
 
 
 def direct_flights(spark: SparkSession, root: str) -> DataFrame:
@@ -215,3 +221,142 @@ def apply_status_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def request_batch(spark: SparkSession, root: str) -> DataFrame:
     return bookings.request_batch(load_tables(spark, root), new_run_dir(spark, "request_batch")).result
+
+
+# ---------------------------------------------------------------- layout and derived tables
+
+def partition_flights(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return layout.partition_flights(t, f"{new_run_dir(spark, 'flight_by_year')}/flight", CURRENT_YEAR)
+
+
+def partitioned_city_departures(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    path = f"{new_run_dir(spark, 'flight_by_year')}/flight"
+    layout.partition_flights(t, path, CURRENT_YEAR)
+    return layout.partitioned_city_departures(t, path, HUB_CITY, CURRENT_YEAR)
+
+
+def materialize_flight_counts(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return layout.materialize_flight_counts(t, f"{new_run_dir(spark, 'flight_counts')}/summary")
+
+
+def refresh_flight_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Summary of flights before the December 2026 schedule load, refreshed with
+    the flights departing from then on and with the flights withdrawn for
+    negative free seats."""
+    t = load_tables(spark, root)
+    cut = F.lit(REFRESH_CUTOFF).cast("timestamp_ntz")
+    old = t.flight.filter(F.col("departure_date_time") < cut)
+    inserted = t.flight.filter(F.col("departure_date_time") >= cut)
+    deleted = t.flight.filter(F.col("available_seats") < 0)
+    stored = layout.materialize_flight_counts(t, f"{new_run_dir(spark, 'flight_counts')}/summary", old)
+    return layout.refresh_flight_counts(t, stored, inserted, deleted)
+
+
+def clustered_passport_search(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    path = layout.cluster_passengers(t, f"{new_run_dir(spark, 'passenger_by_passport')}/passenger")
+    return layout.clustered_passport_search(spark, path, PASSPORT_PREFIX)
+
+
+def denormalize_flights(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return layout.write_denormalized_flights(t, f"{new_run_dir(spark, 'flight_wide')}/flight")
+
+
+def denormalized_meal_schedule(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    flights = layout.write_denormalized_flights(t, f"{new_run_dir(spark, 'flight_wide')}/flight")
+    return layout.denormalized_meal_schedule(t, flights, False)
+
+
+def denormalized_travellers(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return layout.write_denormalized_travellers(t, f"{new_run_dir(spark, 'traveller_wide')}/traveller")
+
+
+# ---------------------------------------------------------------- estimates and ingest
+
+def approx_duration_quantiles_by_destination(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.approx_duration_quantiles_by_destination(load_tables(spark, root))
+
+
+def approx_distinct_travellers_by_airline(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.approx_distinct_travellers_by_airline(load_tables(spark, root))
+
+
+def ingest_booking_tables(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.ingest_booking_tables(spark, root, new_run_dir(spark, "normalised"))
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
+    run = new_run_dir(spark, label)
+    return f"{run}/out", f"{run}/checkpoint"
+
+
+def request_feed_stream(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "request_feed")
+    feed = feeds.read_stream(spark, root, "booking_request", file_glob="booking_request.parquet")
+    feeds.request_feed_stream(feed, out, ckpt)
+    return feeds.read_ingested(spark, out)
+
+
+def booking_check_stream(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "booking_checks")
+    feed = feeds.read_stream(spark, root, "booking_request", file_glob="booking_request.parquet")
+    feeds.booking_check_stream(load_tables(spark, root), feed, out, ckpt)
+    return spark.read.parquet(out)
+
+
+def seat_release_stream(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    out, ckpt = _stream_dirs(spark, "seat_releases")
+    feed = feeds.read_stream(spark, root, "booking_request", file_glob="booking_request.parquet")
+    feeds.seat_release_stream(t, feed, out, ckpt)
+    return feeds.released_seats(t, out)
+
+
+def flight_count_stream(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "flight_count_stream")
+    flights = feeds.read_stream(spark, root, "flight", file_glob="flight.parquet")
+    feeds.flight_count_stream(load_tables(spark, root), flights, out, ckpt)
+    return feeds.current_flight_counts(spark, out)
+
+
+# ---------------------------------------------------------------- referential actions
+
+def cascade_delete(spark: SparkSession, root: str) -> DataFrame:
+    """Purge every cancelled booking with its legs, travellers, orders and payments."""
+    t = load_tables(spark, root)
+    keys = t.reservation.filter(F.col("status") == "Cancelled").select(F.col("id").alias("key"))
+    removed, _ = cascades.cascade_delete(t, "reservation", keys, new_run_dir(spark, "cascade_delete"))
+    return removed
+
+
+def blocked_deletes(spark: SparkSession, root: str) -> DataFrame:
+    """Which airlines could not be removed today, and what holds each back."""
+    t = load_tables(spark, root)
+    return cascades.blocked_deletes(t, "airline", t.airline.select(F.col("id").alias("key")))
+
+
+def nullify_references(spark: SparkSession, root: str) -> DataFrame:
+    """Clear references to a withdrawn Infant band (id 1)."""
+    t = load_tables(spark, root)
+    bands = t.age_category.filter(F.col("id") == 1).select("id")
+    people = t.passenger.filter(F.lit(False)).select("id")
+    changes, pas, res = cascades.nullify_references(t, bands, people)
+    dest = new_run_dir(spark, "nullify_references")
+    write_snapshot(t, {"passenger": pas, "reservation": res}, dest)
+    return changes
+
+
+def cascade_key_update(spark: SparkSession, root: str) -> DataFrame:
+    """Move every passenger id into a new id range; bookers are refused."""
+    t = load_tables(spark, root)
+    mapping = t.passenger.select(F.col("id").alias("old_key"), (F.col("id") + PASSENGER_ID_SHIFT).alias("new_key"))
+    counts, _ = cascades.cascade_key_update(t, "passenger", mapping, new_run_dir(spark, "cascade_key_update"))
+    return counts

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from skyledger.schema import CHILD_BY_NAME, RAW_SCHEMAS, RAW_TABLES
 
@@ -60,9 +59,9 @@ def _explode_child(parent: DataFrame, parent_id: str, list_field: str, parent_ke
 class Tables:
     """Named DataFrames for one snapshot of the booking data.
 
-    ``root`` is a folder holding ``<table>.parquet`` per raw table, or a
-    snapshot folder written by :mod:`skyledger.sources.snapshot`, whose
-    manifest maps each table to its current location.
+    ``root`` is a folder holding ``<table>.parquet`` per raw table; a
+    snapshot written by :mod:`skyledger.sources.snapshot` is opened with
+    :func:`open_snapshot`, whose manifest maps each table to its location.
     """
 
     def __init__(self, spark: SparkSession, root: str, paths: dict[str, str] | None = None,
@@ -74,9 +73,6 @@ class Tables:
         self._cache: dict[str, DataFrame] = {}
 
     def _resolve_paths(self) -> dict[str, str]:
-        manifest = _read_manifest(self.spark, self.root)
-        if manifest is not None:
-            return manifest
         return {name: f"{self.root}/{name}.parquet" for name in RAW_TABLES}
 
     def path(self, name: str) -> str:
@@ -119,19 +115,16 @@ class Tables:
         return Tables(self.spark, self.root, paths, self.verify)
 
 
-def _read_manifest(spark: SparkSession, root: str) -> dict[str, str] | None:
-    """The table locations of a committed snapshot, or None for a plain folder.
+def open_snapshot(spark: SparkSession, root: str, verify: bool = False) -> Tables:
+    """Open a committed snapshot: its manifest names where each table lives.
 
     The manifest is written by a Spark job, so it only becomes visible when
-    that job commits: a snapshot whose writing failed has no manifest.
+    that job commits; a snapshot whose writing failed cannot be opened.
     """
-    try:
-        rows = spark.read.schema("table_name string, path string").json(f"{root}/{MANIFEST}").collect()
-    except AnalysisException:
-        return None
-    return {r.table_name: r.path for r in rows}
+    rows = spark.read.schema("table_name string, path string").json(f"{root.rstrip('/')}/{MANIFEST}").collect()
+    return Tables(spark, root, {r.table_name: r.path for r in rows}, verify)
 
 
 def load_tables(spark: SparkSession, root: str, verify: bool = False) -> Tables:
-    """Open the booking tables under ``root`` (a raw export or a snapshot)."""
+    """Open a raw booking export: one ``<table>.parquet`` per table under ``root``."""
     return Tables(spark, root, verify=verify)
