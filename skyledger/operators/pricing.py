@@ -32,27 +32,35 @@ MONEY = "decimal(18,2)"
 PARTS = ["age_total", "fare_total", "service_total", "meal_total", "baggage_total"]
 
 
-def _lowest_entry_map(entries: DataFrame, item: str) -> DataFrame:
-    """airline_id -> map(item id -> price), the lowest entry id winning for a repeated item."""
-    lowest = entries.groupBy("airline_id", item).agg(F.min_by("price", "id").alias("price"))
-    return lowest.groupBy("airline_id").agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col(item), F.col("price")))).alias(f"{item}_prices")
-    )
+def lowest_entry_map(entries: Column, item: str) -> Column:
+    """Map item id -> price from one airline's price list, the lowest entry id
+    winning when the list names an item twice (entries without an item are skipped).
+
+    Built inside the airline row with array functions, so no shuffle is needed;
+    price lists are short, so comparing each entry with the others is cheap.
+    """
+    indexed = F.transform(entries, lambda e, i: F.struct(e.alias("e"), i.alias("i")))
+
+    def beaten(x: Column) -> Column:
+        return F.exists(indexed, lambda o: F.coalesce(
+            (o["e"][item] == x["e"][item])
+            & ((o["e"]["id"] < x["e"]["id"]) | ((o["e"]["id"] == x["e"]["id"]) & (o["i"] < x["i"]))),
+            F.lit(False)))
+
+    kept = F.filter(indexed, lambda x: x["e"][item].isNotNull() & ~beaten(x))
+    return F.map_from_entries(F.transform(kept, lambda x: F.struct(x["e"][item], x["e"]["price"])))
 
 
 def airline_price_maps(t: Tables) -> DataFrame:
     """One row per airline with its four lookup maps (age band, cabin, service, baggage option)."""
-    al = t.airline.select(F.col("id").alias("airline_id"))
-    maps = [
-        _lowest_entry_map(t.airline_age_category, "category_id"),
-        _lowest_entry_map(t.airline_class, "class_id"),
-        _lowest_entry_map(t.airline_service, "service_id"),
-        _lowest_entry_map(t.additional_checked_baggage.withColumn("option_id", F.col("id")), "option_id"),
-    ]
-    out = al
-    for m in maps:
-        out = out.join(m, "airline_id", "left")
-    return out
+    return t.airline.select(
+        F.col("id").alias("airline_id"),
+        lowest_entry_map(F.col("age_prices"), "category_id").alias("category_id_prices"),
+        lowest_entry_map(F.col("fares"), "class_id").alias("class_id_prices"),
+        lowest_entry_map(F.col("services"), "service_id").alias("service_id_prices"),
+        lowest_entry_map(F.transform("baggage_options", lambda b: b.withField("option_id", b["id"])), "option_id")
+        .alias("option_id_prices"),
+    )
 
 
 def menu_prices(t: Tables) -> DataFrame:
