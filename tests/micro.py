@@ -74,3 +74,41 @@ def write_tables(spark: SparkSession, rows: dict[str, list[tuple]], folder: str)
     for name, data in rows.items():
         spark.createDataFrame(data, RAW_SCHEMAS[name]).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
     return folder
+
+
+def request(request_id, kind, reservation_id=None, leg_id=None, flight_id=None, amount=None,
+            old_status=None, new_status=None, requested_at=TS(2023, 6, 15, 8)):
+    """One booking_request row; received one minute after it was requested."""
+    return (request_id, kind, reservation_id, leg_id, flight_id, amount, old_status, new_status,
+            requested_at, requested_at + dt.timedelta(minutes=1))
+
+
+def micro_with_requests() -> dict[str, list[tuple]]:
+    """The micro data plus two pending bookings (parties of 5 and 6) and a request feed
+    covering acceptance, every refusal, a replayed row and a repeated booking."""
+    rows = micro_rows()
+    rows["reservation"] += [
+        (3003, TS(2023, 7, 1, 9), "Pending", "One-Way", 101, 5, [], []),
+        (3004, TS(2023, 7, 1, 9), "Pending", "One-Way", 102, 6, [], []),
+    ]
+    rows["booking_request"] = [
+        request(1, "payment", 3001, amount=D("100.00")),
+        request(2, "payment", 3003, amount=D("50.00")),
+        request(2, "payment", 3003, amount=D("50.00")),
+        request(3, "payment", 3003, amount=D("50.00")),
+        request(10, "cancel", 3001),
+        request(11, "cancel", 3001, requested_at=TS(2023, 6, 16, 8)),
+        request(12, "cancel", 3002),
+        request(13, "cancel", 9999),
+        request(20, "rebook", leg_id=4001, flight_id=1003),
+        request(21, "rebook", leg_id=4001, flight_id=1002),
+        request(22, "rebook", leg_id=9999, flight_id=1003),
+        request(30, "new_leg", 3003, flight_id=1001),
+        request(31, "new_leg", 3004, flight_id=1001),
+        request(32, "new_leg", 3003, flight_id=9999),
+        request(40, "status_change", 3001, old_status="Confirmed", new_status="Cancelled"),
+        request(41, "status_change", 3001, old_status="Confirmed", new_status="Cancelled"),
+        request(42, "status_change", 3002, old_status="Cancelled", new_status="Cancelled"),
+        request(50, "unknown_kind", 3001),
+    ]
+    return rows
