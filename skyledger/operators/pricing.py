@@ -15,9 +15,10 @@ products:
   higher-order functions - no explode, no extra shuffle (the table is
   broadcast after a row-count check, and shuffled like any other beyond it);
 * meal orders are priced by meal id from the menu (a fixed-size table, joined
-  map-side after exploding the orders);
+  map-side after exploding the orders in the same pass, the traveller's own
+  parts riding on its first row);
 * each leg prices its baggage orders from the same maps;
-* the three row sets are unioned and summed per booking in one aggregation.
+* traveller and leg rows are unioned and summed per booking in one aggregation.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.plans.views import broadcast_if_small, flight_operator
+from skyledger.plans.views import broadcast_if_small, flight_operator, travellers_by_leg
 from skyledger.sources.tables import Tables
 
 MONEY = "decimal(18,2)"
@@ -36,19 +37,14 @@ def lowest_entry_map(entries: Column, item: str) -> Column:
     """Map item id -> price from one airline's price list, the lowest entry id
     winning when the list names an item twice (entries without an item are skipped).
 
-    Built inside the airline row with array functions, so no shuffle is needed;
-    price lists are short, so comparing each entry with the others is cheap.
+    Built inside the airline row with array functions, so no shuffle is needed:
+    the list is sorted by (item, entry id) and the first entry of each item kept.
     """
-    indexed = F.transform(entries, lambda e, i: F.struct(e.alias("e"), i.alias("i")))
-
-    def beaten(x: Column) -> Column:
-        return F.exists(indexed, lambda o: F.coalesce(
-            (o["e"][item] == x["e"][item])
-            & ((o["e"]["id"] < x["e"]["id"]) | ((o["e"]["id"] == x["e"]["id"]) & (o["i"] < x["i"]))),
-            F.lit(False)))
-
-    kept = F.filter(indexed, lambda x: x["e"][item].isNotNull() & ~beaten(x))
-    return F.map_from_entries(F.transform(kept, lambda x: F.struct(x["e"][item], x["e"]["price"])))
+    keyed = F.transform(F.filter(entries, lambda e: e[item].isNotNull()),
+                        lambda e: F.struct(e[item].alias("k"), e["id"].alias("id"), e["price"].alias("price")))
+    ordered = F.array_sort(keyed)
+    firsts = F.filter(ordered, lambda x, i: (i == 0) | (F.get(ordered, i - 1)["k"] != x["k"]))
+    return F.map_from_entries(F.transform(firsts, lambda x: F.struct(x["k"], x["price"])))
 
 
 def airline_price_maps(t: Tables) -> DataFrame:
@@ -88,44 +84,35 @@ def _legs(t: Tables) -> DataFrame:
 
 def price_parts(t: Tables) -> DataFrame:
     """The five price parts and the unpriced count per booking that has legs."""
-    maps = broadcast_if_small(airline_price_maps(t))
+    maps = broadcast_if_small(airline_price_maps(t), rows_of=t.airline)  # one row per airline
     legs = _legs(t)
     band = t.passenger.select(F.col("id").alias("passenger_id"), F.col("age_category_id").alias("band_id"))
     trav = (
-        t.reservation_passenger.select("id", "reservation_flight_id", "passenger_id", "class_id", "services", "meals")
-        .dropDuplicates(["id"])
+        travellers_by_leg(t, "passenger_id", "class_id", "services", "meals")
         .join(legs.select("reservation_flight_id", "reservation_id", "airline_id"), "reservation_flight_id")
         .join(band, "passenger_id", "left")
     )
-
     priced = trav.join(maps, "airline_id", "left").select(
         "reservation_id",
-        "meals",
         F.col("category_id_prices")[F.col("band_id")].alias("age"),
         F.col("class_id_prices")[F.col("class_id")].alias("fare"),
         F.transform("services", lambda s: F.col("service_id_prices")[s["service_id"]]).alias("svc"),
+        F.posexplode_outer("meals.meal_id").alias("_pos", "meal_id"),
     )
-    traveller_rows = priced.select(
+    # One row per meal order (one row if none); the traveller's own parts ride on the first.
+    first = F.coalesce(F.col("_pos"), F.lit(0)) == 0
+    traveller_rows = priced.join(menu_prices(t), "meal_id", "left").select(
         "reservation_id",
-        F.coalesce("age", _zero()).alias("age_total"),
-        F.coalesce("fare", _zero()).alias("fare_total"),
-        F.aggregate("svc", _zero(), lambda acc, x: (acc + F.coalesce(x, _zero())).cast(MONEY)).alias("service_total"),
-        _zero().alias("meal_total"),
+        F.when(first, F.coalesce("age", _zero())).otherwise(_zero()).alias("age_total"),
+        F.when(first, F.coalesce("fare", _zero())).otherwise(_zero()).alias("fare_total"),
+        F.when(first, F.aggregate("svc", _zero(), lambda acc, x: (acc + F.coalesce(x, _zero())).cast(MONEY)))
+        .otherwise(_zero()).alias("service_total"),
+        F.coalesce("meal_price", _zero()).alias("meal_total"),
         _zero().alias("baggage_total"),
-        (_missing(F.col("age")) + _missing(F.col("fare"))
-         + F.size(F.filter("svc", lambda x: x.isNull()))).cast("long").alias("unpriced_items"),
-    )
-
-    meal_rows = (
-        priced.select("reservation_id", F.explode("meals.meal_id").alias("meal_id"))
-        .join(menu_prices(t), "meal_id", "left")
-        .select(
-            "reservation_id",
-            *[_zero().alias(p) for p in ["age_total", "fare_total", "service_total"]],
-            F.coalesce("meal_price", _zero()).alias("meal_total"),
-            _zero().alias("baggage_total"),
-            _missing(F.col("meal_price")).cast("long").alias("unpriced_items"),
-        )
+        (F.when(first, _missing(F.col("age")) + _missing(F.col("fare"))
+                + F.size(F.filter("svc", lambda x: x.isNull()))).otherwise(0)
+         + F.when(F.col("meal_id").isNotNull() & F.col("meal_price").isNull(), 1).otherwise(0)
+         ).cast("long").alias("unpriced_items"),
     )
 
     bag = legs.join(maps.select("airline_id", "option_id_prices"), "airline_id", "left").select(
@@ -140,7 +127,7 @@ def price_parts(t: Tables) -> DataFrame:
     )
 
     return (
-        traveller_rows.unionByName(meal_rows).unionByName(leg_rows)
+        traveller_rows.unionByName(leg_rows)
         .groupBy("reservation_id")
         .agg(*[F.sum(p).cast(MONEY).alias(p) for p in PARTS],
              F.sum("unpriced_items").cast("long").alias("unpriced_items"))
@@ -203,7 +190,7 @@ def reservation_prices_as_written(t: Tables) -> DataFrame:
     dearest baggage, then the lowest price-list entry id.  Returns
     reservation_id and total_price (NULL when no leg survives).
     """
-    maps = broadcast_if_small(airline_price_maps(t))
+    maps = broadcast_if_small(airline_price_maps(t), rows_of=t.airline)  # one row per airline
     known_airline = t.airline.select(F.col("id").alias("airline_id"))
     legs = _legs(t).join(known_airline, "airline_id").join(
         maps.select("airline_id", "option_id_prices"), "airline_id", "left"
@@ -215,8 +202,7 @@ def reservation_prices_as_written(t: Tables) -> DataFrame:
     cabins = t.cabin_class.select(F.col("id").alias("class_id"))
     pas = t.passenger.select(F.col("id").alias("passenger_id"), F.col("age_category_id").alias("band_id")).join(bands, "band_id")
     trav = (
-        t.reservation_passenger.select("id", "reservation_flight_id", "passenger_id", "class_id", "services", "meals")
-        .dropDuplicates(["id"])
+        travellers_by_leg(t, "passenger_id", "class_id", "services", "meals")
         .join(legs, "reservation_flight_id")
         .join(pas, "passenger_id")
         .join(cabins, "class_id")

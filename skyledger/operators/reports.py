@@ -403,7 +403,8 @@ def ancillary_revenue(t: Tables) -> DataFrame:
     airline, the lowest entry id when an airline lists a service twice.  Orders
     are counted per (band, item[, airline]) before they are priced and named.
     """
-    rp = t.reservation_passenger.select("id", "reservation_flight_id", "passenger_id", "services", "meals").dropDuplicates(["id"])
+    # exact copies share every column, so a whole-row distinct keeps one per id
+    rp = t.reservation_passenger.select("id", "reservation_flight_id", "passenger_id", "services", "meals").dropDuplicates()
     bands = t.age_category.select(F.col("id").alias("band_id"), "category_name")
     pas = t.passenger.select(F.col("id").alias("passenger_id"), F.col("age_category_id").alias("band_id")).join(bands, "band_id")
     banded = rp.join(pas, "passenger_id")

@@ -56,6 +56,19 @@ def travellers(t: Tables, *columns: str) -> DataFrame:
     return t.reservation_passenger.select(*cols).dropDuplicates(["id"])
 
 
+def travellers_by_leg(t: Tables, *columns: str) -> DataFrame:
+    """One row per traveller id, hash-partitioned by its leg.
+
+    Rows sharing a traveller id are exact copies, so they share the leg and a
+    whole-row distinct keeps one per id.  On data already partitioned by leg the
+    distinct needs no shuffle of its own (and, keyed on the whole row, runs as a
+    hash aggregate even with list columns); the following join on the leg
+    reuses that partitioning.
+    """
+    cols = ["id", "reservation_flight_id"] + [c for c in columns if c not in ("id", "reservation_flight_id")]
+    return t.reservation_passenger.select(*cols).repartition("reservation_flight_id").dropDuplicates()
+
+
 def day_range(col: Column | str, first_day, last_day) -> Column:
     """``first_day 00:00 <= col < the midnight after last_day`` on a zoneless timestamp.
 
@@ -72,11 +85,13 @@ def in_year(col: Column | str, year: int) -> Column:
     return day_range(col, f"{year:04d}-01-01", f"{year:04d}-12-31")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000, rows_of: DataFrame | None = None) -> DataFrame:
     """Hint ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
 
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap on a large
-    input; beyond the bound the join is left to Catalyst and AQE (shuffle join).
+    ``rows_of`` names a table with the same number of rows whose count is
+    cheaper (a plain Parquet scan is counted from file footers).  The check
+    counts at most ``max_rows + 1`` rows; beyond the bound the join is left to
+    Catalyst and AQE (shuffle join).
     """
-    n = df.limit(max_rows + 1).count()
+    n = (df if rows_of is None else rows_of).limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

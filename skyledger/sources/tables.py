@@ -105,7 +105,7 @@ class Tables:
             return _explode_child(parent, "id", c.list_field, c.parent_key)
         parent = self.raw(c.parent)
         if c.parent == "reservation_passenger":
-            parent = parent.select("id", c.list_field).dropDuplicates(["id"])
+            parent = parent.select("id", c.list_field).dropDuplicates()  # copies are exact
         return _explode_child(parent, "id", c.list_field, c.parent_key)
 
     def with_tables(self, replaced: dict[str, str]) -> "Tables":
