@@ -10,7 +10,6 @@ with a price list.
 
 from __future__ import annotations
 
-import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -30,10 +29,6 @@ UNACCOMPANIED_MINOR_SERVICE = "Unaccompanied Minor Service"
 ALL_CATEGORIES = "All Categories"
 
 
-def _day(d) -> dt.date:
-    return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
-
-
 # ---------------------------------------------------------------- schedules
 
 def direct_flights(t: Tables, origin: str, dest: str, first_day, last_day) -> DataFrame:
