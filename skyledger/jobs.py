@@ -131,6 +131,10 @@ def meal_schedule(spark: SparkSession, root: str) -> DataFrame:
     return reports.meal_schedule(load_tables(spark, root), False)
 
 
+def flight_load_factor(spark: SparkSession, root: str) -> DataFrame:
+    return reports.flight_load_factor(load_tables(spark, root))
+
+
 # ---------------------------------------------------------------- audits
 
 def audit_primary_keys(spark: SparkSession, root: str) -> DataFrame:

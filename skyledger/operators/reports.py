@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.timefn import truncated_mean
-from skyledger.plans.views import day_range, flight_operator, flights_with_airline, in_year
+from skyledger.plans.views import day_range, flight_operator, flights_with_airline, in_year, travellers_by_leg
 from skyledger.sources.tables import Tables
 
 # Cabin names whose seat counts the aircraft table stores, with the seat column.
@@ -432,3 +432,42 @@ def passport_search(t: Tables, prefix: str = "HN0") -> DataFrame:
     return t.passenger.filter(F.col("passport_number").startswith(prefix)).select(
         "id", "first_name", "last_name", "date_of_birth", "email", "passport_number"
     )
+
+
+# Travel types and booking statuses as the booking desks key them; compared after
+# trimming and lower-casing because the export carries variants such as 'inseat '.
+LAP_TRAVEL_TYPES = ["inlap", "lap"]
+CANCELLED_STATUS = "cancelled"
+
+
+def flight_load_factor(t: Tables) -> DataFrame:
+    """Per flight with a known aircraft: travellers on live (not cancelled) bookings,
+    how many of them take a seat (lap infants do not), the aircraft's seats, the
+    seated share of seats, and whether the flight is overbooked.
+
+    Travellers are counted per flight first; only that per-flight table is
+    joined with flights and aircraft.
+    """
+    trav = travellers_by_leg(t, "travel_type")
+    legs = t.reservation_flight.select(F.col("id").alias("reservation_flight_id"), "reservation_id", "flight_id")
+    live = t.reservation.filter(
+        F.lower(F.trim(F.col("status"))) != CANCELLED_STATUS
+    ).select(F.col("id").alias("reservation_id"))
+    seated = ~F.coalesce(F.lower(F.trim(F.col("travel_type"))).isin(LAP_TRAVEL_TYPES), F.lit(False))
+    per_flight = (
+        trav.join(legs, "reservation_flight_id").join(live, "reservation_id")
+        .groupBy("flight_id")
+        .agg(F.count(F.lit(1)).alias("booked_travellers"), F.sum(seated.cast("long")).alias("seated_travellers"))
+    )
+    ac = t.aircraft.select(F.col("id").alias("aircraft_id"), "airline_id", "total_seats")
+    flights = t.flight.select(F.col("id").alias("flight_id"), "aircraft_id").join(ac, "aircraft_id")
+    out = flights.join(per_flight, "flight_id", "left").select(
+        "flight_id", "airline_id", "total_seats",
+        F.coalesce("booked_travellers", F.lit(0)).cast("long").alias("booked_travellers"),
+        F.coalesce("seated_travellers", F.lit(0)).cast("long").alias("seated_travellers"),
+    )
+    return out.select(
+        "*",
+        F.when(F.col("total_seats") > 0, F.col("seated_travellers") / F.col("total_seats")).alias("load_factor"),
+        (F.col("seated_travellers") > F.col("total_seats")).alias("overbooked"),
+    )
