@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.timefn import add_years, boundaries_crossed
-from skyledger.operators.ids import assign_ids, next_id
+from skyledger.operators.ids import assign_ids, next_id, next_ids
 from skyledger.sources.snapshot import commit_snapshot, write_snapshot
 from skyledger.sources.tables import Tables
 
@@ -91,7 +91,8 @@ def decide_payments(t: Tables, requests: DataFrame | None = None) -> DataFrame:
 def apply_payments(t: Tables, decided: DataFrame) -> dict[str, DataFrame]:
     """Changed tables for accepted payments: new payment rows, Confirmed status, new tickets."""
     ok = decided.filter("accepted")
-    pays = assign_ids(ok, "request_id", next_id(t.payment), "payment_id").select(
+    last = next_ids(t.reservation, payment=F.col("payments.id"))["payment"]
+    pays = assign_ids(ok, "request_id", last, "payment_id").select(
         "reservation_id",
         F.struct(F.col("payment_id").alias("id"), "amount", F.col("requested_at").alias("payment_date")).alias("_p"),
     )
@@ -106,7 +107,8 @@ def apply_payments(t: Tables, decided: DataFrame) -> dict[str, DataFrame]:
         _booking_legs(t).join(ok.select("reservation_id"), "reservation_id")
         .join(_leg_travellers(t), "reservation_flight_id").select("traveller_id")
     )
-    tickets = assign_ids(travellers, "traveller_id", next_id(t.ticket), "ticket_id").select(
+    last_ticket = next_ids(t.reservation_passenger, ticket=F.col("tickets.id"))["ticket"]
+    tickets = assign_ids(travellers, "traveller_id", last_ticket, "ticket_id").select(
         F.col("traveller_id").alias("id"),
         F.struct(F.col("ticket_id").alias("id"), F.lit(False).alias("check_in_status"),
                  F.lit(NOT_ASSIGNED_SEAT).alias("seat_number")).alias("_t"),
@@ -184,10 +186,19 @@ def apply_cancellations(t: Tables, decided: DataFrame) -> dict[str, DataFrame]:
     """Changed tables: cancellation (and refund) rows and Cancelled status on bookings,
     credit balances, and free seats on the flights of cancelled bookings."""
     ok = decided.filter("accepted")
-    cancels = assign_ids(ok, "request_id", next_id(t.cancellation), "cancellation_id")
-    refunds = assign_ids(cancels.filter(F.col("refund_amount").isNotNull()), "request_id",
-                         next_id(t.cancellation_refund), "refund_id").select("request_id", "refund_id")
-    entries = cancels.join(refunds, "request_id", "left").select(
+    last = next_ids(
+        t.reservation,
+        cancellation=F.col("cancellations.id"),
+        refund=F.flatten(F.transform("cancellations", lambda c: c["refunds"]["id"])),
+    )
+    # One numbering serves both: the k-th accepted request gets cancellation
+    # last_cancellation + k and, when refunded, refund last_refund + k (unique, increasing).
+    cancels = assign_ids(ok, "request_id", 0, "_rank").select(
+        "*",
+        (F.col("_rank") + last["cancellation"]).alias("cancellation_id"),
+        F.when(F.col("refund_amount").isNotNull(), F.col("_rank") + last["refund"]).alias("refund_id"),
+    )
+    entries = cancels.select(
         F.col("reservation_id").alias("id"),
         F.struct(
             F.col("cancellation_id").alias("id"),
