@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.plans.views import broadcast_if_small, flight_operator, travellers_by_leg
+from skyledger.plans.views import broadcast_if_small, flight_operator, hot_keys, skew_safe_lookup, travellers_by_leg
 from skyledger.sources.tables import Tables
 
 MONEY = "decimal(18,2)"
@@ -87,11 +87,10 @@ def price_parts(t: Tables) -> DataFrame:
     maps = broadcast_if_small(airline_price_maps(t), rows_of=t.airline)  # one row per airline
     legs = _legs(t)
     band = t.passenger.select(F.col("id").alias("passenger_id"), F.col("age_category_id").alias("band_id"))
-    trav = (
-        travellers_by_leg(t, "passenger_id", "class_id", "services", "meals")
-        .join(legs.select("reservation_flight_id", "reservation_id", "airline_id"), "reservation_flight_id")
-        .join(band, "passenger_id", "left")
-    )
+    trav = travellers_by_leg(t, "passenger_id", "class_id", "services", "meals").join(
+        legs.select("reservation_flight_id", "reservation_id", "airline_id"), "reservation_flight_id")
+    # One placeholder passenger may hold a large share of all travellers.
+    trav = skew_safe_lookup(trav, band, "passenger_id", hot_keys(t.reservation_passenger, "passenger_id"))
     priced = trav.join(maps, "airline_id", "left").select(
         "reservation_id",
         F.col("category_id_prices")[F.col("band_id")].alias("age"),

@@ -306,12 +306,15 @@ def revenue_by_age_category(t: Tables) -> DataFrame:
     Travellers are first counted per (airline, band); only that small table is
     joined with the price list.
     """
-    rp = t.reservation_passenger.select("id", "reservation_flight_id", "passenger_id").dropDuplicates(["id"])
+    rp = travellers_by_leg(t, "passenger_id")
     pas = t.passenger.select(F.col("id").alias("passenger_id"), F.col("age_category_id").alias("band_id"))
-    counts = (
-        _traveller_legs(t, rp).join(flight_operator(t), "flight_id").join(pas, "passenger_id")
-        .groupBy("airline_id", "band_id").agg(F.count(F.lit(1)).alias("n"))
+    # Count per (passenger, airline) before looking up bands: a passenger holding
+    # a large share of all travellers shrinks to one row per airline first.
+    per_person = (
+        _traveller_legs(t, rp).join(flight_operator(t), "flight_id")
+        .groupBy("passenger_id", "airline_id").agg(F.count(F.lit(1)).alias("n"))
     )
+    counts = per_person.join(pas, "passenger_id").groupBy("airline_id", "band_id").agg(F.sum("n").alias("n"))
     prices = t.airline_age_category.select("airline_id", F.col("category_id").alias("band_id"), "price")
     revenue = counts.join(prices, ["airline_id", "band_id"]).groupBy("band_id").agg(
         F.sum(F.col("price") * F.col("n")).alias("revenue")
@@ -399,20 +402,29 @@ def ancillary_revenue(t: Tables) -> DataFrame:
     are counted per (band, item[, airline]) before they are priced and named.
     """
     # exact copies share every column, so a whole-row distinct keeps one per id
-    rp = t.reservation_passenger.select("id", "reservation_flight_id", "passenger_id", "services", "meals").dropDuplicates()
+    rp = travellers_by_leg(t, "passenger_id", "services", "meals")
     bands = t.age_category.select(F.col("id").alias("band_id"), "category_name")
     pas = t.passenger.select(F.col("id").alias("passenger_id"), F.col("age_category_id").alias("band_id")).join(bands, "band_id")
-    banded = rp.join(pas, "passenger_id")
 
-    meal_counts = banded.select("band_id", F.explode("meals.meal_id").alias("meal_id")).groupBy(
-        "band_id", "meal_id").agg(F.count(F.lit(1)).alias("n"))
+    # Orders are counted per passenger before bands are looked up, so a passenger
+    # holding a large share of all travellers shrinks to one row per item first.
+    meal_counts = (
+        rp.select("passenger_id", F.explode("meals.meal_id").alias("meal_id"))
+        .groupBy("passenger_id", "meal_id").agg(F.count(F.lit(1)).alias("n"))
+        .join(pas, "passenger_id")
+        .groupBy("band_id", "meal_id").agg(F.sum("n").alias("n"))
+    )
     menu = t.airline_meal.groupBy(F.col("id").alias("meal_id")).agg(
         F.min_by("name", "airline_id").alias("item_name"), F.min_by("price", "airline_id").alias("price"))
     meals = meal_counts.join(menu, "meal_id").select("band_id", F.lit("Meal").alias("kind"), "item_name", "n", "price")
 
-    svc_orders = _traveller_legs(t, banded.select("reservation_flight_id", "band_id", F.explode("services.service_id").alias("service_id")))
-    svc_counts = svc_orders.join(flight_operator(t), "flight_id").groupBy("band_id", "airline_id", "service_id").agg(
-        F.count(F.lit(1)).alias("n"))
+    svc_orders = _traveller_legs(t, rp.select("reservation_flight_id", "passenger_id", F.explode("services.service_id").alias("service_id")))
+    svc_counts = (
+        svc_orders.join(flight_operator(t), "flight_id")
+        .groupBy("passenger_id", "airline_id", "service_id").agg(F.count(F.lit(1)).alias("n"))
+        .join(pas, "passenger_id")
+        .groupBy("band_id", "airline_id", "service_id").agg(F.sum("n").alias("n"))
+    )
     svc_prices = t.airline_service.groupBy("airline_id", "service_id").agg(F.min_by("price", "id").alias("price"))
     names = t.service.select(F.col("id").alias("service_id"), F.col("name").alias("item_name"))
     services = svc_counts.join(svc_prices, ["airline_id", "service_id"]).join(names, "service_id").select(

@@ -95,3 +95,41 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000, rows_of: DataFram
     """
     n = (df if rows_of is None else rows_of).limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+# A key holding at least this many rows of a large table is treated as hot.
+HOT_KEY_ROWS = 1_000_000
+
+
+def hot_keys(df: DataFrame, key: str, min_rows: int | None = None) -> DataFrame:
+    """Keys of ``df`` holding at least ``min_rows`` rows (default ``HOT_KEY_ROWS``).
+
+    Counted with partial aggregation on every partition, so the hot key itself
+    never lands whole in one task; the result has at most rows(df) / min_rows
+    keys, which is what makes it safe to broadcast.
+    """
+    threshold = HOT_KEY_ROWS if min_rows is None else min_rows
+    return (
+        df.filter(F.col(key).isNotNull())
+        .groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+        .filter(F.col("_rows") >= threshold).select(key)
+    )
+
+
+def skew_safe_lookup(big: DataFrame, lookup: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """Left join of ``big`` with ``lookup`` (at most one row per key) on a skewed key.
+
+    Rows of hot keys (``hot``, from :func:`hot_keys`) are joined map-side with
+    just the lookup rows of those keys (broadcast: no more rows than hot keys);
+    rows with a NULL key take NULLs without moving; all other rows use an
+    ordinary shuffle join, where no key is large.  The result is the same as
+    ``big.join(lookup, key, "left")``.
+    """
+    hot_b = F.broadcast(hot)
+    hot_lookup = F.broadcast(lookup.join(hot_b, key, "left_semi"))
+    extra = [c for c in lookup.columns if c != key]
+    hot_part = big.join(hot_b, key, "left_semi").join(hot_lookup, key, "left")
+    null_part = big.filter(F.col(key).isNull()).select(
+        "*", *[F.lit(None).cast(lookup.schema[c].dataType).alias(c) for c in extra])
+    cold_part = big.filter(F.col(key).isNotNull()).join(hot_b, key, "left_anti").join(lookup, key, "left")
+    return hot_part.unionByName(null_part).unionByName(cold_part)
