@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.timefn import add_years, boundaries_crossed
+from skyledger.operators.changes import append_rows, update_rows
 from skyledger.operators.ids import assign_ids, next_id, next_ids
 from skyledger.sources.snapshot import commit_snapshot, write_snapshot
 from skyledger.sources.tables import Tables
@@ -347,11 +348,7 @@ def new_leg_batch(t: Tables, dest: str, requests: DataFrame | None = None) -> tu
     outcome and the ids given to the appended legs."""
     decided = _materialize(check_new_legs(t, requests_of_kind(t, "new_leg", requests)), f"{dest}/_decisions/new_leg")
     ids = _materialize(assign_leg_ids(t, decided), f"{dest}/_decisions/new_leg_ids")
-    new_rows = ids.select(
-        F.col("new_leg_id").alias("id"), "reservation_id", "flight_id",
-        F.array().cast("array<struct<id:bigint,additional_baggage_id:bigint>>").alias("baggage"),
-    )
-    rf = t.reservation_flight.unionByName(new_rows)
+    rf = append_rows(t, "reservation_flight", ids.select(F.col("new_leg_id").alias("id"), "reservation_id", "flight_id"))
     tables = write_snapshot(t, {"reservation_flight": rf}, dest)
     return BatchResult(decided, tables), ids
 
@@ -408,17 +405,15 @@ def apply_status_changes(t: Tables, requests: DataFrame | None = None) -> tuple[
     wins; old_status is not compared).  Returns the before/after images and the
     rewritten reservation table."""
     req = requests_of_kind(t, "status_change", requests).filter(F.col("new_status").isNotNull())
-    known = t.reservation.select(F.col("id").alias("reservation_id"), F.col("status").alias("status_before"))
-    changes = req.join(known, "reservation_id").groupBy("reservation_id", "status_before").agg(
-        F.max_by("new_status", "request_id").alias("status_after"),
+    latest = req.groupBy(F.col("reservation_id").alias("id")).agg(
+        F.max_by("new_status", "request_id").alias("status"),
         F.count(F.lit(1)).alias("changes_applied"),
     )
-    res = t.reservation.join(
-        changes.select(F.col("reservation_id").alias("id"), "status_after"), "id", "left"
-    ).select(*[F.coalesce("status_after", "status").alias("status") if c == "status" else F.col(c)
-               for c in t.reservation.columns])
-    return changes.select("reservation_id", "status_before", "status_after",
-                          F.col("changes_applied").cast("long").alias("changes_applied")), res
+    images, res = update_rows(t, "reservation", latest.select("id", "status"))
+    out = images.join(latest.select("id", "changes_applied"), "id").select(
+        F.col("id").alias("reservation_id"), "status_before", "status_after",
+        F.col("changes_applied").cast("long").alias("changes_applied"))
+    return out, res
 
 
 def status_merge_batch(t: Tables, dest: str, requests: DataFrame | None = None) -> BatchResult:
