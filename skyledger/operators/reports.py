@@ -31,15 +31,35 @@ ALL_CATEGORIES = "All Categories"
 
 # ---------------------------------------------------------------- schedules
 
-def direct_flights(t: Tables, origin: str, dest: str, first_day, last_day) -> DataFrame:
+def _until_last_second(col: str, first_day, last_day):
+    """first_day 00:00 <= col <= last_day 23:59:59 (the original report's range)."""
+    start = F.lit(first_day).cast("date").cast("timestamp_ntz")
+    end = F.timestamp_add("SECOND", F.lit(86399), F.lit(last_day).cast("date").cast("timestamp_ntz"))
+    return (F.col(col) >= start) & (F.col(col) <= end)
+
+
+def direct_flights(t: Tables, origin: str, dest: str, first_day, last_day, as_written: bool = False) -> DataFrame:
     """Flights from ``origin`` to ``dest`` departing between first_day 00:00 and the
-    midnight after last_day, with their airline, sorted by departure then id."""
-    f = t.flight.filter(
-        (F.col("departure_city_code") == origin)
-        & (F.col("arrival_city_code") == dest)
-        & day_range("departure_date_time", first_day, last_day)
-    )
-    return flights_with_airline(t, f).select(
+    midnight after last_day, with their airline, sorted by departure then id.
+
+    ``as_written`` reproduces the original report: the airline is the one whose
+    id equals the flight's aircraft id, and the range ends at 23:59:59 of
+    last_day (a departure in its last second is missed).
+    """
+    if as_written:
+        f = t.flight.filter(
+            (F.col("departure_city_code") == origin) & (F.col("arrival_city_code") == dest)
+            & _until_last_second("departure_date_time", first_day, last_day))
+        al = t.airline.select(F.col("id").alias("aircraft_id"), F.col("name").alias("airline_name"))
+        flights = f.join(al, "aircraft_id")
+    else:
+        f = t.flight.filter(
+            (F.col("departure_city_code") == origin)
+            & (F.col("arrival_city_code") == dest)
+            & day_range("departure_date_time", first_day, last_day)
+        )
+        flights = flights_with_airline(t, f)
+    return flights.select(
         F.col("id").alias("flight_id"), "flight_number", "airline_name", "departure_city_code",
         "arrival_city_code", "departure_date_time", "arrival_date_time", "duration", "available_seats",
     ).orderBy("departure_date_time", "flight_id")
@@ -105,17 +125,22 @@ def duration_stats(t: Tables, dest: str) -> DataFrame:
     )
 
 
-def top_airline_on_route(t: Tables, origin: str, dest: str, first_day, last_day) -> DataFrame:
+def top_airline_on_route(t: Tables, origin: str, dest: str, first_day, last_day, as_written: bool = False) -> DataFrame:
     """The airline name with the most booked legs on a route in a date range.
 
     Ties go to the lower name; no row when no leg counts.  Legs are counted
     per airline name before the one best row is taken, so only the small
-    per-name count table is sorted.
+    per-name count table is sorted.  ``as_written`` uses the original range,
+    which ends at the midnight that starts last_day.
     """
+    if as_written:
+        start = F.lit(first_day).cast("date").cast("timestamp_ntz")
+        end = F.lit(last_day).cast("date").cast("timestamp_ntz")
+        in_range = F.col("departure_date_time").between(start, end)
+    else:
+        in_range = day_range("departure_date_time", first_day, last_day)
     f = t.flight.filter(
-        (F.col("departure_city_code") == origin)
-        & (F.col("arrival_city_code") == dest)
-        & day_range("departure_date_time", first_day, last_day)
+        (F.col("departure_city_code") == origin) & (F.col("arrival_city_code") == dest) & in_range
     )
     fa = flights_with_airline(t, f).select(F.col("id").alias("flight_id"), "airline_name")
     legs = t.reservation_flight.select("flight_id")
@@ -127,18 +152,22 @@ def top_airline_on_route(t: Tables, origin: str, dest: str, first_day, last_day)
     )
 
 
-def airline_statistics(t: Tables) -> DataFrame:
+def airline_statistics(t: Tables, as_written: bool = False) -> DataFrame:
     """Per airline with at least one meal and one fare: flight count, mean hours,
     mean free-seat ratio, mean and max meal price, mean and max fare.
 
     Each measure is aggregated on its own table first and the small results are
-    joined, so no table multiplies another.
+    joined, so no table multiplies another.  ``as_written`` reproduces the
+    original "hours", which read the minutes as days and so report the
+    truncated mean of minutes x 24.
     """
     ac = t.aircraft.select(F.col("id").alias("aircraft_id"), "airline_id", "total_seats")
     fl = t.flight.select("aircraft_id", "duration", "available_seats").join(ac, "aircraft_id")
+    hours = (truncated_mean(F.col("duration") * 24).cast("double") if as_written
+             else F.avg("duration") / 60.0)
     flights = fl.groupBy("airline_id").agg(
         F.count(F.lit(1)).alias("flight_count"),
-        (F.avg("duration") / 60.0).alias("avg_duration_hours"),
+        hours.alias("avg_duration_hours"),
         F.avg(F.when(F.col("total_seats") > 0,
                      F.col("available_seats").cast("double") / F.col("total_seats"))).alias("avg_free_seat_ratio"),
     )
@@ -270,9 +299,36 @@ def airline_manifest(t: Tables, airline_id: int = 1) -> DataFrame:
     )
 
 
-def flight_age_mix(t: Tables, airline_id: int, flight_number: str, day) -> DataFrame:
+def flight_age_mix_as_written(t: Tables, airline_id: int, flight_number: str, day) -> DataFrame:
+    """The original age-mix report: its filter runs after the outer join with the
+    bands, so a band whose travellers all flew other flights vanishes instead of
+    showing 0, and traveller rows (not distinct travellers) are counted."""
+    ac = t.aircraft.select(F.col("id").alias("aircraft_id"), F.col("airline_id").alias("_airline"))
+    al = t.airline.select(F.col("id").alias("_airline"))
+    f = t.flight.select(F.col("id").alias("flight_id"), "aircraft_id", "flight_number", "departure_date_time") \
+        .join(ac, "aircraft_id").join(al, "_airline")
+    rp = t.reservation_passenger.select("reservation_flight_id", "passenger_id")
+    pas = t.passenger.select(F.col("id").alias("passenger_id"), F.col("age_category_id").alias("band_id"))
+    rows = _traveller_legs(t, rp).join(f, "flight_id").join(pas, "passenger_id")
+    match = ((F.col("_airline") == airline_id) & (F.col("flight_number") == flight_number)
+             & day_range("departure_date_time", day, day))
+    counted = rows.groupBy("band_id").agg(
+        F.sum(match.cast("long")).alias("n"), F.count(F.lit(1)).alias("_any"))
+    bands = t.age_category.select(F.col("id").alias("band_id"), "category_name")
+    kept = bands.join(counted, "band_id", "left").filter(F.col("_any").isNull() | (F.col("n") > 0)).select(
+        "band_id", "category_name", F.coalesce("n", F.lit(0)).cast("long").alias("traveller_count"))
+    total = kept.agg(F.sum("traveller_count").cast("long").alias("traveller_count")).select(
+        F.lit(None).cast("long").alias("band_id"), F.lit(ALL_CATEGORIES).alias("category_name"), "traveller_count")
+    return (kept.withColumn("_last", F.lit(0)).unionByName(total.withColumn("_last", F.lit(1)))
+            .orderBy("_last", "category_name").select("category_name", "traveller_count"))
+
+
+def flight_age_mix(t: Tables, airline_id: int, flight_number: str, day, as_written: bool = False) -> DataFrame:
     """Travellers per age band on one airline's flight number on one day, with
-    zero rows for empty bands and a final ``All Categories`` total."""
+    zero rows for empty bands and a final ``All Categories`` total.
+    ``as_written`` gives :func:`flight_age_mix_as_written`."""
+    if as_written:
+        return flight_age_mix_as_written(t, airline_id, flight_number, day)
     ac = t.aircraft.filter(F.col("airline_id") == airline_id).select(F.col("id").alias("aircraft_id"))
     f = (
         t.flight.filter((F.col("flight_number") == flight_number) & day_range("departure_date_time", day, day))
@@ -372,34 +428,49 @@ def passengers_by_trip_type(t: Tables, airline_name: str, booked_on, trip_type:
     )
 
 
-def unaccompanied_minors(t: Tables, day) -> DataFrame:
+def unaccompanied_minors(t: Tables, day, as_written: bool = False) -> DataFrame:
     """Orders of the unaccompanied-minor service on flights departing on ``day``,
-    rolled up over airline name and departure timestamp; totals sort first."""
+    rolled up over airline name and departure timestamp; totals sort first.
+
+    ``as_written`` reproduces the original join, which matched service orders
+    to the traveller whose id equals the travelling passenger's id, and counts
+    joined rows.
+    """
     svc = t.service.filter(F.col("name") == UNACCOMPANIED_MINOR_SERVICE).select(F.col("id").alias("service_id"))
     f = flights_with_airline(t, t.flight.filter(day_range("departure_date_time", day, day))).select(
         F.col("id").alias("flight_id"), "airline_name", "departure_date_time"
     )
-    orders = t.reservation_passenger.select(
-        "reservation_flight_id", "passenger_id", F.explode("services").alias("s")
-    ).select("reservation_flight_id", "passenger_id", F.col("s.id").alias("order_id"), F.col("s.service_id").alias("service_id"))
     res = t.reservation.select(F.col("id").alias("reservation_id"))
     pas = t.passenger.select(F.col("id").alias("passenger_id"))
+    all_orders = t.reservation_passenger.select(
+        F.col("id").alias("_owner"), "reservation_flight_id", "passenger_id", F.explode("services").alias("s")
+    ).select("_owner", "reservation_flight_id", "passenger_id",
+             F.col("s.id").alias("order_id"), F.col("s.service_id").alias("service_id"))
+    if as_written:
+        owners = all_orders.join(svc, "service_id").select(F.col("_owner").alias("passenger_id"), "order_id").dropDuplicates(["order_id"])
+        travelling = travellers_by_leg(t, "passenger_id").select("reservation_flight_id", "passenger_id")
+        rows = _traveller_legs(t, travelling).join(f, "flight_id").join(res, "reservation_id").join(
+            pas, "passenger_id").join(owners, "passenger_id")
+    else:
+        rows = (
+            _traveller_legs(t, all_orders.join(svc, "service_id")).join(f, "flight_id").join(res, "reservation_id")
+            .join(pas, "passenger_id").dropDuplicates(["order_id"])
+        )
     return (
-        _traveller_legs(t, orders.join(svc, "service_id")).join(f, "flight_id").join(res, "reservation_id")
-        .join(pas, "passenger_id")
-        .dropDuplicates(["order_id"])
-        .rollup("airline_name", "departure_date_time")
+        rows.rollup("airline_name", "departure_date_time")
         .agg(F.count(F.lit(1)).alias("order_count"), F.grouping_id().cast("int").alias("grouping_level"))
         .orderBy(F.asc_nulls_first("airline_name"), F.asc_nulls_first("departure_date_time"))
     )
 
 
-def ancillary_revenue(t: Tables) -> DataFrame:
+def ancillary_revenue(t: Tables, as_written: bool = False) -> DataFrame:
     """Order counts and revenue of meals and other services per age band and item.
 
     Meals are priced by meal id (any airline); services by the leg's operating
     airline, the lowest entry id when an airline lists a service twice.  Orders
     are counted per (band, item[, airline]) before they are priced and named.
+    ``as_written`` reproduces the original service half, which counted each
+    order once per airline selling the service and summed all their prices.
     """
     # exact copies share every column, so a whole-row distinct keeps one per id
     rp = travellers_by_leg(t, "passenger_id", "services", "meals")
@@ -418,6 +489,17 @@ def ancillary_revenue(t: Tables) -> DataFrame:
         F.min_by("name", "airline_id").alias("item_name"), F.min_by("price", "airline_id").alias("price"))
     meals = meal_counts.join(menu, "meal_id").select("band_id", F.lit("Meal").alias("kind"), "item_name", "n", "price")
 
+    if as_written:
+        every_price = t.airline_service.select("service_id", "price")
+        names = t.service.select(F.col("id").alias("service_id"), F.col("name").alias("item_name"))
+        services = (
+            rp.select("passenger_id", F.explode("services.service_id").alias("service_id"))
+            .groupBy("passenger_id", "service_id").agg(F.count(F.lit(1)).alias("n"))
+            .join(pas, "passenger_id").groupBy("band_id", "service_id").agg(F.sum("n").alias("n"))
+            .join(every_price, "service_id").join(names, "service_id")
+            .select("band_id", F.lit("Other").alias("kind"), "item_name", "n", "price")
+        )
+        return _ancillary_totals(meals.unionByName(services), bands)
     svc_orders = _traveller_legs(t, rp.select("reservation_flight_id", "passenger_id", F.explode("services.service_id").alias("service_id")))
     svc_counts = (
         svc_orders.join(flight_operator(t), "flight_id")
@@ -430,8 +512,12 @@ def ancillary_revenue(t: Tables) -> DataFrame:
     services = svc_counts.join(svc_prices, ["airline_id", "service_id"]).join(names, "service_id").select(
         "band_id", F.lit("Other").alias("kind"), "item_name", "n", "price")
 
+    return _ancillary_totals(meals.unionByName(services), bands)
+
+
+def _ancillary_totals(items: DataFrame, bands: DataFrame) -> DataFrame:
     return (
-        meals.unionByName(services).join(bands, "band_id")
+        items.join(bands, "band_id")
         .groupBy("category_name", "kind", "item_name")
         .agg(F.sum("n").cast("long").alias("order_count"),
              F.sum(F.col("price") * F.col("n")).cast("decimal(38,2)").alias("revenue"))
