@@ -1,4 +1,5 @@
--- All nine integrity audits as one violation table.
+-- All nine integrity audits as one violation table, one row per table, rule and key.
+SELECT DISTINCT * FROM (
 SELECT * FROM (
 WITH keys AS (
   SELECT 'age_category' AS t, CAST(id AS VARCHAR) AS k FROM age_category
@@ -221,3 +222,4 @@ UNION ALL
 SELECT * FROM (
 SELECT 'flight' AS table_name, 'free_seats' AS rule, CAST(id AS VARCHAR) AS key FROM flight WHERE available_seats < 0
 )
+)
