@@ -104,8 +104,15 @@ def apply_payments(t: Tables, decided: DataFrame) -> dict[str, DataFrame]:
            if c == "payments" else F.col(c))
           for c in t.reservation.columns]
     )
+    return {"reservation": res, "reservation_passenger": issue_tickets(t, ok.select("reservation_id"))}
+
+
+def issue_tickets(t: Tables, bookings: DataFrame) -> DataFrame:
+    """The traveller table with one new ticket (not checked in, seat not assigned)
+    for each distinct traveller on every leg of ``bookings`` (a reservation_id
+    column).  New ticket ids follow every existing one."""
     travellers = (
-        _booking_legs(t).join(ok.select("reservation_id"), "reservation_id")
+        _booking_legs(t).join(bookings.select("reservation_id").distinct(), "reservation_id")
         .join(_leg_travellers(t), "reservation_flight_id").select("traveller_id")
     )
     last_ticket = next_ids(t.reservation_passenger, ticket=F.col("tickets.id"))["ticket"]
@@ -114,11 +121,10 @@ def apply_payments(t: Tables, decided: DataFrame) -> dict[str, DataFrame]:
         F.struct(F.col("ticket_id").alias("id"), F.lit(False).alias("check_in_status"),
                  F.lit(NOT_ASSIGNED_SEAT).alias("seat_number")).alias("_t"),
     )
-    rp = t.reservation_passenger.join(tickets, "id", "left").select(
+    return t.reservation_passenger.join(tickets, "id", "left").select(
         *[F.when(F.col("_t").isNotNull(), F.concat("tickets", F.array("_t"))).otherwise(F.col("tickets")).alias("tickets")
           if c == "tickets" else F.col(c) for c in t.reservation_passenger.columns]
     )
-    return {"reservation": res, "reservation_passenger": rp}
 
 
 PAYMENT_COLUMNS = ["request_id", "reservation_id", "accepted", "reason", "tickets_issued"]
@@ -217,12 +223,20 @@ def apply_cancellations(t: Tables, decided: DataFrame) -> dict[str, DataFrame]:
            if c == "cancellations" else F.col(c))
           for c in t.reservation.columns]
     )
-    credit = ok.filter(F.col("credited_account_id").isNotNull()).groupBy("credited_account_id").agg(
-        F.sum("refund_amount").alias("_amount"))
+    pas = credit_refunds(t, ok.filter(F.col("credited_account_id").isNotNull()).select(
+        F.col("credited_account_id").alias("account_id"), F.col("refund_amount").alias("amount")))
+    flights = release_seats(t, ok.select("reservation_id"))
+    return {"reservation": res, "passenger": pas, "flight": flights}
+
+
+def credit_refunds(t: Tables, refunds: DataFrame) -> DataFrame:
+    """The passenger table with refunds (account_id, amount) added to those credit
+    balances.  Several refunds to one account add up; no account is opened."""
+    credit = refunds.groupBy(F.col("account_id").alias("credited_account_id")).agg(F.sum("amount").alias("_amount"))
     credit_by_passenger = credit.join(
         t.credit_account.select(F.col("id").alias("credited_account_id"), "passenger_id"), "credited_account_id"
     ).groupBy("passenger_id").agg(F.map_from_entries(F.collect_list(F.struct("credited_account_id", "_amount"))).alias("_credit"))
-    pas = t.passenger.join(credit_by_passenger.withColumnRenamed("passenger_id", "id"), "id", "left").select(
+    return t.passenger.join(credit_by_passenger.withColumnRenamed("passenger_id", "id"), "id", "left").select(
         *[F.when(F.col("_credit").isNotNull(), F.transform(
             "credit_accounts",
             lambda a: F.struct(a["id"].alias("id"),
@@ -230,8 +244,6 @@ def apply_cancellations(t: Tables, decided: DataFrame) -> dict[str, DataFrame]:
         )).otherwise(F.col("credit_accounts")).alias("credit_accounts")
           if c == "credit_accounts" else F.col(c) for c in t.passenger.columns]
     )
-    flights = _release_seats(t, ok.select("reservation_id"))
-    return {"reservation": res, "passenger": pas, "flight": flights}
 
 
 def seat_releases(t: Tables, bookings: DataFrame) -> DataFrame:
@@ -243,7 +255,9 @@ def seat_releases(t: Tables, bookings: DataFrame) -> DataFrame:
     )
 
 
-def _release_seats(t: Tables, bookings: DataFrame) -> DataFrame:
+def release_seats(t: Tables, bookings: DataFrame) -> DataFrame:
+    """The flight table with the travellers of ``bookings`` returned to free seats
+    (no cap at the aircraft's size; lap travellers count)."""
     rel = seat_releases(t, bookings).withColumnRenamed("flight_id", "id")
     return t.flight.join(rel, "id", "left").select(
         *[(F.col("available_seats") + F.coalesce("seats_released", F.lit(0))).cast("int").alias("available_seats")
