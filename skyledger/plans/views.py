@@ -50,12 +50,6 @@ def flight_operator(t: Tables) -> DataFrame:
     ).select("flight_id", "airline_id")
 
 
-def travellers(t: Tables, *columns: str) -> DataFrame:
-    """One row per traveller id, with only the requested columns (``id`` always first)."""
-    cols = ["id"] + [c for c in columns if c != "id"]
-    return t.reservation_passenger.select(*cols).dropDuplicates(["id"])
-
-
 def travellers_by_leg(t: Tables, *columns: str) -> DataFrame:
     """One row per traveller id, hash-partitioned by its leg.
 
