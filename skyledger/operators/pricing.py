@@ -200,10 +200,9 @@ def reservation_prices_as_written(t: Tables) -> DataFrame:
     bands = t.age_category.select(F.col("id").alias("band_id"))
     cabins = t.cabin_class.select(F.col("id").alias("class_id"))
     pas = t.passenger.select(F.col("id").alias("passenger_id"), F.col("age_category_id").alias("band_id")).join(bands, "band_id")
+    with_legs = travellers_by_leg(t, "passenger_id", "class_id", "services", "meals").join(legs, "reservation_flight_id")
     trav = (
-        travellers_by_leg(t, "passenger_id", "class_id", "services", "meals")
-        .join(legs, "reservation_flight_id")
-        .join(pas, "passenger_id")
+        skew_safe_lookup(with_legs, pas, "passenger_id", hot_keys(t.reservation_passenger, "passenger_id"), "inner")
         .join(cabins, "class_id")
         .join(maps.drop("option_id_prices"), "airline_id")
         .select(

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.timefn import truncated_mean
-from skyledger.plans.views import day_range, flight_operator, flights_with_airline, in_year, travellers_by_leg
+from skyledger.plans.views import (
+    day_range, flight_operator, flights_with_airline, hot_keys, in_year, skew_safe_lookup, travellers_by_leg,
+)
 from skyledger.sources.tables import Tables
 
 # Cabin names whose seat counts the aircraft table stores, with the seat column.
@@ -291,8 +293,11 @@ def airline_manifest(t: Tables, airline_id: int = 1) -> DataFrame:
         F.col("id").alias("passenger_id"),
         F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("passenger_name"),
     )
+    on_airline = _traveller_legs(t, rp).join(f, "flight_id").join(res, "reservation_id")
+    # one placeholder passenger may hold a large share of an airline's travellers
+    hot = hot_keys(t.reservation_passenger, "passenger_id")
     return (
-        _traveller_legs(t, rp).join(f, "flight_id").join(res, "reservation_id").join(pas, "passenger_id")
+        skew_safe_lookup(on_airline, pas, "passenger_id", hot, "inner")
         .dropDuplicates(["traveller_id"])
         .select("traveller_id", "passenger_id", "passenger_name", "airline_id", "airline_name",
                 "flight_number", "reservation_id", "reservation_status")

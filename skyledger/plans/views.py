@@ -110,20 +110,24 @@ def hot_keys(df: DataFrame, key: str, min_rows: int | None = None) -> DataFrame:
     )
 
 
-def skew_safe_lookup(big: DataFrame, lookup: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    """Left join of ``big`` with ``lookup`` (at most one row per key) on a skewed key.
+def skew_safe_lookup(big: DataFrame, lookup: DataFrame, key: str, hot: DataFrame, how: str = "left") -> DataFrame:
+    """Left (or inner) join of ``big`` with ``lookup`` (at most one row per key) on a skewed key.
 
     Rows of hot keys (``hot``, from :func:`hot_keys`) are joined map-side with
     just the lookup rows of those keys (broadcast: no more rows than hot keys);
-    rows with a NULL key take NULLs without moving; all other rows use an
-    ordinary shuffle join, where no key is large.  The result is the same as
-    ``big.join(lookup, key, "left")``.
+    rows with a NULL key take NULLs without moving (or drop, for an inner
+    join); all other rows use an ordinary shuffle join, where no key is large.
+    The result is the same as ``big.join(lookup, key, how)``.
     """
+    if how not in ("left", "inner"):
+        raise ValueError(f"unsupported join type {how}")
     hot_b = F.broadcast(hot)
     hot_lookup = F.broadcast(lookup.join(hot_b, key, "left_semi"))
+    hot_part = big.join(hot_b, key, "left_semi").join(hot_lookup, key, how)
+    cold_part = big.filter(F.col(key).isNotNull()).join(hot_b, key, "left_anti").join(lookup, key, how)
+    if how == "inner":
+        return hot_part.unionByName(cold_part)
     extra = [c for c in lookup.columns if c != key]
-    hot_part = big.join(hot_b, key, "left_semi").join(hot_lookup, key, "left")
     null_part = big.filter(F.col(key).isNull()).select(
         "*", *[F.lit(None).cast(lookup.schema[c].dataType).alias(c) for c in extra])
-    cold_part = big.filter(F.col(key).isNotNull()).join(hot_b, key, "left_anti").join(lookup, key, "left")
     return hot_part.unionByName(null_part).unionByName(cold_part)

@@ -29,3 +29,12 @@ def test_pricing_with_a_hot_passenger(spark, data_dir, monkeypatch):
     _, expected = duck_rows(root, reference_sql("reservation_prices"))
     got = [tuple(r) for r in pricing.reservation_prices(t).collect()]
     assert as_multiset(got) == as_multiset(expected)
+
+
+def test_skew_safe_inner_lookup_equals_inner_join(spark):
+    big = spark.createDataFrame([(i, 3 if i < 60 else i % 5) for i in range(90)] + [(99, None)], "row_id bigint, k bigint")
+    lookup = spark.createDataFrame([(k, k * 10) for k in (0, 1, 3)], "k bigint, v bigint")
+    got = views.skew_safe_lookup(big, lookup, "k", views.hot_keys(big, "k", min_rows=20), "inner")
+    expected = big.join(lookup, "k", "inner")
+    assert Counter(tuple(r) for r in got.select(*expected.columns).collect()) == Counter(
+        tuple(r) for r in expected.collect())
