@@ -75,7 +75,7 @@ def decide_payments(t: Tables, requests: DataFrame | None = None) -> DataFrame:
     res = t.reservation.select(F.col("id").alias("reservation_id"), F.col("status").alias("_status"))
     first = req.filter(F.col("reservation_id").isNotNull()).groupBy("reservation_id").agg(
         F.min("request_id").alias("_first"))
-    legs = _booking_legs(t)
+    legs = _booking_legs(t).join(req.select("reservation_id").distinct(), "reservation_id", "left_semi")
     tickets = legs.join(_leg_travellers(t), "reservation_flight_id").groupBy("reservation_id").agg(
         F.count(F.lit(1)).alias("_travellers"))
     d = req.join(res, "reservation_id", "left").join(first, "reservation_id", "left").join(
@@ -150,7 +150,9 @@ def decide_cancellations(t: Tables, requests: DataFrame | None = None) -> DataFr
     """
     req = requests_of_kind(t, "cancel", requests).select("request_id", "reservation_id", "requested_at")
     flights = t.flight.select(F.col("id").alias("flight_id"), "departure_date_time")
-    legs = _booking_legs(t).join(flights, "flight_id")
+    named = req.select("reservation_id").distinct()
+    # only the legs of bookings some request names are aggregated
+    legs = _booking_legs(t).join(named, "reservation_id", "left_semi").join(flights, "flight_id")
     earliest = legs.groupBy("reservation_id").agg(F.min("departure_date_time").alias("earliest_departure"))
     seats = legs.join(_leg_travellers(t), "reservation_flight_id").groupBy("reservation_id").agg(
         F.count(F.lit(1)).alias("_seats"))
