@@ -13,8 +13,8 @@ from tests.micro import micro_rows, write_tables
 @pytest.fixture(scope="session")
 def spark():
     s = local_session(cores=4, shuffle_partitions=4, app="skyledger-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="skyledger-ckpt-"))
+    if not (s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()):
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-ckpt-"))
     yield s
 
 
