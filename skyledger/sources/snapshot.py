@@ -10,6 +10,8 @@ rerun writes a different folder.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.sources.tables import MANIFEST, Tables
@@ -35,7 +37,14 @@ def commit_snapshot(spark: SparkSession, base: Tables, changed: dict[str, str],
 
 
 def write_snapshot(base: Tables, changed: dict[str, DataFrame], dest: str) -> Tables:
-    """Write the changed tables under ``dest`` and commit the snapshot."""
+    """Write the changed tables under ``dest`` and commit the snapshot.
+
+    The tables are independent jobs, so they are submitted together from a
+    small thread pool and share the cluster; the manifest is written only after
+    every table has been written.
+    """
     dest = dest.rstrip("/")
-    locations = {name: write_table(df, f"{dest}/{name}.parquet") for name, df in changed.items()}
+    with ThreadPoolExecutor(max_workers=max(1, len(changed))) as pool:
+        futures = {name: pool.submit(write_table, df, f"{dest}/{name}.parquet") for name, df in changed.items()}
+        locations = {name: f.result() for name, f in futures.items()}
     return commit_snapshot(base.spark, base, locations, dest)
