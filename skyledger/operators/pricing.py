@@ -90,7 +90,7 @@ def price_parts(t: Tables) -> DataFrame:
     trav = travellers_by_leg(t, "passenger_id", "class_id", "services", "meals").join(
         legs.select("reservation_flight_id", "reservation_id", "airline_id"), "reservation_flight_id")
     # One placeholder passenger may hold a large share of all travellers.
-    trav = skew_safe_lookup(trav, band, "passenger_id", hot_keys(t.reservation_passenger, "passenger_id"))
+    trav = skew_safe_lookup(trav, band, "passenger_id", hot_keys(t.reservation_passenger, "passenger_id"), "id")
     priced = trav.join(maps, "airline_id", "left").select(
         "reservation_id",
         F.col("category_id_prices")[F.col("band_id")].alias("age"),
@@ -202,7 +202,7 @@ def reservation_prices_as_written(t: Tables) -> DataFrame:
     pas = t.passenger.select(F.col("id").alias("passenger_id"), F.col("age_category_id").alias("band_id")).join(bands, "band_id")
     with_legs = travellers_by_leg(t, "passenger_id", "class_id", "services", "meals").join(legs, "reservation_flight_id")
     trav = (
-        skew_safe_lookup(with_legs, pas, "passenger_id", hot_keys(t.reservation_passenger, "passenger_id"), "inner")
+        skew_safe_lookup(with_legs, pas, "passenger_id", hot_keys(t.reservation_passenger, "passenger_id"), "id", "inner")
         .join(cabins, "class_id")
         .join(maps.drop("option_id_prices"), "airline_id")
         .select(

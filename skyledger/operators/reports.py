@@ -297,7 +297,7 @@ def airline_manifest(t: Tables, airline_id: int = 1) -> DataFrame:
     # one placeholder passenger may hold a large share of an airline's travellers
     hot = hot_keys(t.reservation_passenger, "passenger_id")
     return (
-        skew_safe_lookup(on_airline, pas, "passenger_id", hot, "inner")
+        skew_safe_lookup(on_airline, pas, "passenger_id", hot, "traveller_id", "inner")
         .dropDuplicates(["traveller_id"])
         .select("traveller_id", "passenger_id", "passenger_name", "airline_id", "airline_name",
                 "flight_number", "reservation_id", "reservation_status")

@@ -93,41 +93,55 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000, rows_of: DataFram
 
 # A key holding at least this many rows of a large table is treated as hot.
 HOT_KEY_ROWS = 1_000_000
+# A hot key's rows are spread over one salt bucket per this many rows.
+ROWS_PER_SALT = 250_000
+# Rows with a NULL key match nothing; they are spread over this many buckets so
+# that, however many there are, they do not all hash to one shuffle partition.
+NULL_KEY_SALTS = 256
 
 
 def hot_keys(df: DataFrame, key: str, min_rows: int | None = None) -> DataFrame:
-    """Keys of ``df`` holding at least ``min_rows`` rows (default ``HOT_KEY_ROWS``).
+    """Keys of ``df`` holding at least ``min_rows`` rows (default ``HOT_KEY_ROWS``),
+    with ``_salts``: how many buckets to spread each one over.
 
     Counted with partial aggregation on every partition, so the hot key itself
     never lands whole in one task; the result has at most rows(df) / min_rows
     keys, which is what makes it safe to broadcast.
     """
     threshold = HOT_KEY_ROWS if min_rows is None else min_rows
+    per_salt = max(1, min(ROWS_PER_SALT, threshold // 4))
     return (
         df.filter(F.col(key).isNotNull())
         .groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-        .filter(F.col("_rows") >= threshold).select(key)
+        .filter(F.col("_rows") >= threshold)
+        .select(key, F.ceil(F.col("_rows") / F.lit(per_salt)).cast("int").alias("_salts"))
     )
 
 
-def skew_safe_lookup(big: DataFrame, lookup: DataFrame, key: str, hot: DataFrame, how: str = "left") -> DataFrame:
+def skew_safe_lookup(big: DataFrame, lookup: DataFrame, key: str, hot: DataFrame, salt_by: str,
+                     how: str = "left") -> DataFrame:
     """Left (or inner) join of ``big`` with ``lookup`` (at most one row per key) on a skewed key.
 
-    Rows of hot keys (``hot``, from :func:`hot_keys`) are joined map-side with
-    just the lookup rows of those keys (broadcast: no more rows than hot keys);
-    rows with a NULL key take NULLs without moving (or drop, for an inner
-    join); all other rows use an ordinary shuffle join, where no key is large.
-    The result is the same as ``big.join(lookup, key, how)``.
+    ``hot`` (from :func:`hot_keys`) names the hot keys and their bucket counts;
+    it is broadcast (no more rows than rows(big) / threshold).  Rows of a hot
+    key get a bucket from a hash of their own ``salt_by`` column (a unique,
+    stable column, so a recomputed task makes the same choice), and the hot
+    key's lookup row is repeated once per bucket; rows with a NULL key, which
+    can never match, are spread the same way.  One shuffle join on (key,
+    bucket) then gives every task a bounded share.  The result equals
+    ``big.join(lookup, key, how)``.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"unsupported join type {how}")
-    hot_b = F.broadcast(hot)
-    hot_lookup = F.broadcast(lookup.join(hot_b, key, "left_semi"))
-    hot_part = big.join(hot_b, key, "left_semi").join(hot_lookup, key, how)
-    cold_part = big.filter(F.col(key).isNotNull()).join(hot_b, key, "left_anti").join(lookup, key, how)
-    if how == "inner":
-        return hot_part.unionByName(cold_part)
-    extra = [c for c in lookup.columns if c != key]
-    null_part = big.filter(F.col(key).isNull()).select(
-        "*", *[F.lit(None).cast(lookup.schema[c].dataType).alias(c) for c in extra])
-    return hot_part.unionByName(null_part).unionByName(cold_part)
+    hot_b = F.broadcast(hot.select(key, "_salts"))
+    spread = F.coalesce(F.col("_salts"), F.when(F.col(key).isNull(), F.lit(NULL_KEY_SALTS)))
+    salted_big = big.join(hot_b, key, "left").withColumn(
+        "_salt", F.when(spread.isNotNull(), F.pmod(F.xxhash64(salt_by), spread)).otherwise(F.lit(0)).cast("int")
+    ).drop("_salts")
+    salted_lookup = lookup.join(hot_b, key, "left").withColumn(
+        "_salt", F.explode(F.when(F.col("_salts").isNotNull(), F.sequence(F.lit(0), F.col("_salts") - 1))
+                           .otherwise(F.array(F.lit(0))))
+    ).drop("_salts")
+    return salted_big.join(salted_lookup, [key, "_salt"], how).drop("_salt")
+
+
