@@ -10,6 +10,8 @@ each table is written, so no table is read twice to count it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +28,8 @@ REQUEST_TABLES: dict[str, tuple[str, list[str]]] = {
     "status_change": ("status_changes", ["request_id", "reservation_id", "old_status", "new_status"]),
 }
 TIMES = ["requested_at", "received_at"]
+# Tables written at the same time.
+CONCURRENT_WRITES = 4
 
 
 def normalized_tables(t: Tables) -> dict[str, DataFrame]:
@@ -56,9 +60,12 @@ def ingest_booking_tables(spark, source: str, dest: str) -> DataFrame:
     t = load_tables(spark, source, verify=True)
     for name in RAW_TABLES:  # fail early on a schema mismatch
         t.raw(name)
-    counts = []
-    for name, df in normalized_tables(t).items():
+    def write(name: str, df: DataFrame) -> tuple[str, int]:
         obs = Observation(name)
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(f"{dest}/{name}")
-        counts.append((name, int(obs.get["rows"])))
+        return name, int(obs.get["rows"])
+
+    # the tables are independent jobs; a few run at once and share the cluster
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        counts = list(pool.map(lambda item: write(*item), normalized_tables(t).items()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
