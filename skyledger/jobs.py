@@ -135,6 +135,10 @@ def flight_load_factor(spark: SparkSession, root: str) -> DataFrame:
     return reports.flight_load_factor(load_tables(spark, root))
 
 
+def cabin_load_factor(spark: SparkSession, root: str) -> DataFrame:
+    return reports.cabin_load_factor(load_tables(spark, root))
+
+
 # ---------------------------------------------------------------- audits
 
 def audit_primary_keys(spark: SparkSession, root: str) -> DataFrame:

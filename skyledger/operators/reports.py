@@ -574,3 +574,40 @@ def flight_load_factor(t: Tables) -> DataFrame:
         F.when(F.col("total_seats") > 0, F.col("seated_travellers") / F.col("total_seats")).alias("load_factor"),
         (F.col("seated_travellers") > F.col("total_seats")).alias("overbooked"),
     )
+
+
+def cabin_load_factor(t: Tables) -> DataFrame:
+    """Per flight with a known aircraft and per cabin holding at least one seated
+    traveller on a live booking: the cabin's seats on the aircraft (NULL for a
+    cabin the aircraft table keeps no count for), the seated travellers, their
+    share of those seats and whether the cabin is overbooked.
+
+    Travellers are counted per (flight, cabin) before flights, aircraft and
+    cabins are joined.
+    """
+    trav = travellers_by_leg(t, "class_id", "travel_type")
+    legs = t.reservation_flight.select(F.col("id").alias("reservation_flight_id"), "reservation_id", "flight_id")
+    live = t.reservation.filter(
+        F.lower(F.trim(F.col("status"))) != CANCELLED_STATUS
+    ).select(F.col("id").alias("reservation_id"))
+    seated = ~F.coalesce(F.lower(F.trim(F.col("travel_type"))).isin(LAP_TRAVEL_TYPES), F.lit(False))
+    per_cabin = (
+        trav.filter(seated).join(legs, "reservation_flight_id").join(live, "reservation_id")
+        .groupBy("flight_id", F.col("class_id").alias("cabin_id"))
+        .agg(F.count(F.lit(1)).alias("seated_travellers"))
+    )
+    ac = t.aircraft.select(F.col("id").alias("aircraft_id"), *CABIN_SEAT_COLUMNS.values())
+    flights = t.flight.select(F.col("id").alias("flight_id"), "aircraft_id").join(ac, "aircraft_id")
+    cabins = t.cabin_class.select(F.col("id").alias("cabin_id"), F.col("name").alias("cabin_name"))
+    seats = F.lit(None).cast("int")
+    for name, column in reversed(list(CABIN_SEAT_COLUMNS.items())):
+        seats = F.when(F.col("cabin_name") == name, F.col(column)).otherwise(seats)
+    out = per_cabin.join(flights, "flight_id").join(cabins, "cabin_id").select(
+        "flight_id", "cabin_id", "cabin_name", seats.alias("cabin_seats"),
+        F.col("seated_travellers").cast("long").alias("seated_travellers"),
+    )
+    return out.select(
+        "*",
+        F.when(F.col("cabin_seats") > 0, F.col("seated_travellers") / F.col("cabin_seats")).alias("load_factor"),
+        (F.col("seated_travellers") > F.col("cabin_seats")).alias("overbooked"),
+    )

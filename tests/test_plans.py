@@ -13,7 +13,7 @@ READ_ONLY_JOBS = [
     "daily_flight_rollup", "airline_statistics", "duration_stats_by_destination", "duration_stats",
     "passenger_journeys", "unordered_meals", "passengers_by_trip_type", "unaccompanied_minors",
     "ancillary_revenue", "city_departures", "airline_flight_counts", "passport_search", "meal_schedule",
-    "flight_load_factor", "audit_primary_keys", "audit_unique_passports", "audit_not_null", "audit_value_sizes",
+    "flight_load_factor", "cabin_load_factor", "audit_primary_keys", "audit_unique_passports", "audit_not_null", "audit_value_sizes",
     "audit_foreign_keys", "audit_flight_timing", "audit_meal_types", "audit_travel_types", "audit_free_seats",
     "reservation_prices", "reservation_prices_as_written", "price_reconciliation",
     "approx_duration_quantiles_by_destination", "approx_distinct_travellers_by_airline",
