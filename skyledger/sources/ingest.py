@@ -60,6 +60,7 @@ def ingest_booking_tables(spark, source: str, dest: str) -> DataFrame:
     t = load_tables(spark, source, verify=True)
     for name in RAW_TABLES:  # fail early on a schema mismatch
         t.raw(name)
+
     def write(name: str, df: DataFrame) -> tuple[str, int]:
         obs = Observation(name)
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(f"{dest}/{name}")
