@@ -1,4 +1,4 @@
-"""Set-based cancellation decisions against a sequential replay of the requests.
+"""Set-based payment and cancellation decisions against a sequential replay of the requests.
 
 The replay handles one request at a time in request_id order, keeping each
 booking's status as it goes, exactly as a booking desk would; the batch decides
@@ -80,3 +80,27 @@ def test_batch_decisions_equal_sequential_replay(spark, picks):
     t = load_tables(spark, write_tables(spark, rows, tempfile.mkdtemp(prefix="cancel-")))
     got = {r.request_id: (r.accepted, r.reason, r.refund_amount) for r in bookings.decide_cancellations(t).collect()}
     assert got == replay(rows, reqs)
+
+
+def replay_payments(rows, reqs):
+    status = {r[0]: r[2] for r in rows["reservation"]}
+    out = {}
+    for req in sorted({r[0]: r for r in reqs}.values()):
+        rid, booking = req[0], req[2]
+        if status.get(booking) == "Pending":
+            status[booking] = "Confirmed"
+            out[rid] = (True, None)
+        else:
+            out[rid] = (False, "not_pending")
+    return out
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(picks=st.lists(st.sampled_from([3001, 3002, 3005, 9999, None]), min_size=1, max_size=8))
+def test_payment_decisions_equal_sequential_replay(spark, picks):
+    rows = _rows()
+    reqs = [request(200 + 3 * i, "payment", booking, amount=D("10.00")) for i, booking in enumerate(picks)]
+    rows["booking_request"] = reqs
+    t = load_tables(spark, write_tables(spark, rows, tempfile.mkdtemp(prefix="pay-")))
+    got = {r.request_id: (r.accepted, r.reason) for r in bookings.decide_payments(t).collect()}
+    assert got == replay_payments(rows, reqs)
