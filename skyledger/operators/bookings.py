@@ -89,7 +89,7 @@ def decide_payments(t: Tables, requests: DataFrame | None = None) -> DataFrame:
     )
 
 
-def apply_payments(t: Tables, decided: DataFrame) -> dict[str, DataFrame]:
+def apply_payments(t: Tables, decided: DataFrame, staging: str | None = None) -> dict[str, DataFrame]:
     """Changed tables for accepted payments: new payment rows, Confirmed status, new tickets."""
     ok = decided.filter("accepted")
     last = next_ids(t.reservation, payment=F.col("payments.id"))["payment"]
@@ -104,17 +104,24 @@ def apply_payments(t: Tables, decided: DataFrame) -> dict[str, DataFrame]:
            if c == "payments" else F.col(c))
           for c in t.reservation.columns]
     )
-    return {"reservation": res, "reservation_passenger": issue_tickets(t, ok.select("reservation_id"))}
+    return {"reservation": res, "reservation_passenger": issue_tickets(t, ok.select("reservation_id"), staging)}
 
 
-def issue_tickets(t: Tables, bookings: DataFrame) -> DataFrame:
+def issue_tickets(t: Tables, bookings: DataFrame, staging: str | None = None) -> DataFrame:
     """The traveller table with one new ticket (not checked in, seat not assigned)
     for each distinct traveller on every leg of ``bookings`` (a reservation_id
-    column).  New ticket ids follow every existing one."""
+    column).  New ticket ids follow every existing one.
+
+    With ``staging`` the travellers to ticket are stored there first, so
+    numbering them and rewriting the traveller table read that small stored
+    set instead of joining the traveller table again.
+    """
     travellers = (
         _booking_legs(t).join(bookings.select("reservation_id").distinct(), "reservation_id")
         .join(_leg_travellers(t), "reservation_flight_id").select("traveller_id")
     )
+    if staging is not None:
+        travellers = _materialize(travellers, staging)
     last_ticket = next_ids(t.reservation_passenger, ticket=F.col("tickets.id"))["ticket"]
     tickets = assign_ids(travellers, "traveller_id", last_ticket, "ticket_id").select(
         F.col("traveller_id").alias("id"),
@@ -133,7 +140,7 @@ PAYMENT_COLUMNS = ["request_id", "reservation_id", "accepted", "reason", "ticket
 def payment_batch(t: Tables, dest: str, requests: DataFrame | None = None) -> BatchResult:
     """Pay pending bookings, confirm them and issue a ticket to every traveller."""
     decided = _materialize(decide_payments(t, requests), f"{dest}/_decisions/payment")
-    tables = write_snapshot(t, apply_payments(t, decided), dest)
+    tables = write_snapshot(t, apply_payments(t, decided, f"{dest}/_decisions/ticketed"), dest)
     return BatchResult(decided.select(*PAYMENT_COLUMNS), tables)
 
 
