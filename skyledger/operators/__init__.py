@@ -19,4 +19,5 @@ def reference_sql(name: str) -> str | None:
 
 
 def reference_sql_names() -> list[str]:
+    """Names of the jobs that have a reference statement."""
     return sorted(p.stem for p in _HERE.glob("*.sql"))

@@ -440,6 +440,7 @@ def apply_status_changes(t: Tables, requests: DataFrame | None = None) -> tuple[
 
 
 def status_merge_batch(t: Tables, dest: str, requests: DataFrame | None = None) -> BatchResult:
+    """Merge status changes into bookings and commit the rewritten bookings as a new snapshot."""
     images, res = apply_status_changes(t, requests)
     stored = _materialize(images, f"{dest}/_decisions/status_images")
     tables = write_snapshot(t, {"reservation": res}, dest)

@@ -23,6 +23,7 @@ TS = T.TimestampNTZType()
 
 
 def dec(p: int, s: int) -> T.DecimalType:
+    """Decimal type of precision ``p`` and scale ``s``."""
     return T.DecimalType(p, s)
 
 
@@ -246,6 +247,7 @@ def is_foreign_key(table: str, column: str) -> bool:
 
 
 def flat_columns(raw_schema: T.StructType) -> list[str]:
+    """Columns of a raw table that are not nested lists."""
     return [f.name for f in raw_schema.fields if not isinstance(f.dataType, T.ArrayType)]
 
 

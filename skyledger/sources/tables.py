@@ -76,6 +76,7 @@ class Tables:
         return {name: f"{self.root}/{name}.parquet" for name in RAW_TABLES}
 
     def path(self, name: str) -> str:
+        """Where table ``name`` of this snapshot is stored."""
         return self.paths[name]
 
     def raw(self, name: str) -> DataFrame:
