@@ -66,3 +66,31 @@ def test_cascade_key_update_refuses_restricted_keys(spark, micro):
     mapping = spark.createDataFrame([(3, 30)], "old_key bigint, new_key bigint")
     counts, after = cascades.cascade_key_update(micro, "age_category", mapping, tempfile.mkdtemp() + "/snap")
     assert {r.id: r.age_category_id for r in after.passenger.collect()} == {101: 30, 102: 2}
+
+
+def test_deleting_a_band_drops_its_prices_and_clears_references(spark, micro):
+    keys = spark.createDataFrame([(2,)], "key bigint")
+    removed, after = cascades.cascade_delete(micro, "age_category", keys, tempfile.mkdtemp() + "/snap")
+    assert dict(tuple(r) for r in removed.collect()) == {"age_category": 1}
+    assert {r.id: r.age_category_id for r in after.passenger.collect()} == {101: 3, 102: None}
+    prices = {p.id for a in after.airline.collect() for p in a.age_prices}
+    assert prices == {501, 503, 504, 505, 507, 508}
+    assert audits.audit_foreign_keys(after).count() == 0
+
+
+def test_deleting_a_cabin_removes_its_fares_and_travellers(spark, micro):
+    keys = spark.createDataFrame([(1,)], "key bigint")
+    removed, after = cascades.cascade_delete(micro, "cabin_class", keys, tempfile.mkdtemp() + "/snap")
+    assert dict(tuple(r) for r in removed.collect()) == {"cabin_class": 1, "reservation_passenger": 3}
+    assert {f.class_id for a in after.airline.collect() for f in a.fares} == {2, 3}
+    assert after.reservation_passenger.count() == 0
+    assert audits.audit_foreign_keys(after).count() == 0
+
+
+def test_a_booker_cannot_be_deleted(spark, micro):
+    keys = spark.createDataFrame([(101,)], "key bigint")
+    blocked = [tuple(r) for r in cascades.blocked_deletes(micro, "passenger", keys).collect()]
+    assert blocked == [("passenger", "101", "reservation.reservation_made_by")]
+    removed, after = cascades.cascade_delete(micro, "passenger", keys, tempfile.mkdtemp() + "/snap")
+    assert removed.collect() == [] or all(r.rows_removed == 0 for r in removed.collect())
+    assert after.passenger.count() == 2
