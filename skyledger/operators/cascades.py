@@ -238,13 +238,59 @@ UPDATE_RESTRICTORS: dict[str, list[tuple[str, str]]] = {
 }
 
 
+# References held inside nested lists that follow a key update: parent -> (table, list, field).
+NESTED_FOLLOWERS: dict[str, list[tuple[str, str, str]]] = {
+    "service": [("airline", "services", "service_id"), ("reservation_passenger", "services", "service_id")],
+    "cabin_class": [("airline", "fares", "class_id")],
+    "age_category": [("airline", "age_prices", "category_id")],
+}
+
+
+def _rewrite_list_field(df: DataFrame, list_col: str, field: str, ok: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rewrite ``field`` of the elements of ``list_col`` through ``ok`` (old_key, new_key).
+
+    Only rows holding an old key are matched; each gets a small map of its own
+    old -> new keys (no larger than its list) and its list is rewritten with it.
+    Returns the rewritten table and the number of elements changed.
+    """
+    hits = df.select(F.col("id").alias("_row"), F.explode(list_col).alias("_e")).join(
+        ok, F.col("_e")[field] == F.col("old_key"))
+    maps = hits.groupBy("_row").agg(F.map_from_entries(F.collect_set(F.struct("old_key", "new_key"))).alias("_m"))
+    joined = df.join(maps, df["id"] == maps["_row"], "left")
+    out = joined.select(*[
+        F.when(F.col("_m").isNull(), F.col(c)).otherwise(F.transform(
+            c, lambda e: e.withField(field, F.coalesce(F.col("_m")[e[field]], e[field])))).alias(c)
+        if c == list_col else df[c] for c in df.columns
+    ])
+    return out, hits.agg(F.count(F.lit(1)).alias("values_rewritten"))
+
+
+def _rewrite_refund_passengers(reservation: DataFrame, ok: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rewrite the passenger ids of refunds (two lists deep) through ``ok``."""
+    hits = (
+        reservation.select(F.col("id").alias("_row"), F.explode("cancellations.refunds").alias("_rs"))
+        .select("_row", F.explode("_rs").alias("_r"))
+        .join(ok, F.col("_r.passenger_id") == F.col("old_key"))
+    )
+    maps = hits.groupBy("_row").agg(F.map_from_entries(F.collect_set(F.struct("old_key", "new_key"))).alias("_m"))
+    joined = reservation.join(maps, reservation["id"] == maps["_row"], "left")
+    out = joined.select(*[
+        F.when(F.col("_m").isNull(), F.col(c)).otherwise(F.transform(c, lambda cancel: cancel.withField(
+            "refunds", F.transform(cancel["refunds"], lambda r: r.withField(
+                "passenger_id", F.coalesce(F.col("_m")[r["passenger_id"]], r["passenger_id"])))))).alias(c)
+        if c == "cancellations" else reservation[c] for c in reservation.columns
+    ])
+    return out, hits.agg(F.count(F.lit(1)).alias("values_rewritten"))
+
+
 def cascade_key_update(t: Tables, table: str, mapping: DataFrame, dest: str) -> tuple[DataFrame, Tables]:
     """Rewrite keys of ``table`` (``mapping``: old_key, new_key) in the table and in
     every row referencing them through a cascading or set-null key.
 
     A mapping is refused when a restricting key references the old key, or when
-    the new key already exists.  References held inside nested lists (orders,
-    price-list entries, refunds) keep their old value.  Returns per (table, column) the number of
+    the new key already exists.  References held inside nested lists follow
+    too: price-list entries and service orders naming a re-keyed service,
+    cabin or band, and refunds to a re-keyed passenger.  Returns per (table, column) the number of
     values rewritten, with refused mappings reported as table_name 'refused',
     and the new snapshot.
     """
@@ -270,6 +316,14 @@ def cascade_key_update(t: Tables, table: str, mapping: DataFrame, dest: str) ->
         changed[child] = rewrite(base, column)
         counts.append(t.raw(child).join(ok.select(F.col("old_key").alias(column)), column, "left_semi").agg(
             F.count(F.lit(1)).alias("values_rewritten")).select(F.lit(child).alias("table_name"), F.lit(column).alias("column_name"), "values_rewritten"))
+    for child, list_col, field in NESTED_FOLLOWERS.get(table, []):
+        changed[child], n = _rewrite_list_field(changed.get(child, t.raw(child)), list_col, field, ok)
+        counts.append(n.select(F.lit(child).alias("table_name"), F.lit(f"{list_col}.{field}").alias("column_name"),
+                               "values_rewritten"))
+    if table == "passenger":
+        changed["reservation"], n = _rewrite_refund_passengers(changed.get("reservation", t.raw("reservation")), ok)
+        counts.append(n.select(F.lit("reservation").alias("table_name"),
+                               F.lit("cancellations.refunds.passenger_id").alias("column_name"), "values_rewritten"))
     refused_rows = refused.agg(F.count(F.lit(1)).alias("values_rewritten")).select(
         F.lit("refused").alias("table_name"), F.lit(key).alias("column_name"), "values_rewritten")
     tables = write_snapshot(t, changed, dest)

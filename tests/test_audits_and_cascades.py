@@ -94,3 +94,21 @@ def test_a_booker_cannot_be_deleted(spark, micro):
     removed, after = cascades.cascade_delete(micro, "passenger", keys, tempfile.mkdtemp() + "/snap")
     assert removed.collect() == [] or all(r.rows_removed == 0 for r in removed.collect())
     assert after.passenger.count() == 2
+
+
+def test_key_update_follows_nested_references(spark, micro):
+    mapping = spark.createDataFrame([(31, 131)], "old_key bigint, new_key bigint")
+    counts, after = cascades.cascade_key_update(micro, "service", mapping, tempfile.mkdtemp() + "/snap")
+    got = {(r.table_name, r.column_name): r.values_rewritten for r in counts.collect()}
+    assert got[("airline", "services.service_id")] == 2
+    assert got[("reservation_passenger", "services.service_id")] == 2
+    assert {r.id for r in after.service.collect()} == {131, 32, 33}
+    assert audits.audit_foreign_keys(after).count() == 0
+    people = spark.createDataFrame([(102, 9102)], "old_key bigint, new_key bigint")
+    rows = micro_rows()
+    rows["reservation"][1] = rows["reservation"][1][:4] + (None,) + rows["reservation"][1][5:]  # no booker
+    t = load_tables(spark, write_tables(spark, rows, tempfile.mkdtemp(prefix="rekey-")))
+    counts, after = cascades.cascade_key_update(t, "passenger", people, tempfile.mkdtemp() + "/snap")
+    refunds = [f.passenger_id for r in after.reservation.collect() for c in r.cancellations for f in c.refunds]
+    assert refunds == [9102]
+    assert audits.audit_foreign_keys(after).count() == 0
