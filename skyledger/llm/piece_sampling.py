@@ -18,7 +18,6 @@ A null text counts as empty and has no pieces.  A null key is a key like any oth
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -27,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from skyledger.llm.numbered import Numbered
+
 LONGEST = 32
 #: Characters handled at once, which bounds a task's memory.
 BLOCK_CHARS = 1_000_000
@@ -87,7 +88,7 @@ class PieceLattice:
 
     def forget(self) -> None:
         """Drops all words met so far."""
-        self.known: dict[str, int] = _Numbered()
+        self.known = Numbered()
         self.last_node, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.reach, self.length, self.ids = np.zeros(0), np.zeros(0, np.int8), np.zeros(0, np.int32)
 
@@ -134,7 +135,7 @@ class PieceLattice:
         """The sampled ids of each text."""
         if len(self.reach) > KNOWN_EDGES:
             self.forget()
-        words, counts, before = [], [], len(self.known)
+        words, counts = [], []
         for text in texts:
             own = text.replace(SPACE, LITERAL).split(" ") if text else []
             if own and len(max(own, key=len)) >= LONGEST:
@@ -144,8 +145,8 @@ class PieceLattice:
         which = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         if not len(which):
             return [np.zeros(0, np.int32) for _ in texts]
-        if len(self.known) > before:
-            self.learn(list(islice(self.known, before, None)))
+        if fresh := self.known.take_fresh():
+            self.learn(fresh)
         counts = np.array(counts)
         place = np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts)
         seed = np.repeat(seeds, counts) + place.astype(np.uint64) * np.uint64(LONGEST + 1)
@@ -181,14 +182,6 @@ class PieceLattice:
         return [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
 
 
-class _Numbered(dict):
-    """Numbers keys in order of their first use."""
-
-    def __missing__(self, key: str) -> int:
-        self[key] = n = len(self)
-        return n
-
-
 def _cut(word: str) -> list[str]:
     """A word in parts of fewer than LONGEST characters, all but the first marked."""
     step = LONGEST - 1
