@@ -24,6 +24,7 @@ from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ SHARD_TOKENS = 1 << 20
 #: Text that one sorted partition holds on average.
 PARTITION_BYTES = 64 << 20
 #: Words whose ids a task remembers before it starts afresh.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 500_000
 SHARD_SCHEMA = "shard long, n_tokens long, doc_ids array<long>, doc_sizes array<long>, matrix binary"
 
 
@@ -153,9 +154,9 @@ class WaveletMatrix:
 class WordEncoder:
     """Encodes texts word by word with a tokenizer that never merges across a space.
 
-    Each distinct word is encoded once.  Words of letters alone, and those followed by
-    one full stop or comma, which is always a token of its own, go through a copy of the
-    tokenizer without the patterns that such words cannot match."""
+    Each distinct stem is encoded once: a word without the full stop or comma after its
+    letters, which is always a token of its own.  Stems of letters alone go through a
+    copy of the tokenizer without the patterns that they cannot match."""
 
     END = "</w>"
 
@@ -169,53 +170,66 @@ class WordEncoder:
         self.ends = np.zeros(self.full.get_vocab_size(), bool)
         for piece, i in self.full.get_vocab().items():
             self.ends[i] = piece.endswith(self.END)
-        self.marks = {m: self._full(m) for m in ".,"}
+        self.marks = {m.encode(): self.full.encode(m, add_special_tokens=False).ids[0] for m in ".,"}
         self.forget()
 
     def forget(self) -> None:
-        self.known = Numbered()
+        self.words, self.stems = Numbered(), Numbered()
+        self.stem, self.mark = np.zeros(0, np.int32), np.zeros(0, np.int32)
         self.flat, self.first, self.size = np.zeros(0, "<u4"), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def _full(self, word: str) -> list[int]:
-        return self.full.encode(word, add_special_tokens=False).ids
+    @staticmethod
+    def _spelled(stem: bytes) -> str | None:
+        """A stem of letters as the tokenizer's normaliser spells it, else None.  Python
+        lower-cases a final sigma differently."""
+        if stem.isascii():
+            return stem.decode() if stem.isalpha() else None
+        text = normalize("NFC", stem.decode()).lower()
+        return text if text.isalpha() and "σ" not in text and "ς" not in text else None
+
+    def _learn_stems(self, stems: list[bytes]) -> None:
+        spelled = [self._spelled(s) for s in stems]
+        plain = np.array([t is not None for t in spelled])
+        flat = np.array(self.plain.encode_batch_fast([" ".join(t for t in spelled if t)], add_special_tokens=False)[0].ids, np.int64)
+        odd = [e.ids for e in self.full.encode_batch_fast([s.decode() for s, t in zip(stems, spelled) if t is None], add_special_tokens=False)]
+        size = np.zeros(len(stems), np.int64)
+        size[plain] = np.diff(np.flatnonzero(self.ends[flat]), prepend=-1)
+        size[~plain] = [len(ids) for ids in odd]
+        first = np.zeros(len(stems), np.int64)
+        for own, start in ((plain, len(self.flat)), (~plain, len(self.flat) + len(flat))):
+            first[own] = start + np.cumsum(size[own]) - size[own]
+        self.first, self.size = np.append(self.first, first), np.append(self.size, size)
+        self.flat = np.concatenate((self.flat, flat.astype("<u4"), np.fromiter(chain.from_iterable(odd), "<u4")))
 
     def _learn(self, words: list[bytes]) -> None:
-        texts = [w.decode() for w in words]
-        stems: dict[str, str] = {}  # as the tokenizer's normaliser would spell them
-        rest: dict[str, list[int]] = {}
-        for text in texts:
-            stem = text[:-1] if text[-1:] in self.marks else text
-            spelled = stem if stem.isascii() else normalize("NFC", stem).lower()
-            if spelled.isalpha() and "Σ" not in stem:  # Python lower-cases a final sigma differently
-                stems[stem] = spelled
+        stem, mark = [], []
+        for word in words:
+            end = self.marks.get(word[-1:], -1)
+            if end >= 0 and self._spelled(word[:-1]):
+                word = word[:-1]
             else:
-                rest[text] = []
-        ids: dict[str, list[int]] = {}
-        if stems:
-            flat = np.array(self.plain.encode(" ".join(stems.values()), add_special_tokens=False).ids, np.int64)
-            cuts = (np.flatnonzero(self.ends[flat]) + 1).tolist()
-            flat = flat.tolist()
-            ids = {stem: flat[a:b] for stem, a, b in zip(stems, [0, *cuts[:-1]], cuts, strict=True)}
-        for text, encoded in zip(rest, self.full.encode_batch_fast(list(rest), add_special_tokens=False)):
-            rest[text] = encoded.ids
-        found = [rest[t] if t in rest else ids[t[:-1]] + self.marks[t[-1]] if t[-1] in self.marks else ids[t] for t in texts]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self.first = np.append(self.first, len(self.flat) + np.cumsum(sizes) - sizes)
-        self.size = np.append(self.size, sizes)
-        self.flat = np.append(self.flat, np.fromiter(chain.from_iterable(found), "<u4", int(sizes.sum())))
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text."""
-        if len(self.known) > KNOWN_WORDS:
+                end = -1
+            stem.append(self.stems[word]), mark.append(end)
+        self.stem, self.mark = np.append(self.stem, np.array(stem, np.int32)), np.append(self.mark, np.array(mark, np.int32))
+        if fresh := self.stems.take_fresh():
+            self._learn_stems(fresh)
+
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """The ids of each text, given in UTF-8."""
+        if len(self.words) > KNOWN_WORDS:
             self.forget()
-        parts = [t.encode().lower().split(b" ") for t in texts]  # bytes: only A-Z are lower-cased
+        parts = [t.lower().split(b" ") for t in texts]  # of bytes, only A-Z are lower-cased
         counts = np.fromiter(map(len, parts), np.int64, len(parts))
-        which = np.fromiter(map(self.known.__getitem__, chain.from_iterable(parts)), np.int64, int(counts.sum()))
-        if fresh := self.known.take_fresh():
+        which = np.fromiter(map(self.words.__getitem__, chain.from_iterable(parts)), np.int64, int(counts.sum()))
+        if fresh := self.words.take_fresh():
             self._learn(fresh)
-        size = self.size[which]
+        stem, mark = self.stem[which], self.mark[which]
+        marked = mark >= 0
+        size = self.size[stem] + marked
         after = np.cumsum(size)
-        ids = self.flat[np.arange(int(after[-1]) if len(after) else 0) + np.repeat(self.first[which] - (after - size), size)]
+        place = np.arange(int(after[-1]) if len(after) else 0) + np.repeat(self.first[stem] - (after - size), size)
+        ids = self.flat[np.minimum(place, len(self.flat) - 1)]
+        ids[after[marked] - 1] = mark[marked]
         return np.split(ids, np.append(0, after)[np.cumsum(counts)][:-1]) if len(parts) else []
 
 
@@ -226,21 +240,23 @@ def write_shards(docs: DataFrame, tokenizer_path: str, end_id: int = 2, id_col:
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer = spark.sparkContext.broadcast(file.read())
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, number = WordEncoder(tokenizer.value), TaskContext.get().partitionId() << 32
+        end = np.array([end_id], "<u4")
         docs_held, ids_held, held = [], [], 0
 
-        def shard() -> pd.DataFrame:
-            sizes = [[len(x) + 1 for x in ids_held]]
+        def shard() -> pa.RecordBatch:
             joined = np.concatenate([x for ids in ids_held for x in (ids, end)])
-            return pd.DataFrame({"shard": [number], "n_tokens": [held], "doc_ids": [docs_held], "doc_sizes": sizes, "matrix": [WaveletMatrix.of(joined).to_bytes()]})
+            columns = [[number], [held], [docs_held], [[len(x) + 1 for x in ids_held]], [WaveletMatrix.of(joined).to_bytes()]]
+            longs = pa.list_(pa.int64())
+            types = {"shard": pa.int64(), "n_tokens": pa.int64(), "doc_ids": longs, "doc_sizes": longs, "matrix": pa.binary()}
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values())], list(types))
 
-        end = np.array([end_id], "<u4")
         for batch in batches:
-            keys = [None if pd.isna(k) else int(k) for k in batch.doc_id]
-            texts = [t or "" for t in batch.text]
-            for a in range(0, len(texts), 256):
-                for key, ids in zip(keys[a : a + 256], encoder.encode(texts[a : a + 256])):
+            for a in range(0, batch.num_rows, 256):
+                part = batch.slice(a, 256)
+                texts = part.column("text").cast(pa.binary()).to_pylist()
+                for key, ids in zip(part.column("doc_id").to_pylist(), encoder.encode([t or b"" for t in texts])):
                     docs_held.append(key), ids_held.append(ids)
                     held += len(ids) + 1
                     if held >= SHARD_TOKENS:
@@ -254,7 +270,7 @@ def write_shards(docs: DataFrame, tokenizer_path: str, end_id: int = 2, id_col:
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ordered = texts.repartitionByRange(total // PARTITION_BYTES + 8, "doc_id").sortWithinPartitions("doc_id")
     path = new_run_dir(spark, "token-shards")
-    ordered.mapInPandas(pack, SHARD_SCHEMA).write.option("compression", "zstd").parquet(path)
+    ordered.mapInArrow(pack, SHARD_SCHEMA).write.option("compression", "zstd").parquet(path)
     return path
 
 
