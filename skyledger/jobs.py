@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import audits, bookings, cascades, estimates, layout, pricing, reports
+from skyledger.operators import audits, bookings, cascades, estimates, layout, pricing, reports, service_desk
 from skyledger.session import new_run_dir
 from skyledger.sources import ingest
 from skyledger.sources.snapshot import write_snapshot
@@ -302,14 +302,24 @@ def materialize_flight_counts(spark: SparkSession, root: str) -> DataFrame:
 def refresh_flight_counts(spark: SparkSession, root: str) -> DataFrame:
     """Summary of flights before the December 2026 schedule load, refreshed with
     the flights departing from then on and with the flights withdrawn for
-    negative free seats."""
+    negative free seats.  The result is stored as the summary's next version."""
     t = load_tables(spark, root)
     cut = F.lit(REFRESH_CUTOFF).cast("timestamp_ntz")
     old = t.flight.filter(F.col("departure_date_time") < cut)
     inserted = t.flight.filter(F.col("departure_date_time") >= cut)
     deleted = t.flight.filter(F.col("available_seats") < 0)
     stored = layout.materialize_flight_counts(t, f"{new_run_dir(spark, 'flight_counts')}/summary", old)
-    return layout.refresh_flight_counts(t, stored, inserted, deleted)
+    refreshed = layout.refresh_flight_counts(t, stored, inserted, deleted, previous_aircraft=t.aircraft)
+    path = f"{new_run_dir(spark, 'flight_counts')}/summary"
+    refreshed.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def stored_flight_counts(spark: SparkSession, root: str) -> DataFrame:
+    """This year's flights per airline name, read from the stored summary."""
+    path = f"{new_run_dir(spark, 'flight_counts')}/summary"
+    layout.materialize_flight_counts(load_tables(spark, root), path)
+    return layout.flight_counts_for_year(spark, path, CURRENT_YEAR)
 
 
 def clustered_passport_search(spark: SparkSession, root: str) -> DataFrame:
@@ -395,6 +405,25 @@ def flight_count_stream(spark: SparkSession, root: str) -> DataFrame:
     return feeds.current_flight_counts(spark, out)
 
 
+# ---------------------------------------------------------------- customer service
+
+def flight_catering_list(spark: SparkSession, root: str) -> DataFrame:
+    """How many of each meal to load on every flight."""
+    return service_desk.flight_catering_list(load_tables(spark, root))
+
+
+def booking_state_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Bookings whose status disagrees with their payments, tickets or cancellations."""
+    return service_desk.booking_state_audit(load_tables(spark, root))
+
+
+def reservation_details(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the customer-service record of every booking."""
+    path = f"{new_run_dir(spark, 'reservation_details')}/details"
+    service_desk.reservation_details(load_tables(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- referential actions
 
 def cascade_delete(spark: SparkSession, root: str) -> DataFrame:

@@ -54,11 +54,13 @@ def _materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _leg_travellers(t: Tables) -> DataFrame:
-    """Distinct (leg, traveller) pairs: reservation_flight_id, traveller_id."""
-    return t.reservation_passenger.select(
-        F.col("reservation_flight_id"), F.col("id").alias("traveller_id")
-    ).dropDuplicates(["traveller_id"])
+def _leg_travellers(t: Tables, legs: DataFrame) -> DataFrame:
+    """``legs`` with the travellers on them (traveller_id), exact copies once.  Copies are
+    removed after the join, so only travellers on these legs are shuffled for it."""
+    return (
+        t.reservation_passenger.select("reservation_flight_id", F.col("id").alias("traveller_id"))
+        .join(legs, "reservation_flight_id").dropDuplicates(["traveller_id"])
+    )
 
 
 def _booking_legs(t: Tables) -> DataFrame:
@@ -76,7 +78,7 @@ def decide_payments(t: Tables, requests: DataFrame | None = None) -> DataFrame:
     first = req.filter(F.col("reservation_id").isNotNull()).groupBy("reservation_id").agg(
         F.min("request_id").alias("_first"))
     legs = _booking_legs(t).join(req.select("reservation_id").distinct(), "reservation_id", "left_semi")
-    tickets = legs.join(_leg_travellers(t), "reservation_flight_id").groupBy("reservation_id").agg(
+    tickets = _leg_travellers(t, legs).groupBy("reservation_id").agg(
         F.count(F.lit(1)).alias("_travellers"))
     d = req.join(res, "reservation_id", "left").join(first, "reservation_id", "left").join(
         tickets, "reservation_id", "left")
@@ -116,10 +118,8 @@ def issue_tickets(t: Tables, bookings: DataFrame, staging: str | None = None) ->
     numbering them and rewriting the traveller table read that small stored
     set instead of joining the traveller table again.
     """
-    travellers = (
-        _booking_legs(t).join(bookings.select("reservation_id").distinct(), "reservation_id")
-        .join(_leg_travellers(t), "reservation_flight_id").select("traveller_id")
-    )
+    legs = _booking_legs(t).join(bookings.select("reservation_id").distinct(), "reservation_id")
+    travellers = _leg_travellers(t, legs).select("traveller_id")
     if staging is not None:
         travellers = _materialize(travellers, staging)
     last_ticket = next_ids(t.reservation_passenger, ticket=F.col("tickets.id"))["ticket"]
@@ -161,7 +161,7 @@ def decide_cancellations(t: Tables, requests: DataFrame | None = None) -> DataFr
     # only the legs of bookings some request names are aggregated
     legs = _booking_legs(t).join(named, "reservation_id", "left_semi").join(flights, "flight_id")
     earliest = legs.groupBy("reservation_id").agg(F.min("departure_date_time").alias("earliest_departure"))
-    seats = legs.join(_leg_travellers(t), "reservation_flight_id").groupBy("reservation_id").agg(
+    seats = _leg_travellers(t, legs).groupBy("reservation_id").agg(
         F.count(F.lit(1)).alias("_seats"))
     res = t.reservation.select(
         F.col("id").alias("reservation_id"), F.lit(True).alias("_known"), F.col("status").alias("_status"),
@@ -257,11 +257,8 @@ def credit_refunds(t: Tables, refunds: DataFrame) -> DataFrame:
 
 def seat_releases(t: Tables, bookings: DataFrame) -> DataFrame:
     """Per flight: distinct travellers on the legs of ``bookings`` (a reservation_id column)."""
-    return (
-        _booking_legs(t).join(bookings.select("reservation_id").distinct(), "reservation_id")
-        .join(_leg_travellers(t), "reservation_flight_id")
-        .groupBy("flight_id").agg(F.count(F.lit(1)).alias("seats_released"))
-    )
+    legs = _booking_legs(t).join(bookings.select("reservation_id").distinct(), "reservation_id")
+    return _leg_travellers(t, legs).groupBy("flight_id").agg(F.count(F.lit(1)).alias("seats_released"))
 
 
 def release_seats(t: Tables, bookings: DataFrame) -> DataFrame:
@@ -414,8 +411,8 @@ def status_change_outcomes(t: Tables, requests: DataFrame | None = None) -> Data
     booking's seats (the first qualifying change naming the booking)."""
     req = requests_of_kind(t, "status_change", requests).select("request_id")
     firsts = cancelling_changes(t, requests).groupBy("reservation_id").agg(F.min("request_id").alias("request_id"))
-    with_seats = _booking_legs(t).join(t.flight.select(F.col("id").alias("flight_id")), "flight_id").join(
-        _leg_travellers(t), "reservation_flight_id").select("reservation_id").distinct()
+    legs = _booking_legs(t).join(firsts, "reservation_id", "left_semi").join(t.flight.select(F.col("id").alias("flight_id")), "flight_id")
+    with_seats = _leg_travellers(t, legs).select("reservation_id").distinct()
     ok = firsts.join(with_seats, "reservation_id", "left_semi").select("request_id", F.lit(True).alias("_ok"))
     return req.join(ok, "request_id", "left").select(
         "request_id", F.coalesce("_ok", F.lit(False)).alias("accepted"),

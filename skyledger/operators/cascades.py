@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.session import new_run_dir
 from skyledger.sources.snapshot import write_snapshot
 from skyledger.sources.tables import Tables
 
@@ -67,7 +68,31 @@ def doomed_rows(t: Tables, table: str, keys: DataFrame) -> dict[str, DataFrame]:
 
 
 def blocked_deletes(t: Tables, table: str, keys: DataFrame) -> DataFrame:
-    """Requested keys whose delete a restricting key forbids.
+    """Requested keys whose delete a restricting key forbids, as in :func:`_blocked_once`.
+
+    Rows below a blocked key survive and may hold back others, so the check is repeated
+    over the keys left until it blocks none."""
+    return _settled(t, table, keys)[1]
+
+
+def _settled(t: Tables, table: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The keys (column key) that may be deleted together, and all that are blocked."""
+    spark, allowed, blocked = t.spark, keys.select("key").distinct(), []
+    while True:
+        path = new_run_dir(spark, "blocked")
+        _blocked_once(t, table, allowed).write.parquet(path)
+        found = spark.read.parquet(path)
+        blocked.append(found)
+        if found.isEmpty():
+            return allowed, reduce(DataFrame.unionByName, blocked)
+        rest = allowed.join(found.select(F.col("key").alias("_b")).distinct(), F.col("key").cast("string") == F.col("_b"), "left_anti")
+        path = new_run_dir(spark, "allowed")
+        rest.write.parquet(path)
+        allowed = spark.read.parquet(path)
+
+
+def _blocked_once(t: Tables, table: str, keys: DataFrame) -> DataFrame:
+    """Keys blocked if all of ``keys`` were to go.
 
     A delete is blocked when a row outside the whole request's cascade would
     be left pointing at a removed row through a restricting key: a flight at a
@@ -132,9 +157,7 @@ def cascade_delete(t: Tables, table: str, keys: DataFrame, dest: str) -> tuple[D
     list entries naming a removed cabin, service or age band are dropped.
     Returns per table the number of rows removed, and the new snapshot.
     """
-    blocked = blocked_deletes(t, table, keys).select(F.col("key").alias("_b")).distinct()
-    allowed = keys.select(F.col("key").cast("string").alias("_k"), "key").join(
-        blocked, F.col("_k") == F.col("_b"), "left_anti").select("key")
+    allowed, _ = _settled(t, table, keys)
     doomed = doomed_rows(t, table, allowed)
     changed: dict[str, DataFrame] = {}
     removed_counts = []
@@ -287,8 +310,9 @@ def cascade_key_update(t: Tables, table: str, mapping: DataFrame, dest: str) ->
     """Rewrite keys of ``table`` (``mapping``: old_key, new_key) in the table and in
     every row referencing them through a cascading or set-null key.
 
-    A mapping is refused when a restricting key references the old key, or when
-    the new key already exists.  References held inside nested lists follow
+    A mapping is refused when a restricting key references the old key (a baggage
+    option its airline's), or when the new key is NULL, already exists or is given to
+    two rows.  References held inside nested lists follow
     too: price-list entries and service orders naming a re-keyed service,
     cabin or band, and refunds to a re-keyed passenger.  Returns per (table, column) the number of
     values rewritten, with refused mappings reported as table_name 'refused',
@@ -297,7 +321,12 @@ def cascade_key_update(t: Tables, table: str, mapping: DataFrame, dest: str) ->
     key = _key(table)
     parent = t.raw(table)
     m = mapping.select("old_key", "new_key").dropDuplicates(["old_key"])
-    refused_parts = [m.join(parent.select(F.col(key).alias("new_key")), "new_key", "left_semi")]
+    shared = m.groupBy("new_key").count().where("count > 1").select("new_key")
+    refused_parts = [m.join(parent.select(F.col(key).alias("new_key")), "new_key", "left_semi"), m.join(shared, "new_key", "left_semi"),
+                     m.where("new_key is null").select("new_key", "old_key")]
+    if table == "airline":
+        with_bags = parent.where(F.size("baggage_options") > 0).select(F.col("id").alias("old_key"))
+        refused_parts.append(m.join(with_bags, "old_key", "left_semi"))
     for child, column in UPDATE_RESTRICTORS.get(table, []):
         refs = t.raw(child).select(F.col(column).alias("old_key")).distinct()
         refused_parts.append(m.join(refs, "old_key", "left_semi"))

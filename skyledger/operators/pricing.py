@@ -110,7 +110,7 @@ def price_parts(t: Tables) -> DataFrame:
         _zero().alias("baggage_total"),
         (F.when(first, _missing(F.col("age")) + _missing(F.col("fare"))
                 + F.size(F.filter("svc", lambda x: x.isNull()))).otherwise(0)
-         + F.when(F.col("meal_id").isNotNull() & F.col("meal_price").isNull(), 1).otherwise(0)
+         + F.when(F.col("_pos").isNotNull() & F.col("meal_price").isNull(), 1).otherwise(0)
          ).cast("long").alias("unpriced_items"),
     )
 

@@ -15,7 +15,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.timefn import truncated_mean
+from skyledger.functions.timefn import rounded_mean, truncated_mean
 from skyledger.plans.views import (
     day_range, flight_operator, flights_with_airline, hot_keys, in_year, skew_safe_lookup, travellers_by_leg,
 )
@@ -174,11 +174,11 @@ def airline_statistics(t: Tables, as_written: bool = False) -> DataFrame:
                      F.col("available_seats").cast("double") / F.col("total_seats"))).alias("avg_free_seat_ratio"),
     )
     meals = t.airline_meal.groupBy("airline_id").agg(
-        F.round(F.avg("price"), 4).cast("decimal(14,4)").alias("avg_meal_price"),
+        rounded_mean("price").alias("avg_meal_price"),
         F.max("price").alias("max_meal_price"),
     )
     fares = t.airline_class.groupBy("airline_id").agg(
-        F.round(F.avg("price"), 4).cast("decimal(14,4)").alias("avg_fare"),
+        rounded_mean("price").alias("avg_fare"),
         F.max("price").alias("max_fare"),
     )
     return (
@@ -274,11 +274,16 @@ def unordered_meals(t: Tables) -> DataFrame:
 
 # ---------------------------------------------------------------- passengers
 
-def _traveller_legs(t: Tables, travellers: DataFrame) -> DataFrame:
-    """Travellers joined to their leg: adds reservation_id and flight_id."""
+def _traveller_legs(t: Tables, travellers: DataFrame, *selected: tuple[DataFrame, str]) -> DataFrame:
+    """Travellers joined to their leg: adds reservation_id and flight_id.
+
+    ``selected`` lists flights or bookings and their key; legs are joined with those
+    first, so only travellers on the legs left over are kept."""
     legs = t.reservation_flight.select(
         F.col("id").alias("reservation_flight_id"), "reservation_id", "flight_id"
     )
+    for rows, key in selected:
+        legs = legs.join(rows, key)
     return travellers.join(legs, "reservation_flight_id")
 
 
@@ -293,7 +298,7 @@ def airline_manifest(t: Tables, airline_id: int = 1) -> DataFrame:
         F.col("id").alias("passenger_id"),
         F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("passenger_name"),
     )
-    on_airline = _traveller_legs(t, rp).join(f, "flight_id").join(res, "reservation_id")
+    on_airline = _traveller_legs(t, rp, (f, "flight_id"), (res, "reservation_id"))
     # one placeholder passenger may hold a large share of an airline's travellers
     hot = hot_keys(t.reservation_passenger, "passenger_id")
     return (
@@ -342,8 +347,7 @@ def flight_age_mix(t: Tables, airline_id: int, flight_number: str, day, as_writt
     rp = t.reservation_passenger.select("id", "reservation_flight_id", "passenger_id")
     pas = t.passenger.select(F.col("id").alias("passenger_id"), F.col("age_category_id").alias("band_id"))
     counted = (
-        _traveller_legs(t, rp).join(f, "flight_id").join(pas, "passenger_id")
-        .dropDuplicates(["id"])
+        _traveller_legs(t, rp, (f, "flight_id")).distinct().join(pas, "passenger_id")
         .groupBy("band_id").agg(F.count(F.lit(1)).alias("n"))
     )
     bands = t.age_category.select(F.col("id").alias("band_id"), "category_name")
@@ -399,9 +403,8 @@ def passenger_journeys(t: Tables, passenger_id: int = 1) -> DataFrame:
     f = t.flight.select(F.col("id").alias("flight_id"), "departure_date_time")
     res = t.reservation.select(F.col("id").alias("reservation_id"), "number_of_passengers")
     return (
-        _traveller_legs(t, rp).join(pas, "passenger_id").join(cab, "class_id").join(f, "flight_id")
-        .join(res, "reservation_id")
-        .dropDuplicates(["traveller_id"])
+        _traveller_legs(t, rp).distinct().join(F.broadcast(pas), "passenger_id")  # one person's row
+        .join(cab, "class_id").join(f, "flight_id").join(res, "reservation_id")
         .select("traveller_id", "first_name", "last_name",
                 F.col("reservation_flight_id").alias("leg_id"), "flight_id",
                 "departure_date_time", "number_of_passengers", "class_name")
@@ -425,8 +428,7 @@ def passengers_by_trip_type(t: Tables, airline_name: str, booked_on, trip_type:
         F.col("id").alias("passenger_id"), "first_name", "last_name", "date_of_birth", "passport_number", "email"
     )
     return (
-        _traveller_legs(t, rp).join(res, "reservation_id").join(f, "flight_id").join(pas, "passenger_id")
-        .dropDuplicates(["traveller_id"])
+        _traveller_legs(t, rp, (res, "reservation_id"), (f, "flight_id")).distinct().join(pas, "passenger_id")
         .select("traveller_id", "passenger_id", "first_name", "last_name", "date_of_birth", "passport_number",
                 "email", "airline_name", "departure_date_time", "arrival_date_time", "departure_city_code",
                 "arrival_city_code", "trip_type")
