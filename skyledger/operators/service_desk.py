@@ -21,7 +21,7 @@ def flight_catering_list(t: Tables) -> DataFrame:
     """Per flight and meal, the orders of live bookings, and whether the meal stands on
     the menu of the flight's airline."""
     orders = t.reservation_passenger.where(F.size("meals") > 0).select("id", "reservation_flight_id", F.col("meals.meal_id").alias("meal_ids")).distinct()
-    live = t.reservation.where("status <> 'Cancelled'").select(F.col("id").alias("reservation_id"))
+    live = t.reservation.where("not (status <=> 'Cancelled')").select(F.col("id").alias("reservation_id"))
     flights = t.flight.select(F.col("id").alias("flight_id"), "aircraft_id")
     counted = (
         orders.join(_legs(t), "reservation_flight_id").join(live, "reservation_id")
