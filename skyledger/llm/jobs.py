@@ -12,7 +12,7 @@ from skyledger.llm.decontamination import contamination
 from skyledger.llm.exact_dedup import exact_dedup
 from skyledger.llm.language_model import score_texts
 from skyledger.llm.pii import find_personal_data, span_summary
-from skyledger.llm.piece_sampling import decode_pieces, encode_pieces
+from skyledger.llm.piece_sampling import encode_pieces
 from skyledger.llm.quality import quality_selection
 from skyledger.llm.simhash import near_duplicates
 from skyledger.llm.tables import read_table
@@ -26,9 +26,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def sampled_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Every document as sampled pieces, and the text that they spell."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    encoded = encode_pieces(read_table(spark, root, "documents"), model)
-    return decode_pieces(encoded, model).select("doc_id", "piece_ids", F.size("piece_ids").cast("long").alias("n_pieces"), "text")
+    encoded = encode_pieces(read_table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"), decoded=True)
+    return encoded.select("doc_id", "piece_ids", F.size("piece_ids").cast("long").alias("n_pieces"), "text")
 
 
 def token_file_index(spark: SparkSession, root: str) -> DataFrame:

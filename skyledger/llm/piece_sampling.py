@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ LONGEST = 32
 #: Characters handled at once, which bounds a task's memory.
 BLOCK_CHARS = 1_000_000
 #: Matching pieces that a task remembers for the words it has met, before it starts afresh.
-KNOWN_EDGES = 6_000_000
+KNOWN_EDGES = 4_000_000
 SPACE = "▁"
 #: Surrogates cannot occur in a text: they stand for a literal SPACE and for the rest of a long word.
 LITERAL, REST = "\ud800", "\ud801"
@@ -213,24 +214,33 @@ def blocks(texts: list[str], limit: int = BLOCK_CHARS) -> Iterator[slice]:
 
 
 def encode_pieces(
-    docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text", seed: int = 0, sharpness: float = 1.0
+    docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text", seed: int = 0, sharpness: float = 1.0, decoded: bool = False
 ) -> DataFrame:
-    """Per document: doc_id, piece_ids.  The model file is read here and travels with
-    the job; its size is that of a fixed vocabulary."""
+    """Per document: doc_id, piece_ids and, if ``decoded``, text: what those ids spell,
+    decoded by the task that drew them.  The model file is read here and travels with the
+    job; its size is that of a fixed vocabulary."""
     with open(model_path, "rb") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
+    names = ["doc_id", "piece_ids", "text"][: 2 + decoded]
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lattice = PieceLattice(model.value, sharpness)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lattice, spelled = PieceLattice(model.value, sharpness), piece_bytes(model.value)
         for batch in batches:
-            texts = [t or "" for t in batch.text]
-            seeds = np.array([row_seed(k, seed) for k in batch.key], np.uint64)
-            for part in blocks(texts):
-                yield pd.DataFrame({"doc_id": batch.doc_id[part], "piece_ids": lattice.sample(texts[part], seeds[part])})
+            for a in range(0, batch.num_rows, 256):
+                rows = batch.slice(a, 256)
+                texts = [t or "" for t in rows.column("text").to_pylist()]
+                seeds = np.array([row_seed(k, seed) for k in rows.column("key").to_pylist()], np.uint64)
+                for part in blocks(texts):
+                    ids = lattice.sample(texts[part], seeds[part])
+                    bounds = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                    columns = [rows.column("doc_id")[part], pa.ListArray.from_arrays(bounds, np.concatenate(ids))]
+                    if decoded:
+                        columns.append(pa.array([spell(i, spelled) for i in ids], pa.string()))
+                    yield pa.RecordBatch.from_arrays(columns, names)
 
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(id_col).cast("string").alias("key"), F.col(text_col).alias("text"))
-    return rows.mapInPandas(encode, f"doc_id {kind}, piece_ids array<int>")
+    return rows.mapInArrow(encode, f"doc_id {kind}, piece_ids array<int>" + ", text string" * decoded)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str, ids_col: str = "piece_ids") -> DataFrame:
@@ -242,11 +252,16 @@ def decode_pieces(encoded: DataFrame, model_path: str, ids_col: str = "piece_ids
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         spelled = piece_bytes(model.value)
         for batch in batches:
-            yield pd.Series([b"".join(map(spelled.__getitem__, ids.tolist()))[1:].decode() for ids in batch])
+            yield pd.Series([spell(ids, spelled) for ids in batch])
 
     return encoded.withColumn("text", decode(ids_col))
 
 
+def spell(ids: np.ndarray, spelled: list[bytes]) -> str:
+    """The text of ``ids``, without the space that every encoded text starts with."""
+    return b"".join(map(spelled.__getitem__, ids.tolist()))[1:].decode()
+
+
 def piece_bytes(model: bytes) -> list[bytes]:
     """What each piece id spells, in UTF-8."""
     sp = SentencePieceProcessor(model_proto=model)
