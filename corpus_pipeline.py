@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.decontamination import contamination
 from skyledger.llm.exact_dedup import exact_dedup
 from skyledger.llm.jobs import tokenizer_file
-from skyledger.llm.piece_sampling import decode_pieces, encode_pieces
+from skyledger.llm.piece_sampling import encode_pieces
 from skyledger.llm.quality import quality_selection
 from skyledger.llm.simhash import near_duplicates
 from skyledger.llm.tables import read_table, stored
@@ -49,8 +49,7 @@ def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def encoded(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Each document's sampled pieces, and the text decoded from them."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    return decode_pieces(encode_pieces(docs, model), model)
+    return encode_pieces(docs, tokenizer_file("piece_bpe_32k.model"), decoded=True)
 
 
 STAGES = [
