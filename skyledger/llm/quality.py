@@ -1,7 +1,7 @@
 """Quality selection by importance resampling of hashed n-grams.
 
 Two generative models are counted over hashed word unigrams and bigrams: one from
-the documents labelled good (the target), one from the whole corpus (the raw text).
+documents labelled good (the target), one from the whole corpus (the raw text).
 A document's weight is the log ratio of its probability under the two.  Adding
 Gumbel noise to the weights and taking the k largest draws k documents without
 replacement in proportion to them; the noise comes from a hash of the document's
@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 from skyledger.llm.tables import stored
 
 HASH_BUCKETS = 10_000
+#: Good documents that the target model is counted from, at most; their ids are broadcast.
+TARGET_DOCUMENTS = 20_000
 
 
 def ngram_buckets(text: str | None) -> np.ndarray:
@@ -94,12 +96,17 @@ def kth_largest(df: DataFrame, key: str, k: int, ways: int = 4096) -> float:
 
 
 def quality_selection(
-    docs: DataFrame, labels: DataFrame, recall: float = 0.995, id_col: str = "doc_id", text_col: str = "text", good: str = "quality = 1"
+    docs: DataFrame, labels: DataFrame, recall: float = 0.995, id_col: str = "doc_id", text_col: str = "text", good: str = "quality = 1",
+    target_documents: int = TARGET_DOCUMENTS,
 ) -> DataFrame:
-    """One row per document: doc_id, log_weight, sample_key (weight plus noise), kept."""
+    """One row per document: doc_id, log_weight, sample_key (weight plus noise), kept.
+
+    The target model is counted from ``target_documents`` good documents at most, chosen
+    by a hash of their ids; the raw model, the weights and the cut cover everything."""
     ids = labels.where(good).select(F.col("doc_id").alias("label_id")).where("label_id is not null").distinct().withColumn("good", F.lit(True))
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    labelled = texts.join(ids, texts["doc_id"] == ids["label_id"], "left").select("doc_id", "text", F.coalesce("good", F.lit(False)).alias("good"))
+    target_ids = ids.orderBy(F.xxhash64("label_id"), "label_id").limit(target_documents)
+    labelled = texts.join(F.broadcast(target_ids), texts["doc_id"] == target_ids["label_id"], "left").select("doc_id", "text", F.coalesce("good", F.lit(False)).alias("good"))
     counts = bucket_counts(labelled)
     ratios = log_ratios(counts) if counts[1].any() else np.zeros(HASH_BUCKETS)
 

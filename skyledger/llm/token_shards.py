@@ -37,7 +37,7 @@ SHARD_TOKENS = 1 << 20
 #: Text that one sorted partition holds on average.
 PARTITION_BYTES = 64 << 20
 #: Words whose ids a task remembers before it starts afresh.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 800_000
 SHARD_SCHEMA = "shard long, n_tokens long, doc_ids array<long>, doc_sizes array<long>, matrix binary"
 
 
@@ -268,37 +268,45 @@ def write_shards(docs: DataFrame, tokenizer_path: str, end_id: int = 2, id_col:
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ordered = texts.repartitionByRange(total // PARTITION_BYTES + 8, "doc_id").sortWithinPartitions("doc_id")
+    ordered = texts.repartitionByRange(max(total // PARTITION_BYTES, min(8, total >> 20)) + 1, "doc_id").sortWithinPartitions("doc_id")
     path = new_run_dir(spark, "token-shards")
     ordered.mapInArrow(pack, SHARD_SCHEMA).write.option("compression", "zstd").parquet(path)
     return path
 
 
 def read_shards(spark: SparkSession, path: str) -> DataFrame:
-    """The shards with ``start``: the number of ids in all shards before."""
-    shards = spark.read.schema(SHARD_SCHEMA).parquet(path)
+    """The shards in a folder that :func:`write_shards` returned."""
+    return spark.read.schema(SHARD_SCHEMA).parquet(path)
+
+
+def shard_starts(shards: DataFrame) -> DataFrame:
+    """(shard, before): the number of ids in all shards before each one."""
     group = F.shiftright("shard", 32).alias("group")
     groups = shards.groupBy(group).agg(F.sum("n_tokens").alias("n"))  # one row per written partition
-    before = F.sum("n").over(Window.orderBy("group")) - F.col("n")
+    earlier = groups.select("group", (F.sum("n").over(Window.orderBy("group")) - F.col("n")).alias("earlier"))
     within = F.sum("n_tokens").over(Window.partitionBy("group").orderBy("shard")) - F.col("n_tokens")
-    starts = shards.select("shard", "n_tokens", group).join(groups.select("group", before.alias("before")), "group")
-    return shards.join(starts.select("shard", (F.col("before") + within).alias("start")), "shard")
+    return shards.select("shard", "n_tokens", group).withColumn("within", within).join(earlier, "group").select(
+        "shard", (F.col("earlier") + F.col("within")).alias("before")
+    )
 
 
 def stored_documents(shards: DataFrame) -> DataFrame:
     """Per document, read back from its shard: doc_id, start (ids before it in the whole
-    corpus), n_tokens, ids_crc32 (of the ids as little-endian 32-bit integers)."""
+    corpus), n_tokens, ids_crc32 (of the ids as little-endian 32-bit integers).  Shards
+    are unpacked where they are read; only these short rows are joined."""
 
-    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, docs, sizes, matrix in zip(batch.start, batch.doc_ids, batch.doc_sizes, batch.matrix):
-                ids, stops = WaveletMatrix.from_bytes(matrix).ids(), np.cumsum(sizes)
-                yield pd.DataFrame({
-                    "doc_id": pd.array([None if pd.isna(d) else int(d) for d in docs], "Int64"), "start": start + stops - sizes, "n_tokens": sizes,
-                    "ids_crc32": [zlib.crc32(ids[b - n : b].tobytes()) for n, b in zip(sizes, stops)],
-                })
-
-    return shards.select("start", "doc_ids", "doc_sizes", "matrix").mapInPandas(unpack, "doc_id long, start long, n_tokens long, ids_crc32 long")
+            for k in range(batch.num_rows):
+                shard, docs, sizes, matrix = (c[k] for c in batch.columns)
+                ids, sizes = WaveletMatrix.from_bytes(matrix.as_buffer()).ids(), sizes.values.to_numpy()
+                stops = np.cumsum(sizes)
+                sums = [zlib.crc32(ids[b - n : b]) for n, b in zip(sizes.tolist(), stops.tolist())]
+                columns = [pa.repeat(shard, len(sizes)), docs.values, pa.array(stops - sizes), pa.array(sizes), pa.array(sums, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["shard", "doc_id", "offset", "n_tokens", "ids_crc32"])
+
+    rows = shards.select("shard", "doc_ids", "doc_sizes", "matrix").mapInArrow(unpack, "shard long, doc_id long, offset long, n_tokens long, ids_crc32 long")
+    return rows.join(shard_starts(shards), "shard").select("doc_id", (F.col("before") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32")
 
 
 def token_counts(shards: DataFrame, tokens: list[int]) -> DataFrame:
