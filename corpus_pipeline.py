@@ -21,10 +21,10 @@ from skyledger.llm.tables import read_table, stored
 
 
 def without(docs: DataFrame, decisions: DataFrame, rejected: Column) -> DataFrame:
-    """``docs`` less those whose decision is ``rejected``.  The ids are stored first, so
-    Spark knows their size when it picks the join."""
-    ids = stored(decisions.where(rejected).select(F.col("doc_id").alias("rejected_id")).distinct(), "rejected")
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["rejected_id"]), "left_anti")
+    """``docs`` less those whose decision is ``rejected``.  The rejected ids grow with the
+    corpus, so both sides are always shuffled; neither is broadcast."""
+    ids = decisions.where(rejected).select(F.col("doc_id").alias("rejected_id")).distinct()
+    return docs.join(ids.hint("merge"), docs["doc_id"].eqNullSafe(ids["rejected_id"]), "left_anti")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
