@@ -76,9 +76,9 @@ def gumbel(key: Column) -> Column:
 
 def kth_largest(df: DataFrame, key: str, k: int, ways: int = 4096) -> float:
     """The k-th largest value of a double column, found by counting values in ranges
-    and descending into the one that holds it."""
+    and descending into the one that holds it.  Minus infinity if there are fewer."""
     low, high, n = df.agg(F.min(key), F.max(key), F.count(key)).first()
-    if n == 0 or k >= n:
+    if k > n or n == 0:
         return -math.inf
     rest = df.where(F.col(key).isNotNull())
     while k > 0 and low < high:
