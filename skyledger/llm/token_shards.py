@@ -20,24 +20,23 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from itertools import chain
-from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-from skyledger.llm.numbered import Numbered
 from skyledger.session import new_run_dir
 
 SHARD_TOKENS = 1 << 20
 #: Text that one sorted partition holds on average.
 PARTITION_BYTES = 64 << 20
-#: Words whose ids a task remembers before it starts afresh.
-KNOWN_WORDS = 800_000
+#: Text that a task encodes at once.
+ENCODED_BYTES = 16 << 20
 SHARD_SCHEMA = "shard long, n_tokens long, doc_ids array<long>, doc_sizes array<long>, matrix binary"
 
 
@@ -56,12 +55,12 @@ class WaveletMatrix:
         words = -(-len(ids) // 64)
         planes, zeros = np.zeros((levels, words * 8), np.uint8), np.zeros(levels, np.int64)
         for k in range(levels):
-            bit = (now >> (levels - 1 - k) & 1).astype(bool)
+            bit = (now & (1 << (levels - 1 - k))) != 0
             packed = np.packbits(bit, bitorder="little")
             planes[k, : len(packed)] = packed
-            low = now[~bit]
+            low = now.compress(~bit)
             zeros[k] = len(low)
-            now = np.concatenate((low, now[bit]))
+            now = np.concatenate((low, now.compress(bit)))
         planes = planes.view("<u8")
         filled = np.cumsum(np.bitwise_count(planes), axis=1, dtype=np.uint32)
         ones = np.concatenate((np.zeros((levels, 1), np.uint32), filled[:, cls.BLOCK - 1 :: cls.BLOCK]), axis=1)
@@ -145,20 +144,33 @@ class WaveletMatrix:
         for k in reversed(range(levels)):
             bit = np.unpackbits(self.planes[k].view(np.uint8), count=self.size, bitorder="little").astype(bool)
             up = np.empty_like(now)
-            up[~bit] = now[: self.zeros[k]]
-            up[bit] = now[self.zeros[k] :] | now.dtype.type(1 << (levels - 1 - k))
+            up[np.flatnonzero(~bit)] = now[: self.zeros[k]]
+            up[np.flatnonzero(bit)] = now[self.zeros[k] :] | now.dtype.type(1 << (levels - 1 - k))
             now = up
         return now.astype("<u4")
 
 
+def gather(flat: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """``flat[first[0] : first[0] + size[0]]``, then the same for the next, joined."""
+    after = np.cumsum(size)
+    place = np.repeat((first - (after - size)).astype(np.int32), size)
+    place += np.arange(len(place), dtype=np.int32)
+    return flat[place]
+
+
 class WordEncoder:
-    """Encodes texts word by word with a tokenizer that never merges across a space.
+    """Encodes texts word by word with a tokenizer that takes a line break for a space
+    and never merges across one.
 
-    Each distinct stem is encoded once: a word without the full stop or comma after its
-    letters, which is always a token of its own.  Stems of letters alone go through a
-    copy of the tokenizer without the patterns that they cannot match."""
+    Each distinct word of a batch of texts is encoded once, and a word of Latin letters
+    without the full stop or comma after it, which is always a token of its own.  Such
+    words go through a copy of the tokenizer without the patterns that they cannot match."""
 
     END = "</w>"
+    #: Letters that are lower-cased alike everywhere and have no shorter composed form.
+    LATIN = r"^[A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{12F}\x{131}-\x{148}\x{14A}-\x{17E}]+[.,]?$"
+    #: Words given to the tokenizer at once.
+    SLICE = 20_000
 
     def __init__(self, tokenizer: str):
         self.full = Tokenizer.from_str(tokenizer)
@@ -170,67 +182,62 @@ class WordEncoder:
         self.ends = np.zeros(self.full.get_vocab_size(), bool)
         for piece, i in self.full.get_vocab().items():
             self.ends[i] = piece.endswith(self.END)
-        self.marks = {m.encode(): self.full.encode(m, add_special_tokens=False).ids[0] for m in ".,"}
-        self.forget()
-
-    def forget(self) -> None:
-        self.words, self.stems = Numbered(), Numbered()
-        self.stem, self.mark = np.zeros(0, np.int32), np.zeros(0, np.int32)
-        self.flat, self.first, self.size = np.zeros(0, "<u4"), np.zeros(0, np.int64), np.zeros(0, np.int64)
-
-    @staticmethod
-    def _spelled(stem: bytes) -> str | None:
-        """A stem of letters as the tokenizer's normaliser spells it, else None.  Python
-        lower-cases a final sigma differently."""
-        if stem.isascii():
-            return stem.decode() if stem.isalpha() else None
-        text = normalize("NFC", stem.decode()).lower()
-        return text if text.isalpha() and "σ" not in text and "ς" not in text else None
-
-    def _learn_stems(self, stems: list[bytes]) -> None:
-        spelled = [self._spelled(s) for s in stems]
-        plain = np.array([t is not None for t in spelled])
-        flat = np.array(self.plain.encode_batch_fast([" ".join(t for t in spelled if t)], add_special_tokens=False)[0].ids, np.int64)
-        odd = [e.ids for e in self.full.encode_batch_fast([s.decode() for s, t in zip(stems, spelled) if t is None], add_special_tokens=False)]
-        size = np.zeros(len(stems), np.int64)
-        size[plain] = np.diff(np.flatnonzero(self.ends[flat]), prepend=-1)
-        size[~plain] = [len(ids) for ids in odd]
-        first = np.zeros(len(stems), np.int64)
-        for own, start in ((plain, len(self.flat)), (~plain, len(self.flat) + len(flat))):
-            first[own] = start + np.cumsum(size[own]) - size[own]
-        self.first, self.size = np.append(self.first, first), np.append(self.size, size)
-        self.flat = np.concatenate((self.flat, flat.astype("<u4"), np.fromiter(chain.from_iterable(odd), "<u4")))
-
-    def _learn(self, words: list[bytes]) -> None:
-        stem, mark = [], []
-        for word in words:
-            end = self.marks.get(word[-1:], -1)
-            if end >= 0 and self._spelled(word[:-1]):
-                word = word[:-1]
-            else:
-                end = -1
-            stem.append(self.stems[word]), mark.append(end)
-        self.stem, self.mark = np.append(self.stem, np.array(stem, np.int32)), np.append(self.mark, np.array(mark, np.int32))
-        if fresh := self.stems.take_fresh():
-            self._learn_stems(fresh)
-
-    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        """The ids of each text, given in UTF-8."""
-        if len(self.words) > KNOWN_WORDS:
-            self.forget()
-        parts = [t.lower().split(b" ") for t in texts]  # of bytes, only A-Z are lower-cased
-        counts = np.fromiter(map(len, parts), np.int64, len(parts))
-        which = np.fromiter(map(self.words.__getitem__, chain.from_iterable(parts)), np.int64, int(counts.sum()))
-        if fresh := self.words.take_fresh():
-            self._learn(fresh)
-        stem, mark = self.stem[which], self.mark[which]
-        marked = mark >= 0
-        size = self.size[stem] + marked
-        after = np.cumsum(size)
-        place = np.arange(int(after[-1]) if len(after) else 0) + np.repeat(self.first[stem] - (after - size), size)
-        ids = self.flat[np.minimum(place, len(self.flat) - 1)]
-        ids[after[marked] - 1] = mark[marked]
-        return np.split(ids, np.append(0, after)[np.cumsum(counts)][:-1]) if len(parts) else []
+        self.marks = {m: self.full.encode(m, add_special_tokens=False).ids[0] for m in ".,"}
+
+    def _encode_latin(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, number of ids per word) of words that match LATIN."""
+        stems = pc.utf8_lower(pc.utf8_rtrim(words, characters=".,")).dictionary_encode()
+        flat, size = [np.zeros(0, np.uint16)], [np.zeros(0, np.int64)]
+        for a in range(0, len(stems.dictionary), self.SLICE):
+            line = " ".join(stems.dictionary.slice(a, self.SLICE).to_pylist())
+            ids = np.array(self.plain.encode_batch_fast([line], add_special_tokens=False)[0].ids, np.uint32)
+            flat.append(ids), size.append(np.diff(np.flatnonzero(self.ends[ids]), prepend=-1))
+        flat, size = np.concatenate(flat).astype("<u4"), np.concatenate(size)
+        mark = np.zeros(len(words), "<u4")
+        marked = np.zeros(len(words), bool)
+        for sign, i in self.marks.items():
+            has = pc.ends_with(words, sign).to_numpy(zero_copy_only=False)
+            mark[has], marked = i, marked | has
+        which = stems.indices.to_numpy()
+        own = size[which] + marked
+        # A marked word takes one id more than its stem; the surplus one is overwritten.
+        ids = gather(np.append(flat, np.uint32(0)), (np.cumsum(size) - size)[which], own)
+        ids[np.cumsum(own)[marked] - 1] = mark[marked]
+        return ids, own
+
+    def _encode_other(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        flat, size = [np.zeros(0, "<u4")], []
+        for a in range(0, len(words), self.SLICE):
+            found = [e.ids for e in self.full.encode_batch_fast(words.slice(a, self.SLICE).to_pylist(), add_special_tokens=False)]
+            size += map(len, found)
+            flat.append(np.fromiter(chain.from_iterable(found), "<u4"))
+        return np.concatenate(flat), np.array(size, np.int64)
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text of a string array without nulls."""
+        parts = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        words = parts.flatten().dictionary_encode()
+        latin = pc.match_substring_regex(words.dictionary, self.LATIN)
+        one, one_size = self._encode_latin(words.dictionary.filter(latin))
+        two, two_size = self._encode_other(words.dictionary.filter(pc.invert(latin)))
+        latin = latin.to_numpy(zero_copy_only=False)
+        first, size = np.zeros(len(latin), np.int64), np.zeros(len(latin), np.int64)
+        first[latin], size[latin] = np.cumsum(one_size) - one_size, one_size
+        first[~latin], size[~latin] = len(one) + np.cumsum(two_size) - two_size, two_size
+        which = words.indices.to_numpy()
+        ids = gather(np.concatenate((one, two)), first[which], size[which])
+        stops = np.append(0, np.cumsum(size[which]))[np.cumsum(pc.list_value_length(parts).to_numpy())]
+        return np.split(ids, stops[:-1])
+
+
+def text_slices(texts: pa.Array, most: int) -> Iterator[tuple[int, int]]:
+    """Ranges of rows that hold about ``most`` bytes of text, or one longer text."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy())
+    a = 0
+    while a < len(texts):
+        b = max(a + 1, int(np.searchsorted(ends, (ends[a - 1] if a else 0) + most, "right")))
+        yield a, b
+        a = b
 
 
 def write_shards(docs: DataFrame, tokenizer_path: str, end_id: int = 2, id_col: str = "doc_id", text_col: str = "text") -> str:
@@ -253,10 +260,9 @@ def write_shards(docs: DataFrame, tokenizer_path: str, end_id: int = 2, id_col:
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values())], list(types))
 
         for batch in batches:
-            for a in range(0, batch.num_rows, 256):
-                part = batch.slice(a, 256)
-                texts = part.column("text").cast(pa.binary()).to_pylist()
-                for key, ids in zip(part.column("doc_id").to_pylist(), encoder.encode([t or b"" for t in texts])):
+            keys, texts = batch.column("doc_id").to_pylist(), pc.fill_null(batch.column("text"), "")
+            for a, b in text_slices(texts, ENCODED_BYTES):
+                for key, ids in zip(keys[a:b], encoder.encode(texts.slice(a, b - a))):
                     docs_held.append(key), ids_held.append(ids)
                     held += len(ids) + 1
                     if held >= SHARD_TOKENS:
