@@ -34,9 +34,9 @@ from skyledger.session import new_run_dir
 
 SHARD_TOKENS = 1 << 20
 #: Text that one sorted partition holds on average.
-PARTITION_BYTES = 64 << 20
+PARTITION_BYTES = 24 << 20
 #: Text that a task encodes at once.
-ENCODED_BYTES = 16 << 20
+ENCODED_BYTES = 8 << 20
 SHARD_SCHEMA = "shard long, n_tokens long, doc_ids array<long>, doc_sizes array<long>, matrix binary"
 
 
@@ -271,6 +271,8 @@ def write_shards(docs: DataFrame, tokenizer_path: str, end_id: int = 2, id_col:
                         docs_held, ids_held, held = [], [], 0
         if held:
             yield shard()
+        del encoder, docs_held, ids_held
+        pa.default_memory_pool().release_unused()  # the worker process lives on
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
