@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import audits, bookings, cascades, estimates, layout, pricing, reports, service_desk
+from skyledger.operators import audits, bookings, cascades, estimates, layout, pricing, recommendations, reports, service_desk
 from skyledger.session import new_run_dir
 from skyledger.sources import ingest
 from skyledger.sources.snapshot import write_snapshot
@@ -277,6 +277,13 @@ def request_batch(spark: SparkSession, root: str) -> DataFrame:
     return bookings.request_batch(load_tables(spark, root), new_run_dir(spark, "request_batch")).result
 
 
+# ---------------------------------------------------------------- recommendations
+
+def recommend_destinations(spark: SparkSession, root: str) -> DataFrame:
+    """Five new destinations for every traveller, from people with the same past ones."""
+    return recommendations.recommend_destinations(load_tables(spark, root))
+
+
 # ---------------------------------------------------------------- layout and derived tables
 
 def partition_flights(spark: SparkSession, root: str) -> DataFrame:
