@@ -146,7 +146,7 @@ def corpus_counts(blocks: DataFrame, bits: int) -> DataFrame:
             "kind": key[0], "part": key[1], "block": rows.block, "fold": rows.fold, "trained": [planes(trained[at]) for at in places],
             "tuned": [planes(tuned[at]) if fold == TUNE else b"" for at, fold in zip(places, rows.fold)],
         })
-        kinds = np.array([(trained > 0).sum()], "<i8").tobytes()
+        kinds = np.array([(trained > 0).sum()], ">i8").tobytes()
         return pd.concat([out, pd.DataFrame({"kind": [key[0]], "part": [key[1]], "block": [-1], "fold": [TRAIN], "trained": [kinds], "tuned": [b""]})])
 
     return blocks.mapInPandas(ask, REQUEST_SCHEMA).groupBy("kind", "part").applyInPandas(answer, ANSWER_SCHEMA)
@@ -213,7 +213,7 @@ def score_texts(docs: DataFrame, held_out: Column, tuning: Column, id_col: str =
     bits = max(3, (sum(size.values()) // RANGE_KEYS).bit_length())
     answers = stored(corpus_counts(blocks, bits), "corpus-counts")
     n, tuned = size.get(TRAIN, 0) + size.get(TUNE, 0), size.get(TUNE, 0)
-    found = answers.where(f"block = -1 and kind = {WORDS}").select(F.conv(F.hex(F.reverse("trained")), 16, 10).cast("long").alias("kinds"))
+    found = answers.where(f"block = -1 and kind = {WORDS}").select(F.conv(F.hex("trained"), 16, 10).cast("long").alias("kinds"))
     kinds = found.agg(F.sum("kinds")).first()[0] or 0
     cells = tuning_cells(blocks, answers, max(1, n - tuned)).toPandas()
     weights = learn_weights(cells, kinds)

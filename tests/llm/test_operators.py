@@ -147,6 +147,14 @@ def test_language_model(spark):
     assert got[0].train_tokens == 30 * 41 + 1 and got[1].base_score < got[1].score < 0
 
 
+@pytest.mark.parametrize("kinds", [100, 1700, 2500])
+def test_unigram_scores_count_every_kind_of_word(spark, kinds):
+    docs = spark.createDataFrame([(0, " ".join(f"w{k}" for k in range(kinds))), (1, "w1 new")], "doc_id long, text string")
+    got = {r.doc_id: r for r in language_model.score_texts(docs, docs.doc_id == 1, docs.doc_id == 5).collect()}
+    total = 2 * (kinds + 1) + 1  # every word and the end are seen once
+    assert got[1].base_score == pytest.approx(2 * np.log10(2 / total) + np.log10(1 / total))
+
+
 def test_license_scan(spark):
     files = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c.py", "code"), (3, "d.py", None), (4, "a/b/e.py", "x\n# Licensed under the Apache License, Version 2.0.\ny"), (5, None, "")]
     got = {r.file_id: (r.license, r.origin) for r in license_scan.license_scan(spark.createDataFrame(files, "file_id long, path string, text string")).collect()}
