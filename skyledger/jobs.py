@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import audits, bookings, cascades, estimates, layout, pricing, recommendations, reports, service_desk
+from skyledger.operators import audits, bookings, cascades, deliveries, estimates, layout, pricing, recommendations, reports, seating, service_desk
 from skyledger.session import new_run_dir
 from skyledger.sources import ingest
 from skyledger.sources.snapshot import write_snapshot
@@ -279,6 +279,30 @@ def request_batch(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- recommendations
 
+def new_booking_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Enter delivered bookings with their legs and travellers; the outcome per order."""
+    return deliveries.new_booking_batch(load_tables(spark, root), new_run_dir(spark, "new_booking_batch")).result
+
+
+def flight_change_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Apply delivered schedule changes to flights and stored counts; this year's flights per airline."""
+    t, dest = load_tables(spark, root), new_run_dir(spark, "flight_change_batch")
+    counts = f"{new_run_dir(spark, 'flight_counts')}/summary"
+    layout.materialize_flight_counts(t, counts)
+    update = deliveries.flight_change_batch(t, counts, dest)
+    return layout.flight_counts_for_year(spark, update.counts_path, CURRENT_YEAR)
+
+
+def withdrawn_flight_rebooking(spark: SparkSession, root: str) -> DataFrame:
+    """Where the passengers of flights withdrawn by the delivered changes may fly instead."""
+    return deliveries.withdrawn_flight_rebooking(load_tables(spark, root))
+
+
+def assign_seats(spark: SparkSession, root: str) -> DataFrame:
+    """Give tickets without a seat those left in their cabin; the outcome per ticket."""
+    return seating.assign_seats(load_tables(spark, root), new_run_dir(spark, "assign_seats")).result
+
+
 def recommend_destinations(spark: SparkSession, root: str) -> DataFrame:
     """Five new destinations for every traveller, from people with the same past ones."""
     return recommendations.recommend_destinations(load_tables(spark, root))

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.timefn import add_years, boundaries_crossed
-from skyledger.operators.changes import append_rows, update_rows
+from skyledger.operators.changes import conform, update_rows
 from skyledger.operators.ids import assign_ids, next_id, next_ids
 from skyledger.sources.snapshot import commit_snapshot, write_snapshot
 from skyledger.sources.tables import Tables
@@ -368,8 +368,8 @@ def new_leg_batch(t: Tables, dest: str, requests: DataFrame | None = None) -> tu
     outcome and the ids given to the appended legs."""
     decided = _materialize(check_new_legs(t, requests_of_kind(t, "new_leg", requests)), f"{dest}/_decisions/new_leg")
     ids = _materialize(assign_leg_ids(t, decided), f"{dest}/_decisions/new_leg_ids")
-    rf = append_rows(t, "reservation_flight", ids.select(F.col("new_leg_id").alias("id"), "reservation_id", "flight_id"))
-    tables = write_snapshot(t, {"reservation_flight": rf}, dest)
+    legs = conform("reservation_flight", ids.select(F.col("new_leg_id").alias("id"), "reservation_id", "flight_id"))
+    tables = write_snapshot(t, {}, dest, added={"reservation_flight": legs})
     return BatchResult(decided, tables), ids
 
 

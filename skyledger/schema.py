@@ -93,7 +93,17 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "booking_request": _struct(
         ("request_id", LONG), ("kind", STR), ("reservation_id", LONG), ("reservation_flight_id", LONG),
         ("flight_id", LONG), ("amount", dec(10, 2)), ("old_status", STR), ("new_status", STR),
-        ("requested_at", TS), ("received_at", TS),
+("requested_at", TS), ("received_at", TS),
+    ),
+    "new_booking": _struct(
+        ("order_id", LONG), ("ordered_at", TS), ("trip_type", STR), ("booked_by", LONG), ("number_of_passengers", INT),
+        ("legs", _list(("flight_id", LONG))),
+        ("travellers", _list(("passenger_id", LONG), ("class_id", LONG), ("travel_type", STR))),
+    ),
+    "flight_change": _struct(
+        ("change_id", LONG), ("operation", STR), ("flight_id", LONG), ("aircraft_id", LONG), ("flight_number", STR),
+        ("departure_city_code", STR), ("arrival_city_code", STR), ("departure_date_time", TS),
+        ("arrival_date_time", TS), ("duration", INT), ("available_seats", INT), ("changed_at", TS),
     ),
 }
 
@@ -102,6 +112,8 @@ BOOKING_TABLES = [
     "passenger", "reservation", "reservation_flight", "reservation_passenger",
 ]
 RAW_TABLES = BOOKING_TABLES + ["booking_request"]
+# Deliveries that change the booking tables; an export may lack them.
+DELIVERY_TABLES = ["new_booking", "flight_change"]
 
 
 @dataclass(frozen=True)

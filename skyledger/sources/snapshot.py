@@ -3,7 +3,8 @@
 Parquet tables are immutable here: a job that changes bookings never rewrites
 its input.  It writes each changed table to a new folder and then commits a
 small manifest naming where every table of the new snapshot lives (unchanged
-tables keep pointing at their old files).  The manifest is written last by its
+tables keep pointing at their old files, and a table that only grew names its old
+folder and one with the new rows).  The manifest is written last by its
 own Spark job, so a snapshot becomes visible all at once or not at all, and a
 rerun writes a different folder.
 """
@@ -14,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.sources.tables import MANIFEST, Tables
+from skyledger.sources.tables import MANIFEST, Tables, folders
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
@@ -26,25 +27,30 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return path
 
 
-def commit_snapshot(spark: SparkSession, base: Tables, changed: dict[str, str], dest: str) -> Tables:
-    """Commit a snapshot at ``dest``: ``changed`` maps table names to new folders."""
+def commit_snapshot(spark: SparkSession, base: Tables, changed: dict[str, str | list[str]], dest: str) -> Tables:
+    """Commit a snapshot at ``dest``: ``changed`` maps table names to their folders."""
     paths = dict(base.paths)
     paths.update(changed)
-    rows = sorted(paths.items())
+    rows = sorted((name, folder) for name, path in paths.items() for folder in folders(path))
     (spark.createDataFrame(rows, "table_name string, path string")
      .coalesce(1).write.mode("errorifexists").json(f"{dest.rstrip('/')}/{MANIFEST}"))
     return Tables(spark, dest, paths, base.verify)
 
 
-def write_snapshot(base: Tables, changed: dict[str, DataFrame], dest: str) -> Tables:
+def write_snapshot(base: Tables, changed: dict[str, DataFrame], dest: str, added: dict[str, DataFrame] | None = None) -> Tables:
     """Write the changed tables under ``dest`` and commit the snapshot.
 
+    ``added`` holds new rows of tables that otherwise stay as they are: only those
+    rows are written, however large the table is.
+
     The tables are independent jobs, so they are submitted together from a
     small thread pool and share the cluster; the manifest is written only after
     every table has been written.
     """
     dest = dest.rstrip("/")
-    with ThreadPoolExecutor(max_workers=max(1, len(changed))) as pool:
-        futures = {name: pool.submit(write_table, df, f"{dest}/{name}.parquet") for name, df in changed.items()}
+    added = added or {}
+    with ThreadPoolExecutor(max_workers=max(1, len(changed) + len(added))) as pool:
+        futures = {name: pool.submit(write_table, df, f"{dest}/{name}.parquet") for name, df in {**changed, **added}.items()}
         locations = {name: f.result() for name, f in futures.items()}
+    locations.update({name: [*folders(base.path(name)), locations[name]] for name in added})
     return commit_snapshot(base.spark, base, locations, dest)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyledger.schema import CHILD_BY_NAME, RAW_SCHEMAS, RAW_TABLES
+from skyledger.schema import CHILD_BY_NAME, DELIVERY_TABLES, RAW_SCHEMAS, RAW_TABLES
 
 MANIFEST = "_manifest"
 
@@ -33,20 +33,25 @@ def _strip_nullability(dt: T.DataType) -> str:
     return dt.simpleString()
 
 
-def read_table(spark: SparkSession, path: str, name: str, verify: bool = False) -> DataFrame:
-    """Read one raw table with its declared schema.
+def folders(path: str | list[str]) -> list[str]:
+    """The folders of one table: a single one, or an older one and what was appended."""
+    return [path] if isinstance(path, str) else path
+
+
+def read_table(spark: SparkSession, path: str | list[str], name: str, verify: bool = False) -> DataFrame:
+    """Read one raw table, from one folder or several, with its declared schema.
 
     With ``verify`` the file's own footer schema is compared first and a
     mismatch raises ``SchemaMismatch`` instead of being cast silently.
     """
     declared = RAW_SCHEMAS[name]
     if verify:
-        stored = spark.read.parquet(path).schema
+        stored = spark.read.parquet(*folders(path)).schema
         if _strip_nullability(stored) != _strip_nullability(declared):
             raise SchemaMismatch(
                 f"{name}: stored {stored.simpleString()} != declared {declared.simpleString()}"
             )
-    return spark.read.schema(declared).parquet(path)
+    return spark.read.schema(declared).parquet(*folders(path))
 
 
 def _explode_child(parent: DataFrame, parent_id: str, list_field: str, parent_key: str) -> DataFrame:
@@ -64,7 +69,7 @@ class Tables:
     :func:`open_snapshot`, whose manifest maps each table to its location.
     """
 
-    def __init__(self, spark: SparkSession, root: str, paths: dict[str, str] | None = None,
+    def __init__(self, spark: SparkSession, root: str, paths: dict[str, str | list[str]] | None = None,
                  verify: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -73,9 +78,9 @@ class Tables:
         self._cache: dict[str, DataFrame] = {}
 
     def _resolve_paths(self) -> dict[str, str]:
-        return {name: f"{self.root}/{name}.parquet" for name in RAW_TABLES}
+        return {name: f"{self.root}/{name}.parquet" for name in RAW_TABLES + DELIVERY_TABLES}
 
-    def path(self, name: str) -> str:
+    def path(self, name: str) -> str | list[str]:
         """Where table ``name`` of this snapshot is stored."""
         return self.paths[name]
 
@@ -123,7 +128,10 @@ def open_snapshot(spark: SparkSession, root: str, verify: bool = False) -> Table
     that job commits; a snapshot whose writing failed cannot be opened.
     """
     rows = spark.read.schema("table_name string, path string").json(f"{root.rstrip('/')}/{MANIFEST}").collect()
-    return Tables(spark, root, {r.table_name: r.path for r in rows}, verify)
+    found: dict[str, list[str]] = {}
+    for r in sorted(rows):
+        found.setdefault(r.table_name, []).append(r.path)
+    return Tables(spark, root, {name: p[0] if len(p) == 1 else p for name, p in found.items()}, verify)
 
 
 def load_tables(spark: SparkSession, root: str, verify: bool = False) -> Tables:

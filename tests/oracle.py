@@ -8,12 +8,12 @@ from decimal import Decimal
 
 import duckdb
 
-from skyledger.schema import RAW_TABLES
+from skyledger.schema import DELIVERY_TABLES, RAW_TABLES
 
 
 def duck_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in RAW_TABLES:
+    for name in RAW_TABLES + DELIVERY_TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
