@@ -1,18 +1,25 @@
 """Licences of files: template matching by TF-IDF cosine, then inheritance.
 
-Every line of a file, header or licence file alike, is compared with the lines of
-the licence templates as a sparse TF-IDF vector of its words; the rarer the corpus
-uses a word, the heavier it weighs.  A line can only
-reach the threshold if it holds one of the template's heaviest terms (the terms
-left over have too small a norm together), so lines without any of those are
-skipped before their words are taken apart.
+Every run of words of a file that is as long as a template (the whole file if it is
+shorter) is compared with that template as a sparse TF-IDF vector; the rarer the
+corpus uses a word, the heavier it weighs.  Line breaks and punctuation do not
+matter, so wrapped headers, licence files and one-line references are all found.
+
+All runs are covered, but few are computed.  A run can only reach the threshold if
+it holds one of the template's anchors: without those, the terms left over have too
+small a norm together.  Files without any anchor are skipped, and elsewhere only the
+words near anchors are read.  The cosines of neighbouring runs differ by one word
+that enters and one that leaves, so running sums give them all.
+
+A full notice or licence text outranks a one-line reference, which other licences'
+texts may quote; then the highest score wins, then the smaller template name.
 
 A file without a licence of its own inherits from the nearest directory above it
 that holds a licence file (LICENSE, LICENCE, COPYING or NOTICE, with any ending).
 Directories, not files, walk up the tree; files then join their own directory.
 
-A null path counts as the root directory, a null text as empty.  Files that share a
-path each get a result.  Among equal scores the smaller template name wins.
+A null path counts as the root directory, a null text as empty.  Every row gets its
+own result, also if rows share a file_id (null included) or a path.
 """
 
 from __future__ import annotations
@@ -21,87 +28,123 @@ import math
 import re
 from collections import Counter
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.decontamination import rarity, words
+from skyledger.llm.license_templates import standard_templates
+from skyledger.llm.tables import stored
 
-#: Lines that standard licence notices and short references to them use.
-TEMPLATES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "SPDX-License-Identifier: Apache-2.0",
-                   "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that",
-                     "SPDX-License-Identifier: BSD-3-Clause", "Licensed under the BSD 3-Clause License"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0", "SPDX-License-Identifier: CC-BY-4.0",
-                  "This work is licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "SPDX-License-Identifier: CC-BY-NC-4.0",
-                     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3", "SPDX-License-Identifier: GPL-3.0-or-later",
-                "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3"],
-    "MIT": ["Released under the MIT License", "SPDX-License-Identifier: MIT", "Licensed under the MIT License",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "SPDX-License-Identifier: MPL-2.0"],
-}
+TEMPLATES = standard_templates()
 WORD = r"[a-z0-9]+"
 LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice)[^/]*$"
+#: Templates of so many words are full notices or licence texts.
+FULL = 40
+#: Share of a template's squared norm, in its most used words, that a file is not searched for.
+COMMON = 0.1
+#: Sums are kept in whole units of 1 / UNIT, so that they do not depend on their order.
+UNIT = 1e9
 
 
 class Templates:
-    """The template lines as unit TF-IDF vectors; all of it a small constant."""
+    """The templates as unit TF-IDF vectors; all of it a small constant."""
 
-    def __init__(self, lines: list[tuple[str, Counter]], used: dict[str, int], threshold: float):
+    def __init__(self, texts: list[tuple[str, Counter]], used: dict[str, int], threshold: float):
         """``used`` has the number of times the corpus uses each template word."""
         most = max(used.values(), default=0)
         self.unseen = math.log(1 + most) + 0.1
         self.idf = {w: math.log((1 + most) / (1 + n)) + 0.1 for w, n in used.items()}
-        self.weights, self.anchors = [], set()
-        for k, (name, terms) in enumerate(lines):
+        self.weights, self.telling, self.kinds = [], [], []
+        for k, (name, terms) in enumerate(texts):
             raw = {w: (1 + math.log(n)) * self.idf[w] for w, n in terms.items()}
             norm = math.sqrt(sum(x * x for x in raw.values()))
-            vector = sorted(((x / norm, w) for w, x in raw.items()), reverse=True)
-            self.weights += [(w, k, name, x) for x, w in vector]
-            left = 1.0
-            for x, w in vector:
-                if left < threshold**2:
+            self.weights += [(k, w, x / norm) for w, x in raw.items()]
+            anchors, left = [], 1.0
+            for w in sorted(raw, key=lambda w: (used[w], -raw[w], w)):
+                if left >= threshold**2:
+                    anchors.append(w)
+                elif left <= COMMON:
                     break
-                self.anchors.add(w)
-                left -= x * x
-
-
-def own_licenses(files: DataFrame, templates: dict[str, list[str]] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
-    """(path, file_id, license, score): the best template of each file with a line
-    that reaches ``threshold``."""
-    spark = files.sparkSession
-    lines = [(name, Counter(re.findall(WORD, line.lower()))) for name, group in templates.items() for line in group]
-    vocabulary = spark.createDataFrame([(w,) for w in sorted({w for _, terms in lines for w in terms})], "word string")
-    model = Templates(lines, dict(rarity(files, vocabulary).collect()), threshold)
-    weights = spark.createDataFrame(model.weights, "term string, template int, license string, weight double")
-    idf = spark.createDataFrame(list(model.idf.items()), "term string, idf double")
-    anchor = rf"(?i)(?<![A-Za-z0-9]|[^\x00-\x7F])({'|'.join(sorted(model.anchors))})(?![A-Za-z0-9]|[^\x00-\x7F])"
-    lines = (
-        files.where(F.col("text").rlike(anchor)).select("file_id", F.posexplode(F.split("text", "\n")).alias("line", "body"))
-        .where(F.col("body").rlike(anchor))
+                share = (raw[w] / norm) ** 2
+                self.telling.append((k, w, share))
+                left -= share
+            self.kinds.append((k, name, terms.total(), anchors, threshold**2 - left - 1e-9))
+        self.anchors = sorted({w for kind in self.kinds for w in kind[3]})
+
+
+def candidates(texts: DataFrame, model: Templates) -> DataFrame:
+    """(row, w, template, license, size, anchors): each text's words with every template
+    whose words it holds enough of to reach the threshold."""
+    spark = texts.sparkSession
+    telling = spark.createDataFrame(model.telling, "template int, term string, share double")
+    kinds = spark.createDataFrame(model.kinds, "template int, license string, size int, anchors array<string>, least double")
+    held = texts.select("row", F.explode(F.array_distinct(words(F.col("text")))).alias("term")).join(F.broadcast(telling), "term")
+    likely = held.groupBy("row", "template").agg(F.sum("share").alias("share")).join(F.broadcast(kinds), "template").where("share >= least")
+    per_row = likely.groupBy("row").agg(F.collect_list(F.struct("template", "license", "size", "anchors")).alias("kinds"))
+    return texts.join(per_row, "row").select("row", words(F.col("text")).alias("w"), F.explode("kinds").alias("kind")).select("row", "w", "kind.*")
+
+
+def near_anchors(found: DataFrame) -> DataFrame:
+    """(row, template, license, size, last, pos, term): the words of ``candidates`` that
+    share a run with an anchor.  ``last`` is where the last run starts."""
+    around = F.transform(
+        F.filter(F.transform("w", lambda x, i: F.when(F.array_contains("anchors", x), F.floor(i / F.col("size")))), lambda b: b.isNotNull()),
+        lambda b: F.array(b - 1, b, b + 1),
     )
-    terms = (
-        lines.select("file_id", "line", F.explode(words(F.col("body"))).alias("term"))
-        .groupBy("file_id", "line", "term").agg(F.count(F.lit(1)).alias("n"))
-        .join(F.broadcast(idf), "term", "left")
-        .select("file_id", "line", "term", ((1 + F.log("n")) * F.coalesce("idf", F.lit(model.unseen))).alias("x"))
+    block = F.explode(F.array_distinct(F.flatten(around))).alias("block")
+    keys = ["row", "template", "license", "size", F.greatest(F.size("w") - F.col("size"), F.lit(0)).alias("last")]
+    first = (F.col("block") * F.col("size")).cast("int")
+    return (
+        found.repartition("row").select(*keys, "w", block).where((first >= 0) & (first < F.size("w")))
+        .select("row", "template", "license", "size", "last", first.alias("first"), F.posexplode(F.slice("w", first + 1, F.col("size"))).alias("i", "term"))
+        .select("row", "template", "license", "size", "last", (F.col("first") + F.col("i")).alias("pos"), "term")
+    )
+
+
+def run_scores(near: DataFrame, model: Templates) -> DataFrame:
+    """(row, license, size, score): the cosine of every run with its template."""
+    spark = near.sparkSession
+    weights = spark.createDataFrame(model.weights, "template int, term string, weight double")
+    idf = spark.createDataFrame(list(model.idf.items()), "term string, idf double")
+    enters = F.struct(F.greatest(F.col("pos") - F.col("size") + 1, F.lit(0)).alias("start"), F.lit(1).alias("change"))
+    leaves = F.struct((F.col("pos") + 1).alias("start"), F.lit(-1).alias("change"))
+    changes = (
+        near.join(F.broadcast(idf), "term", "left").join(F.broadcast(weights), ["template", "term"], "left")
+        .select("row", "template", "license", "size", "last", "term", F.coalesce("idf", F.lit(model.unseen)).alias("idf"), F.coalesce("weight", F.lit(0.0)).alias("weight"),
+                F.explode(F.array(enters, leaves)).alias("e"))
+        .select("*", "e.start", "e.change").where("start <= last")
     )
-    norms = terms.groupBy("file_id", "line").agg(F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("norm"))
-    dots = terms.join(F.broadcast(weights), "term").groupBy("file_id", "line", "template", "license").agg(F.sum(F.col("x") * F.col("weight")).alias("dot"))
-    cosine = dots.join(norms, ["file_id", "line"]).select("file_id", "license", F.round(F.col("dot") / F.col("norm"), 6).alias("score"))
-    best = F.min(F.struct((-F.col("score")).alias("s"), F.col("license").alias("l"))).alias("best")
-    return cosine.where(F.col("score") >= threshold).groupBy("file_id").agg(best).select("file_id", F.col("best.l").alias("license"), (-F.col("best.s")).alias("score"))
+    so_far = Window.partitionBy("row", "template", "term").orderBy("start", F.col("change").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    counted = changes.withColumn("n", F.sum("change").over(so_far))
+
+    def step(value) -> Column:
+        """How much ``value`` of the term's count changes, in whole units."""
+        units = lambda n: F.round(value(F.when(n > 0, 1 + F.log(n)).otherwise(0.0) * F.col("idf")) * UNIT).cast("long")
+        return F.sum(units(F.col("n")) - units(F.col("n") - F.col("change")))
+
+    steps = counted.groupBy("row", "template", "license", "size", "start").agg(step(lambda x: x * F.col("weight")).alias("dot"), step(lambda x: x * x).alias("square"))
+    runs = Window.partitionBy("row", "template").orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
+    sums = steps.select("row", "license", "size", F.sum("dot").over(runs).alias("dot"), F.sum("square").over(runs).alias("square"))
+    return sums.where("square > 0").select("row", "license", "size", F.round(F.col("dot") / F.sqrt(F.col("square") * UNIT), 6).alias("score"))
 
 
 def license_scan(files: DataFrame, templates: dict[str, list[str]] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
     """One row per file of ``files`` (file_id, path, text): file_id, path, license (null
     if none applies), score, origin (``own``, ``inherited`` or null), inherited_from."""
-    files = files.select("file_id", F.coalesce("path", F.lit("")).alias("path"), F.coalesce("text", F.lit("")).alias("text"))
-    found = own_licenses(files.where("file_id is not null"), templates, threshold)
+    texts = [(name, Counter(re.findall(WORD, text.lower()))) for name, group in templates.items() for text in group]
+    vocabulary = files.sparkSession.createDataFrame([(w,) for w in sorted({w for _, terms in texts for w in terms})], "word string")
+    model = Templates(texts, dict(rarity(files, vocabulary).collect()), threshold)
+    # Rows are numbered once and stored; only texts with an anchor are needed again.
+    anchored = F.arrays_overlap(words(F.col("text")), F.lit(model.anchors))
+    files = stored(
+        files.select(F.monotonically_increasing_id().alias("row"), "file_id", F.coalesce("path", F.lit("")).alias("path"), F.when(anchored, F.col("text")).alias("text")),
+        "license-files",
+    )
+    scores = run_scores(near_anchors(candidates(files.where("text is not null"), model)), model)
+    best = F.min(F.struct((F.col("size") < FULL).alias("short"), (-F.col("score")).alias("s"), F.col("license").alias("l"))).alias("best")
+    found = scores.where(F.col("score") >= threshold).groupBy("row").agg(best).select("row", F.col("best.l").alias("license"), (-F.col("best.s")).alias("score"))
     folder = F.regexp_replace("path", r"/?[^/]*$", "")
-    placed = files.select("file_id", "path", folder.alias("folder")).join(found, "file_id", "left")
+    placed = files.select("row", "file_id", "path", folder.alias("folder")).join(found, "row", "left")
 
     pick = F.min(F.struct((-F.col("score")).alias("s"), "license", "path")).alias("pick")
     holders = placed.where(F.col("license").isNotNull() & F.col("path").rlike(LICENSE_FILE)).groupBy(F.col("folder").alias("above")).agg(pick)

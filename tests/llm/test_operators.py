@@ -159,3 +159,49 @@ def test_license_scan(spark):
     files = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c.py", "code"), (3, "d.py", None), (4, "a/b/e.py", "x\n# Licensed under the Apache License, Version 2.0.\ny"), (5, None, "")]
     got = {r.file_id: (r.license, r.origin) for r in license_scan.license_scan(spark.createDataFrame(files, "file_id long, path string, text string")).collect()}
     assert got == {1: ("MIT", "own"), 2: ("MIT", "inherited"), 3: (None, None), 4: ("Apache-2.0", "own"), 5: (None, None)}
+
+
+def test_license_notices_across_lines(spark):
+    """Headers and licence files made up for the test from the published wording."""
+    gnu = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU {0}General Public License as published by
+# the Free Software Foundation, either version {1} of the License, or
+# (at your option) any later version.
+"""
+    mit = license_scan.TEMPLATES["MIT"][0]
+    bsd = license_scan.TEMPLATES["BSD-2-Clause"][0]
+    texts = {
+        "GPL-3.0": gnu.format("", "3") + "import os\n", "GPL-2.0": "Licensed under the GNU General Public License, version 2", "LGPL-2.1": gnu.format("Lesser ", "2.1"),
+        "LGPL-3.0": gnu.format("Lesser ", "3"), "MIT": "some code\n" + " ".join(mit.split()) + " more code", "BSD-2-Clause": "Copyright (c) 2020 A. Nobody\n" + bsd,
+        "BSD-3-Clause": license_scan.TEMPLATES["BSD-3-Clause"][0], "AGPL-3.0": gnu.format("Affero ", "3"), "Apache-2.0": license_scan.TEMPLATES["Apache-2.0"][0],
+        "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.", None: "The licence of this prose is not stated. " * 9,
+    }
+    rows = [(k, f"{k}.txt", text) for k, text in enumerate(texts.values())]
+    rows.append((99, "one.txt", "Released under the MIT License. Copyright (c) 2020 A. Nobody, all other rights reserved"))
+    rows += [(200 + k, f"prose{k}", "the of and to a in is it that was for on with as or by at from this be " * 20) for k in range(5)]
+    got = {r.file_id: r.license for r in license_scan.license_scan(spark.createDataFrame(rows, "file_id long, path string, text string")).collect()}
+    assert [got[k] for k in range(len(texts))] == list(texts)
+    assert got[99] == "MIT" and got[200] is None
+
+
+def test_license_scores_equal_every_run_compared(spark):
+    template = {"X": ["alpha beta beta gamma delta"], "Y": ["alpha beta epsilon"]}
+    rng = np.random.default_rng(5)
+    texts = [" ".join(rng.choice(["alpha", "beta", "gamma", "delta", "epsilon", "other"], n)) for n in (2, 4, 5, 9, 30, 60) for _ in range(5)]
+    files = spark.createDataFrame([(k, str(k), t) for k, t in enumerate(texts)], "file_id long, path string, text string")
+    used = {w: sum(t.split().count(w) for t in texts) for w in ("alpha", "beta", "gamma", "delta", "epsilon")}
+    most = max(used.values())
+    idf = {w: np.log((1 + most) / (1 + n)) + 0.1 for w, n in used.items()}
+
+    def vector(run: list[str]) -> dict[str, float]:
+        return {w: (1 + np.log(run.count(w))) * idf.get(w, np.log(1 + most) + 0.1) for w in set(run)}
+
+    def cosine(a: dict, b: dict) -> float:
+        return sum(x * b.get(w, 0) for w, x in a.items()) / np.sqrt(sum(x * x for x in a.values()) * sum(x * x for x in b.values()))
+
+    for r in license_scan.license_scan(files, template).collect():
+        own = texts[r.file_id].split()
+        scores = [
+            cosine(vector(own[a : a + len(t)]), vector(t)) for t in (group[0].split() for group in template.values()) for a in range(max(len(own) - len(t), 0) + 1)
+        ]
+        assert (r.score or 0) == pytest.approx(max(scores) if max(scores) >= 0.8 else 0, abs=2e-6)
