@@ -2,8 +2,8 @@
 
 ``STAGES`` lists (name, function); each function takes (spark, docs, root) and
 returns a DataFrame that is written as Parquet and read back for the next stage.
-All but the last return documents with their columns as they came.  Rows that share
-an id are kept or dropped together.
+All but the last return documents with their columns as they came.  Each row is kept or
+dropped by itself, also if its id is null or repeats.
 """
 
 from __future__ import annotations
@@ -20,31 +20,51 @@ from skyledger.llm.simhash import near_duplicates
 from skyledger.llm.tables import read_table, stored
 
 
-def without(docs: DataFrame, decisions: DataFrame, rejected: Column) -> DataFrame:
-    """``docs`` less those whose decision is ``rejected``.  The rejected ids grow with the
-    corpus, so both sides are always shuffled; neither is broadcast."""
-    ids = decisions.where(rejected).select(F.col("doc_id").alias("rejected_id")).distinct()
-    return docs.join(ids.hint("merge"), docs["doc_id"].eqNullSafe(ids["rejected_id"]), "left_anti")
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row, ``row_key``, stored so that it stays."""
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "numbered-rows")
+
+
+def without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """``rows`` less those whose ``row_key`` is in ``rejected``.  The rejected keys grow with
+    the corpus, so both sides are always shuffled; neither is broadcast."""
+    return rows.join(rejected.select("row_key").hint("merge"), "row_key", "left_anti").drop("row_key")
+
+
+def all_but_first(rows: DataFrame, groups: DataFrame, *order: Column) -> DataFrame:
+    """The row keys of ``groups`` (row_key, group) that are not the first of their group by
+    ``order``, columns of ``rows``, and then by key."""
+    placed = rows.select("row_key", F.struct(*order, "row_key").alias("place")).join(groups.hint("merge"), "row_key")
+    firsts = placed.groupBy("group").agg(F.min("place").alias("first")).select("first.row_key")
+    return groups.join(firsts.hint("merge"), "row_key", "left_anti")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that importance resampling towards the good labels keeps."""
-    return without(docs, quality_selection(docs, read_table(spark, root, "labels")), ~F.col("kept"))
+    rows = numbered(docs)
+    return without(rows, quality_selection(rows, read_table(spark, root, "labels"), row_col="row_key").where(~F.col("kept")))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each text."""
-    return without(docs, exact_dedup(docs), ~F.col("kept"))
+    """One document of each text: the longest as written, then the one with the smallest id."""
+    rows = numbered(docs)
+    groups = exact_dedup(rows, id_col="row_key").select(F.col("doc_id").alias("row_key"), F.col("keep_id").alias("group"))
+    return without(rows, all_but_first(rows, groups, -F.length(F.coalesce("text", F.lit(""))), F.col("doc_id")))
 
 
 def distinct_groups(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document, the one with the smallest id, of each group of near-duplicates."""
-    return without(docs, near_duplicates(docs, shingle=4, max_bits=4), F.col("doc_id") != F.col("component_id"))
+    rows = numbered(docs)
+    found = near_duplicates(rows, id_col="row_key", shingle=4, max_bits=4)
+    groups = found.select(F.col("doc_id").alias("row_key"), F.col("component_id").alias("group"))
+    return without(rows, all_but_first(rows, groups, F.col("doc_id").isNull(), F.col("doc_id")))
 
 
 def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
-    return without(docs, contamination(docs, read_table(spark, root, "benchmark"), window=10), F.col("contaminated"))
+    rows = numbered(docs)
+    found = contamination(rows.select(F.col("row_key").alias("doc_id"), "text"), read_table(spark, root, "benchmark"), window=10)
+    return without(rows, found.where("contaminated").select(F.col("doc_id").alias("row_key")))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

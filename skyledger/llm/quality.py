@@ -97,14 +97,16 @@ def kth_largest(df: DataFrame, key: str, k: int, ways: int = 4096) -> float:
 
 def quality_selection(
     docs: DataFrame, labels: DataFrame, recall: float = 0.995, id_col: str = "doc_id", text_col: str = "text", good: str = "quality = 1",
-    target_documents: int = TARGET_DOCUMENTS,
+    target_documents: int = TARGET_DOCUMENTS, row_col: str | None = None,
 ) -> DataFrame:
-    """One row per document: doc_id, log_weight, sample_key (weight plus noise), kept.
+    """One row per document: doc_id, log_weight, sample_key (weight plus noise), kept;
+    before them ``row_col``, if given, which tells rows apart whose ids are equal.
 
     The target model is counted from ``target_documents`` good documents at most, chosen
     by a hash of their ids; the raw model, the weights and the cut cover everything."""
     ids = labels.where(good).select(F.col("doc_id").alias("label_id")).where("label_id is not null").distinct().withColumn("good", F.lit(True))
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    row = [row_col] if row_col else []
+    texts = docs.select(*row, F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     target_ids = ids.orderBy(F.xxhash64("label_id"), "label_id").limit(target_documents)
     labelled = texts.join(F.broadcast(target_ids), texts["doc_id"] == target_ids["label_id"], "left").select("doc_id", "text", F.coalesce("good", F.lit(False)).alias("good"))
     counts = bucket_counts(labelled)
@@ -114,7 +116,7 @@ def quality_selection(
     def weigh(batch: pd.Series) -> pd.Series:
         return pd.Series([float(ratios[ngram_buckets(t)].sum()) for t in batch], dtype="float64")
 
-    scored = texts.select("doc_id", weigh("text").alias("log_weight"))
+    scored = texts.select(*row, "doc_id", weigh("text").alias("log_weight"))
     scored = stored(scored.withColumn("sample_key", F.col("log_weight") + gumbel(F.col("doc_id"))), "quality-weights")
     target = scored.join(ids, scored["doc_id"] == ids["label_id"], "left_semi")
     reach = kth_largest(target, "log_weight", math.ceil(recall * target.count()))
