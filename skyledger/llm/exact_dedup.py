@@ -147,10 +147,19 @@ def counted(digested: DataFrame) -> DataFrame:
 def update_index(index: DataFrame | None, changes: DataFrame, buckets: int | None = None) -> DataFrame:
     """The index after ``changes`` (digest, n_chars, doc, n).  Rows with n > 0 insert
     n documents; rows with n = 0 remove a digest.  ``buckets`` sets the number of
-    buckets of a new index; an existing one keeps its own."""
+    buckets of a new index; an existing one keeps its own until they hold more than
+    BUCKET_ROWS on average, and is then dealt into twice as many or more."""
     spark = changes.sparkSession
     if index is not None:
-        buckets = index.agg(F.max("bucket")).first()[0] + 1
+        highest, live = index.agg(F.max("bucket"), F.sum(F.size("digests"))).first()
+        buckets, rows = highest + 1, live + changes.count()
+        if rows > buckets * BUCKET_ROWS:
+            buckets = max(2 * buckets, rows // BUCKET_ROWS + 8)
+            zipped = F.explode(F.arrays_zip("digests", "keep_chars", "keep_ids", "sizes")).alias("r")
+            known = index.select(zipped).select(
+                F.col("r.digests").alias("digest"), F.col("r.keep_chars").alias("n_chars"), F.col("r.keep_ids").alias("doc"), F.col("r.sizes").alias("n")
+            )
+            index, changes = None, known.unionByName(changes.select("digest", "n_chars", "doc", "n"))
     elif buckets is None:
         buckets = changes.count() // BUCKET_ROWS + 8
     else:

@@ -12,6 +12,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from skyledger.llm import chat_format, decontamination, exact_dedup, language_model, license_scan, pii, piece_sampling, quality, simhash, token_shards
@@ -58,6 +59,18 @@ def test_index_inserts_and_removes(spark):
     assert live(index) == {k: 2 if k < 50 else 3 if k < 60 else 1 for k in range(40, 100)}
 
 
+def test_index_grows_with_its_digests(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "BUCKET_ROWS", 10)
+    docs = spark.createDataFrame([(k, f"text {k % 300}") for k in range(400)], "doc_id long, text string")
+    changes = exact_dedup.counted(exact_dedup.digests(docs))
+    small = exact_dedup.update_index(None, changes.where("doc < 5"), buckets=2)
+    gone = changes.where("doc = 7").withColumn("n", F.lit(0).cast("long"))
+    grown = exact_dedup.update_index(small, changes.where("doc >= 5").unionByName(gone))
+    assert grown.count() > 20 and grown.agg(F.max(F.size("digests"))).first()[0] < 40
+    got = {r.keep_id: r.group_size for r in exact_dedup.index_rows(grown).collect()}
+    assert got == {k: 1 + (k < 100) for k in range(300) if k != 7}
+
+
 def test_near_duplicates_match_all_pairs(spark):
     rng = np.random.default_rng(5)
     centres = rng.integers(0, 1 << 62, 30)
