@@ -218,3 +218,10 @@ def test_license_scores_equal_every_run_compared(spark):
             cosine(vector(own[a : a + len(t)]), vector(t)) for t in (group[0].split() for group in template.values()) for a in range(max(len(own) - len(t), 0) + 1)
         ]
         assert (r.score or 0) == pytest.approx(max(scores) if max(scores) >= 0.8 else 0, abs=2e-6)
+
+
+def test_license_of_files_without_an_id_of_their_own(spark):
+    mit, prose = "Released under the MIT License", "other words that say nothing of the kind"
+    files = [(None, "a", mit), (None, "b", prose), (1, "c", mit), (1, "d", prose)]
+    got = {r.path: r.license for r in license_scan.license_scan(spark.createDataFrame(files, "file_id long, path string, text string")).collect()}
+    assert got == {"a": "MIT", "b": None, "c": "MIT", "d": None}
