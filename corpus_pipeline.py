@@ -8,6 +8,7 @@ dropped by itself, also if its id is null or repeats.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +22,18 @@ from skyledger.llm.tables import read_table, stored
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number of its own for each row, ``row_key``, stored so that it stays."""
-    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "numbered-rows")
+    """``docs`` with a key of its own for each row, ``row_key``: the number of its file and
+    its place in there, which stay the same at every read.  Rows that do not come straight
+    from Parquet files are stored first."""
+    place = [F.col("_metadata.file_path").alias("row_file"), F.col("_metadata.row_index").alias("row_index")]
+    try:
+        placed = docs.select("*", *place)
+    except AnalysisException:
+        placed = stored(docs, "numbered-rows").select("*", *place)
+    names = sorted(r.row_file for r in placed.select("row_file").distinct().collect())
+    numbers = docs.sparkSession.createDataFrame(list(enumerate(names)), "file_number long, row_file string")
+    key = (F.shiftleft("file_number", 40) + F.col("row_index")).alias("row_key")
+    return placed.join(F.broadcast(numbers), "row_file").select(*docs.columns, key)
 
 
 def without(rows: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -47,3 +47,10 @@ def test_junk_without_an_id_leaves_alone(spark, root):
     rows = [(k, good * 3) for k in range(40)] + [(None, good * 3), (None, "zq xv kj " * 60)]
     got = left(spark, root, corpus_pipeline.good_documents, rows)
     assert (None, good * 3) in got and (None, "zq xv kj " * 60) not in got
+
+
+def test_rows_of_files_keep_their_keys(spark, tmp_path):
+    path = str(tmp_path / "docs")
+    spark.range(1000).selectExpr("id % 7 as doc_id", "string(id) as text").repartition(5).write.parquet(path)
+    keys = [{r.text: r.row_key for r in corpus_pipeline.numbered(spark.read.parquet(path)).select(*columns).collect()} for columns in (["text", "row_key"], ["row_key", "doc_id", "text"])]
+    assert keys[0] == keys[1] and len(set(keys[0].values())) == 1000
