@@ -17,6 +17,7 @@ from skyledger.llm.quality import quality_selection
 from skyledger.llm.simhash import near_duplicates
 from skyledger.llm.tables import read_table
 from skyledger.llm.token_shards import read_shards, stored_documents, write_shards
+from skyledger.llm.toxicity import score_toxicity
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -67,3 +68,10 @@ def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
     of their ids, is scored without being learned from; another tunes the model."""
     share = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7
     return score_texts(read_table(spark, root, "documents"), held_out=share == 2, tuning=share == 3)
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How toxic each document is.  A third of the documents, by a checksum of their ids,
+    is scored without being learned from."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    return score_toxicity(docs, labels, held_out=lambda doc_id: F.crc32(doc_id.cast("string")) % 3 == 1)
