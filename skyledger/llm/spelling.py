@@ -32,7 +32,7 @@ from skyledger.llm.tables import stored
 
 RUNS = "A-Za-zÀ-ÿ"
 #: Distinct words that a task counts before it passes them on.
-HELD_WORDS = 400_000
+HELD_WORDS = 120_000
 #: Words that the cells are fitted on, at most about; words and letters to a cell.
 SAMPLE_WORDS, CELL_WORDS, CELL_LETTERS = 200_000, 16_384, 1 << 24
 LEAF_WORDS, BLOCK_QUERIES = 12, 4096
