@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import audits, bookings, cascades, deliveries, estimates, layout, pricing, recommendations, reports, seating, service_desk
+from skyledger.operators import audits, bookings, cascades, constrained_load as loading, deliveries, estimates, layout, pricing, recommendations, reports, seating, service_desk
 from skyledger.session import new_run_dir
 from skyledger.sources import ingest
 from skyledger.sources.snapshot import write_snapshot
@@ -216,6 +216,11 @@ def integrity_audit(spark: SparkSession, root: str) -> DataFrame:
     return audits.write_integrity_audit(load_tables(spark, root), new_run_dir(spark, "integrity_audit"))
 
 
+def constrained_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load every row that breaks no constraint, quarantine the others; the rejected keys."""
+    return loading.constrained_load(load_tables(spark, root), new_run_dir(spark, "constrained_load"))
+
+
 # ---------------------------------------------------------------- pricing
 
 def reservation_prices(spark: SparkSession, root: str) -> DataFrame:
