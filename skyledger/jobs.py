@@ -36,7 +36,6 @@ TRIP_BOOKED_ON = "2026-04-15"
 PLACEHOLDER_PASSENGER = 1
 PASSPORT_PREFIX = "HN0"
 REFRESH_CUTOFF = "2026-12-01"
-PASSENGER_ID_SHIFT = 1_000_000_000_000
 
 
 def direct_flights(spark: SparkSession, root: str) -> DataFrame:
@@ -463,17 +462,16 @@ def reservation_details(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- referential actions
 
 def cascade_delete(spark: SparkSession, root: str) -> DataFrame:
-    """Purge every cancelled booking with its legs, travellers, orders and payments."""
+    """Carry out the delivered delete requests together; rows removed per table."""
     t = load_tables(spark, root)
-    keys = t.reservation.filter(F.col("status") == "Cancelled").select(F.col("id").alias("key"))
-    removed, _ = cascades.cascade_delete(t, "reservation", keys, new_run_dir(spark, "cascade_delete"))
+    removed, _ = cascades.cascade_delete(t, cascades.requested_deletes(t.delete_request), new_run_dir(spark, "cascade_delete"))
     return removed
 
 
 def blocked_deletes(spark: SparkSession, root: str) -> DataFrame:
-    """Which airlines could not be removed today, and what holds each back."""
+    """Which of the delivered delete requests cannot be carried out, and what holds each back."""
     t = load_tables(spark, root)
-    return cascades.blocked_deletes(t, "airline", t.airline.select(F.col("id").alias("key")))
+    return cascades.blocked_deletes(t, cascades.requested_deletes(t.delete_request))
 
 
 def nullify_references(spark: SparkSession, root: str) -> DataFrame:
@@ -488,8 +486,8 @@ def nullify_references(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cascade_key_update(spark: SparkSession, root: str) -> DataFrame:
-    """Move every passenger id into a new id range; bookers are refused."""
+    """Give people the ids delivered for them, wherever they are referred to; bookers are refused."""
     t = load_tables(spark, root)
-    mapping = t.passenger.select(F.col("id").alias("old_key"), (F.col("id") + PASSENGER_ID_SHIFT).alias("new_key"))
+    mapping = cascades.latest_key_changes(t.passenger_key_change)
     counts, _ = cascades.cascade_key_update(t, "passenger", mapping, new_run_dir(spark, "cascade_key_update"))
     return counts

@@ -44,63 +44,70 @@ def _key(table: str) -> str:
     return "code" if table == "city_code" else "id"
 
 
-def doomed_rows(t: Tables, table: str, keys: DataFrame) -> dict[str, DataFrame]:
-    """Per table, the rows a delete of ``keys`` (one column ``key``) removes:
-    columns ``id`` (the row's key) and ``root`` (the requested key it descends from)."""
-    if table not in DELETABLE:
-        raise ValueError(f"cannot delete from {table}")
-    roots = keys.select(F.col("key").alias("root")).distinct()
-    doomed: dict[str, DataFrame] = {
-        table: t.raw(table).select(F.col(_key(table)).alias("id")).join(
-            roots, F.col("id") == F.col("root"))
-    }
-    for child in TOPOLOGICAL_ORDER:
-        parts = [doomed[child]] if child in doomed else []
-        for c, column, parent in CASCADE_EDGES:
-            if c == child and parent in doomed:
-                parts.append(
-                    t.raw(child).select(F.col("id"), F.col(column).alias("_p"))
-                    .join(doomed[parent].select(F.col("id").alias("_p"), "root"), "_p").select("id", "root")
-                )
+def _kept(df: DataFrame, label: str) -> DataFrame:
+    """``df`` stored once in the shared work folder, for use by several later steps."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def doomed_rows(t: Tables, requests: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Per table, the rows that deleting all ``requests`` together removes.
+
+    ``requests`` maps table names to the requested keys (one column ``key``).  A row has
+    ``id`` (its key) and the request it descends from: ``root_table`` and ``root``, the
+    key as text; a row below several requests appears once for each."""
+    unknown = set(requests) - DELETABLE
+    if unknown:
+        raise ValueError(f"cannot delete from {', '.join(sorted(unknown))}")
+    doomed: dict[str, DataFrame] = {}
+    for name in TOPOLOGICAL_ORDER:
+        parts = []
+        if name in requests:
+            asked = requests[name].select(F.col("key").alias("id")).distinct()
+            known = t.raw(name).select(F.col(_key(name)).alias("id")).join(asked, "id", "left_semi")
+            parts.append(known.select("id", F.lit(name).alias("root_table"), F.col("id").cast("string").alias("root")))
+        for child, column, parent in CASCADE_EDGES:
+            if child == name and parent in doomed:
+                above = doomed[parent].withColumnRenamed("id", "_p")
+                parts.append(t.raw(name).select("id", F.col(column).alias("_p")).join(above, "_p").drop("_p"))
         if parts:
-            doomed[child] = reduce(DataFrame.unionByName, parts).distinct()
+            doomed[name] = _kept(reduce(DataFrame.unionByName, parts).distinct(), f"doomed-{name}")
     return doomed
 
 
-def blocked_deletes(t: Tables, table: str, keys: DataFrame) -> DataFrame:
+def blocked_deletes(t: Tables, requests: dict[str, DataFrame]) -> DataFrame:
     """Requested keys whose delete a restricting key forbids, as in :func:`_blocked_once`.
 
     Rows below a blocked key survive and may hold back others, so the check is repeated
     over the keys left until it blocks none."""
-    return _settled(t, table, keys)[1]
+    return _settled(t, requests)[1]
 
 
-def _settled(t: Tables, table: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The keys (column key) that may be deleted together, and all that are blocked."""
-    spark, allowed, blocked = t.spark, keys.select("key").distinct(), []
+def _settled(t: Tables, requests: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
+    """What the requests that may be carried out together remove, and all blocked requests."""
+    allowed, blocked = {name: keys.select("key").distinct() for name, keys in requests.items()}, []
     while True:
-        path = new_run_dir(spark, "blocked")
-        _blocked_once(t, table, allowed).write.parquet(path)
-        found = spark.read.parquet(path)
+        doomed = doomed_rows(t, allowed)
+        found = _kept(_blocked_once(t, doomed), "blocked")
         blocked.append(found)
-        if found.isEmpty():
-            return allowed, reduce(DataFrame.unionByName, blocked)
-        rest = allowed.join(found.select(F.col("key").alias("_b")).distinct(), F.col("key").cast("string") == F.col("_b"), "left_anti")
-        path = new_run_dir(spark, "allowed")
-        rest.write.parquet(path)
-        allowed = spark.read.parquet(path)
-
-
-def _blocked_once(t: Tables, table: str, keys: DataFrame) -> DataFrame:
-    """Keys blocked if all of ``keys`` were to go.
-
-    A delete is blocked when a row outside the whole request's cascade would
-    be left pointing at a removed row through a restricting key: a flight at a
-    removed city, a booking by a removed passenger, a removed airline's
-    baggage option, or a surviving traveller's order of a removed airline's
-    meal.  Columns: table_name, key, blocked_by (the restricting reference).
+        names = [r.table_name for r in found.select("table_name").distinct().collect()]
+        if not names:
+            return doomed, reduce(DataFrame.unionByName, blocked)
+        for name in names:
+            held = found.where(F.col("table_name") == name).select(F.col("key").alias("_b")).distinct()
+            allowed[name] = _kept(allowed[name].join(held, F.col("key").cast("string") == F.col("_b"), "left_anti"), "allowed")
+
+
+def _blocked_once(t: Tables, doomed: dict[str, DataFrame]) -> DataFrame:
+    """Requests blocked if all ``doomed`` rows were to go.
+
+    A delete is blocked when a row outside the whole deletion would be left pointing at a
+    removed row through a restricting key: a flight at a removed city, a booking by a
+    removed passenger, a removed airline's baggage option, or a surviving traveller's
+    order of a removed airline's meal.  A person can thus go together with all bookings
+    they made.  Columns: table_name, key, blocked_by (the restricting reference).
     """
-    doomed = doomed_rows(t, table, keys)
     blocks: list[DataFrame] = []
 
     def survivors(name: str) -> DataFrame:
@@ -109,25 +116,24 @@ def _blocked_once(t: Tables, table: str, keys: DataFrame) -> DataFrame:
             rows = rows.join(doomed[name].select(F.col("id").alias(_key(name))).distinct(), _key(name), "left_anti")
         return rows
 
+    def block(rows: DataFrame, column: str, refs: DataFrame, restriction: str) -> None:
+        held = rows.join(refs, column, "left_semi").select("root_table", "root").distinct()
+        blocks.append(held.select(F.col("root_table").alias("table_name"), F.col("root").alias("key"), F.lit(restriction).alias("blocked_by")))
+
     if "city_code" in doomed:
         for column in ("departure_city_code", "arrival_city_code"):
-            refs = survivors("flight").select(F.col(column).alias("id")).distinct()
-            blocks.append(doomed["city_code"].join(refs, "id", "left_semi").select("root", F.lit(f"flight.{column}").alias("blocked_by")))
+            block(doomed["city_code"], "id", survivors("flight").select(F.col(column).alias("id")).distinct(), f"flight.{column}")
     if "passenger" in doomed:
         refs = survivors("reservation").select(F.col("reservation_made_by").alias("id")).distinct()
-        blocks.append(doomed["passenger"].join(refs, "id", "left_semi").select("root", F.lit("reservation.reservation_made_by").alias("blocked_by")))
+        block(doomed["passenger"], "id", refs, "reservation.reservation_made_by")
     if "airline" in doomed:
-        with_bags = t.airline.filter(F.size("baggage_options") > 0).select("id")
-        blocks.append(doomed["airline"].join(with_bags, "id", "left_semi").select(
-            "root", F.lit("additional_checked_baggage.airline_id").alias("blocked_by")))
-        meals = t.airline_meal.select(F.col("id").alias("meal_id"), F.col("airline_id").alias("id")).join(
-            doomed["airline"], "id").select("meal_id", "root")
+        block(doomed["airline"], "id", t.airline.filter(F.size("baggage_options") > 0).select("id"), "additional_checked_baggage.airline_id")
+        meals = t.airline_meal.select(F.col("id").alias("meal_id"), F.col("airline_id").alias("id")).join(doomed["airline"], "id")
         ordered = survivors("reservation_passenger").select(F.explode("meals.meal_id").alias("meal_id")).distinct()
-        blocks.append(meals.join(ordered, "meal_id", "left_semi").select("root", F.lit("reservation_meal.meal_id").alias("blocked_by")))
+        block(meals, "meal_id", ordered, "reservation_meal.meal_id")
     if not blocks:
         return t.spark.createDataFrame([], "table_name string, key string, blocked_by string")
-    return reduce(DataFrame.unionByName, blocks).distinct().select(
-        F.lit(table).alias("table_name"), F.col("root").cast("string").alias("key"), "blocked_by")
+    return reduce(DataFrame.unionByName, blocks).distinct()
 
 
 def _drop_elements_by_join(df: DataFrame, list_col: str, field: str, removed: DataFrame) -> DataFrame:
@@ -149,16 +155,16 @@ def _drop_elements_by_join(df: DataFrame, list_col: str, field: str, removed: Da
     )
 
 
-def cascade_delete(t: Tables, table: str, keys: DataFrame, dest: str) -> tuple[DataFrame, Tables]:
-    """Delete ``keys`` of ``table`` and everything that cascades from them,
-    skipping requested keys that a restricting key blocks.
+def cascade_delete(t: Tables, requests: dict[str, DataFrame], dest: str) -> tuple[DataFrame, Tables]:
+    """Delete the requested keys of any tables, all at once, with everything that cascades
+    from them, skipping requests that a restricting key blocks.
 
-    Set-null references to removed passengers and age bands are cleared, and
+    ``requests`` maps table names to keys (one column ``key``).  Set-null references to
+    removed passengers and age bands are cleared, and
     list entries naming a removed cabin, service or age band are dropped.
     Returns per table the number of rows removed, and the new snapshot.
     """
-    allowed, _ = _settled(t, table, keys)
-    doomed = doomed_rows(t, table, allowed)
+    doomed, _ = _settled(t, requests)
     changed: dict[str, DataFrame] = {}
     removed_counts = []
     for name, rows in doomed.items():
@@ -311,8 +317,8 @@ def cascade_key_update(t: Tables, table: str, mapping: DataFrame, dest: str) ->
     every row referencing them through a cascading or set-null key.
 
     A mapping is refused when a restricting key references the old key (a baggage
-    option its airline's), or when the new key is NULL, already exists or is given to
-    two rows.  References held inside nested lists follow
+    option its airline's), when the new key is NULL, already exists or is given to
+    two rows, or when one key is to become several.  References held inside nested lists follow
     too: price-list entries and service orders naming a re-keyed service,
     cabin or band, and refunds to a re-keyed passenger.  Returns per (table, column) the number of
     values rewritten, with refused mappings reported as table_name 'refused',
@@ -320,18 +326,19 @@ def cascade_key_update(t: Tables, table: str, mapping: DataFrame, dest: str) ->
     """
     key = _key(table)
     parent = t.raw(table)
-    m = mapping.select("old_key", "new_key").dropDuplicates(["old_key"])
+    m = _kept(mapping.select("old_key", "new_key").distinct(), "key-changes")
     shared = m.groupBy("new_key").count().where("count > 1").select("new_key")
+    torn = m.groupBy("old_key").count().where("count > 1").select("old_key")
     refused_parts = [m.join(parent.select(F.col(key).alias("new_key")), "new_key", "left_semi"), m.join(shared, "new_key", "left_semi"),
-                     m.where("new_key is null").select("new_key", "old_key")]
+                     m.where("new_key is null").select("new_key", "old_key"), m.join(torn, "old_key", "left_semi")]
     if table == "airline":
         with_bags = parent.where(F.size("baggage_options") > 0).select(F.col("id").alias("old_key"))
         refused_parts.append(m.join(with_bags, "old_key", "left_semi"))
     for child, column in UPDATE_RESTRICTORS.get(table, []):
         refs = t.raw(child).select(F.col(column).alias("old_key")).distinct()
         refused_parts.append(m.join(refs, "old_key", "left_semi"))
-    refused = reduce(DataFrame.unionByName, refused_parts).distinct()
-    ok = m.join(refused.select("old_key"), "old_key", "left_anti")
+    refused = _kept(reduce(DataFrame.unionByName, refused_parts).select("old_key").distinct(), "refused-keys")
+    ok = _kept(m.join(refused, "old_key", "left_anti"), "new-keys")
 
     def rewrite(df: DataFrame, column: str) -> DataFrame:
         joined = df.join(ok.withColumnRenamed("old_key", "_old"), F.col(column) == F.col("_old"), "left")
@@ -357,3 +364,16 @@ def cascade_key_update(t: Tables, table: str, mapping: DataFrame, dest: str) ->
         F.lit("refused").alias("table_name"), F.lit(key).alias("column_name"), "values_rewritten")
     tables = write_snapshot(t, changed, dest)
     return reduce(DataFrame.unionByName, counts + [refused_rows]), tables
+
+
+def latest_key_changes(changes: DataFrame) -> DataFrame:
+    """(old_key, new_key) from delivered changes of passenger ids.  Of several changes of one
+    person the one with the highest change_id counts, even if its new id is NULL."""
+    newest = F.max(F.struct("change_id", "new_passenger_id")).alias("c")
+    return changes.groupBy(F.col("passenger_id").alias("old_key")).agg(newest).select("old_key", F.col("c.new_passenger_id").alias("new_key"))
+
+
+def requested_deletes(requests: DataFrame) -> dict[str, DataFrame]:
+    """Delivered delete requests as keys per table; a request names one row of one table."""
+    named = ["airline", "aircraft", "flight", "passenger", "reservation"]
+    return {n: requests.select(F.col(f"{n}_id").alias("key")).where("key is not null").distinct() for n in named}

@@ -105,6 +105,10 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("departure_city_code", STR), ("arrival_city_code", STR), ("departure_date_time", TS),
         ("arrival_date_time", TS), ("duration", INT), ("available_seats", INT), ("changed_at", TS),
     ),
+    "delete_request": _struct(
+        ("request_id", LONG), ("airline_id", LONG), ("aircraft_id", LONG), ("flight_id", LONG), ("passenger_id", LONG), ("reservation_id", LONG),
+    ),
+    "passenger_key_change": _struct(("change_id", LONG), ("passenger_id", LONG), ("new_passenger_id", LONG)),
 }
 
 BOOKING_TABLES = [
@@ -113,7 +117,7 @@ BOOKING_TABLES = [
 ]
 RAW_TABLES = BOOKING_TABLES + ["booking_request"]
 # Deliveries that change the booking tables; an export may lack them.
-DELIVERY_TABLES = ["new_booking", "flight_change"]
+DELIVERY_TABLES = ["new_booking", "flight_change", "delete_request", "passenger_key_change"]
 
 
 @dataclass(frozen=True)

@@ -37,10 +37,9 @@ def test_each_planted_violation_is_found(spark):
 
 def test_blocked_deletes_and_cascade(spark, micro):
     airlines = micro.airline.select(F.col("id").alias("key"))
-    blocked = {(r.key, r.blocked_by) for r in cascades.blocked_deletes(micro, "airline", airlines).collect()}
+    blocked = {(r.key, r.blocked_by) for r in cascades.blocked_deletes(micro, {"airline": airlines}).collect()}
     assert ("11", "additional_checked_baggage.airline_id") in blocked
-    removed, after = cascades.cascade_delete(
-        micro, "reservation", spark.createDataFrame([(3001,)], "key bigint"), tempfile.mkdtemp() + "/snap")
+    removed, after = cascades.cascade_delete(micro, {"reservation": spark.createDataFrame([(3001,)], "key bigint")}, tempfile.mkdtemp() + "/snap")
     assert dict(tuple(r) for r in removed.collect()) == {
         "reservation": 1, "reservation_flight": 1, "reservation_passenger": 2}
     assert audits.audit_foreign_keys(after).count() == 0
@@ -70,7 +69,7 @@ def test_cascade_key_update_refuses_restricted_keys(spark, micro):
 
 def test_deleting_a_band_drops_its_prices_and_clears_references(spark, micro):
     keys = spark.createDataFrame([(2,)], "key bigint")
-    removed, after = cascades.cascade_delete(micro, "age_category", keys, tempfile.mkdtemp() + "/snap")
+    removed, after = cascades.cascade_delete(micro, {"age_category": keys}, tempfile.mkdtemp() + "/snap")
     assert dict(tuple(r) for r in removed.collect()) == {"age_category": 1}
     assert {r.id: r.age_category_id for r in after.passenger.collect()} == {101: 3, 102: None}
     prices = {p.id for a in after.airline.collect() for p in a.age_prices}
@@ -80,7 +79,7 @@ def test_deleting_a_band_drops_its_prices_and_clears_references(spark, micro):
 
 def test_deleting_a_cabin_removes_its_fares_and_travellers(spark, micro):
     keys = spark.createDataFrame([(1,)], "key bigint")
-    removed, after = cascades.cascade_delete(micro, "cabin_class", keys, tempfile.mkdtemp() + "/snap")
+    removed, after = cascades.cascade_delete(micro, {"cabin_class": keys}, tempfile.mkdtemp() + "/snap")
     assert dict(tuple(r) for r in removed.collect()) == {"cabin_class": 1, "reservation_passenger": 3}
     assert {f.class_id for a in after.airline.collect() for f in a.fares} == {2, 3}
     assert after.reservation_passenger.count() == 0
@@ -89,9 +88,9 @@ def test_deleting_a_cabin_removes_its_fares_and_travellers(spark, micro):
 
 def test_a_booker_cannot_be_deleted(spark, micro):
     keys = spark.createDataFrame([(101,)], "key bigint")
-    blocked = [tuple(r) for r in cascades.blocked_deletes(micro, "passenger", keys).collect()]
+    blocked = [tuple(r) for r in cascades.blocked_deletes(micro, {"passenger": keys}).collect()]
     assert blocked == [("passenger", "101", "reservation.reservation_made_by")]
-    removed, after = cascades.cascade_delete(micro, "passenger", keys, tempfile.mkdtemp() + "/snap")
+    removed, after = cascades.cascade_delete(micro, {"passenger": keys}, tempfile.mkdtemp() + "/snap")
     assert removed.collect() == [] or all(r.rows_removed == 0 for r in removed.collect())
     assert after.passenger.count() == 2
 
@@ -112,3 +111,34 @@ def test_key_update_follows_nested_references(spark, micro):
     refunds = [f.passenger_id for r in after.reservation.collect() for c in r.cancellations for f in c.refunds]
     assert refunds == [9102]
     assert audits.audit_foreign_keys(after).count() == 0
+
+
+def test_a_person_goes_together_with_the_bookings_they_made(spark, micro):
+    """Passenger 101 made booking 3001 and 102 made 3002, which holds a refund to 102."""
+    keys = lambda *ids: spark.createDataFrame([(i,) for i in ids], "key bigint")
+    both = {"passenger": keys(101, 102), "reservation": keys(3001, 9999)}
+    assert [tuple(r) for r in cascades.blocked_deletes(micro, both).collect()] == [("passenger", "102", "reservation.reservation_made_by")]
+    removed, after = cascades.cascade_delete(micro, both, tempfile.mkdtemp() + "/snap")
+    # Traveller 5003 is passenger 101 on the booking that stays.
+    assert dict(tuple(r) for r in removed.collect()) == {"passenger": 1, "reservation": 1, "reservation_flight": 1, "reservation_passenger": 3}
+    assert [r.id for r in after.passenger.collect()] == [102] and [r.id for r in after.reservation.collect()] == [3002]
+    assert audits.audit_foreign_keys(after).count() == 0
+
+
+def test_a_blocked_request_can_block_another(spark, micro):
+    """Airline 11 is held back by its baggage options, so its flight keeps New York."""
+    requests = {"airline": spark.createDataFrame([(11,), (12,)], "key bigint"), "city_code": spark.createDataFrame([("NYC",)], "key string")}
+    blocked = {(r.table_name, r.key) for r in cascades.blocked_deletes(micro, requests).collect()}
+    assert blocked == {("airline", "11"), ("airline", "12"), ("city_code", "NYC")}
+
+
+def test_repeated_key_changes_have_one_outcome(spark):
+    changes = spark.createDataFrame([(1, 5, 50), (3, 5, 70), (2, 5, 60), (4, 6, 61), (5, 6, None)], "change_id long, passenger_id long, new_passenger_id long")
+    assert {tuple(r) for r in cascades.latest_key_changes(changes).collect()} == {(5, 70), (6, None)}
+
+
+def test_a_key_that_is_to_become_two_is_refused(spark, micro):
+    mapping = spark.createDataFrame([(3, 30), (3, 31), (2, 20), (2, 20)], "old_key bigint, new_key bigint")
+    counts, after = cascades.cascade_key_update(micro, "age_category", mapping, tempfile.mkdtemp() + "/snap")
+    assert {r.table_name: r.values_rewritten for r in counts.collect()}["refused"] == 1
+    assert {r.id for r in after.age_category.collect()} == {1, 20, 3, 4} and {r.id: r.age_category_id for r in after.passenger.collect()} == {101: 3, 102: 20}

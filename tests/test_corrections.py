@@ -40,7 +40,7 @@ def test_deleting_every_airline_leaves_no_orphans(spark, data_dir):
     t = load_tables(spark, f"{data_dir}/sf0.001")
     count = lambda tables: {tuple(r)[:-1]: r[-1] for r in audits.audit_foreign_keys(tables).groupBy("table_name", "rule").count().collect()}
     before = count(t)
-    _, after = cascades.cascade_delete(t, "airline", t.airline.select(F.col("id").alias("key")), tempfile.mkdtemp() + "/snap")
+    _, after = cascades.cascade_delete(t, {"airline": t.airline.select(F.col("id").alias("key"))}, tempfile.mkdtemp() + "/snap")
     assert all(n <= before.get(k, 0) for k, n in count(after).items())
 
 
