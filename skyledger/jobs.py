@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import audits, bookings, cascades, constrained_load as loading, deliveries, estimates, layout, pricing, recommendations, reports, seating, service_desk
+from skyledger.operators import audits, bookings, cascades, changes, constrained_load as loading, deliveries, estimates, layout, pricing, recommendations, reports, seating, service_desk
 from skyledger.session import new_run_dir
 from skyledger.sources import ingest
 from skyledger.sources.snapshot import write_snapshot
@@ -283,6 +283,13 @@ def request_batch(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- recommendations
 
+def store_request_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Process one delivery of the request feed by storing only what it adds and changes;
+    the rows added and changed per table."""
+    t = load_tables(spark, root)
+    return changes.row_changes(t, bookings.request_batch(t, new_run_dir(spark, "request_changes")).tables)
+
+
 def new_booking_batch(spark: SparkSession, root: str) -> DataFrame:
     """Enter delivered bookings with their legs and travellers; the outcome per order."""
     return deliveries.new_booking_batch(load_tables(spark, root), new_run_dir(spark, "new_booking_batch")).result
@@ -338,16 +345,14 @@ def refresh_flight_counts(spark: SparkSession, root: str) -> DataFrame:
     """Summary of flights before the December 2026 schedule load, refreshed with
     the flights departing from then on and with the flights withdrawn for
     negative free seats.  The result is stored as the summary's next version."""
-    t = load_tables(spark, root)
+    t, first = load_tables(spark, root), f"{new_run_dir(spark, 'flight_counts')}/summary"
     cut = F.lit(REFRESH_CUTOFF).cast("timestamp_ntz")
     old = t.flight.filter(F.col("departure_date_time") < cut)
     inserted = t.flight.filter(F.col("departure_date_time") >= cut)
     deleted = t.flight.filter(F.col("available_seats") < 0)
-    stored = layout.materialize_flight_counts(t, f"{new_run_dir(spark, 'flight_counts')}/summary", old)
-    refreshed = layout.refresh_flight_counts(t, stored, inserted, deleted, previous_aircraft=t.aircraft)
-    path = f"{new_run_dir(spark, 'flight_counts')}/summary"
-    refreshed.write.parquet(path)
-    return spark.read.parquet(path)
+    stored = layout.materialize_flight_counts(t, first, old)
+    refreshed = layout.refresh_flight_counts(t, stored, inserted, deleted, previous_aircraft=layout.counted_aircraft(spark, first))
+    return layout.store_flight_counts(t, refreshed, f"{new_run_dir(spark, 'flight_counts')}/summary")
 
 
 def stored_flight_counts(spark: SparkSession, root: str) -> DataFrame:

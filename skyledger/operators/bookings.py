@@ -11,7 +11,8 @@ request (same ``request_id``) counts once; a refused request carries a
 ``reason`` and changes nothing.
 
 A batch first writes its decisions, then derives every changed table from that
-stored copy and commits a new snapshot (see :mod:`skyledger.sources.snapshot`);
+stored copy and commits a new snapshot (see :mod:`skyledger.sources.snapshot`), of which
+only changed and new rows are written;
 the input snapshot is never rewritten, and a lost executor recomputes the same
 ids because every step is deterministic.
 """
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.timefn import add_years, boundaries_crossed
-from skyledger.operators.changes import conform, update_rows
+from skyledger.operators.changes import changed_rows, conform
 from skyledger.operators.ids import assign_ids, next_id, next_ids
 from skyledger.sources.snapshot import commit_snapshot, write_snapshot
 from skyledger.sources.tables import Tables
@@ -92,30 +93,24 @@ def decide_payments(t: Tables, requests: DataFrame | None = None) -> DataFrame:
 
 
 def apply_payments(t: Tables, decided: DataFrame, staging: str | None = None) -> dict[str, DataFrame]:
-    """Changed tables for accepted payments: new payment rows, Confirmed status, new tickets."""
+    """Changed rows for accepted payments: new payments, Confirmed status, new tickets."""
     ok = decided.filter("accepted")
     last = next_ids(t.reservation, payment=F.col("payments.id"))["payment"]
     pays = assign_ids(ok, "request_id", last, "payment_id").select(
         "reservation_id",
         F.struct(F.col("payment_id").alias("id"), "amount", F.col("requested_at").alias("payment_date")).alias("_p"),
     )
-    res = t.reservation.join(pays.withColumnRenamed("reservation_id", "id"), "id", "left").select(
-        *[F.when(F.col("_p").isNotNull(), F.lit(CONFIRMED)).otherwise(F.col("status")).alias("status")
-          if c == "status" else
-          (F.when(F.col("_p").isNotNull(), F.concat("payments", F.array("_p"))).otherwise(F.col("payments")).alias("payments")
-           if c == "payments" else F.col(c))
-          for c in t.reservation.columns]
-    )
+    res = t.reservation.join(pays.withColumnRenamed("reservation_id", "id"), "id").withColumns(
+        {"status": F.lit(CONFIRMED), "payments": F.concat("payments", F.array("_p"))}).select(*t.reservation.columns)
     return {"reservation": res, "reservation_passenger": issue_tickets(t, ok.select("reservation_id"), staging)}
 
 
 def issue_tickets(t: Tables, bookings: DataFrame, staging: str | None = None) -> DataFrame:
-    """The traveller table with one new ticket (not checked in, seat not assigned)
-    for each distinct traveller on every leg of ``bookings`` (a reservation_id
-    column).  New ticket ids follow every existing one.
+    """The travellers on every leg of ``bookings`` (a reservation_id column), each with one
+    new ticket (not checked in, seat not assigned).  New ticket ids follow every existing one.
 
     With ``staging`` the travellers to ticket are stored there first, so
-    numbering them and rewriting the traveller table read that small stored
+    numbering them and finding their rows read that small stored
     set instead of joining the traveller table again.
     """
     legs = _booking_legs(t).join(bookings.select("reservation_id").distinct(), "reservation_id")
@@ -128,10 +123,8 @@ def issue_tickets(t: Tables, bookings: DataFrame, staging: str | None = None) ->
         F.struct(F.col("ticket_id").alias("id"), F.lit(False).alias("check_in_status"),
                  F.lit(NOT_ASSIGNED_SEAT).alias("seat_number")).alias("_t"),
     )
-    return t.reservation_passenger.join(tickets, "id", "left").select(
-        *[F.when(F.col("_t").isNotNull(), F.concat("tickets", F.array("_t"))).otherwise(F.col("tickets")).alias("tickets")
-          if c == "tickets" else F.col(c) for c in t.reservation_passenger.columns]
-    )
+    with_ticket = t.reservation_passenger.join(tickets, "id").withColumn("tickets", F.concat("tickets", F.array("_t")))
+    return with_ticket.select(*t.reservation_passenger.columns)
 
 
 PAYMENT_COLUMNS = ["request_id", "reservation_id", "accepted", "reason", "tickets_issued"]
@@ -140,7 +133,7 @@ PAYMENT_COLUMNS = ["request_id", "reservation_id", "accepted", "reason", "ticket
 def payment_batch(t: Tables, dest: str, requests: DataFrame | None = None) -> BatchResult:
     """Pay pending bookings, confirm them and issue a ticket to every traveller."""
     decided = _materialize(decide_payments(t, requests), f"{dest}/_decisions/payment")
-    tables = write_snapshot(t, apply_payments(t, decided, f"{dest}/_decisions/ticketed"), dest)
+    tables = write_snapshot(t, {}, dest, changed=apply_payments(t, decided, f"{dest}/_decisions/ticketed"))
     return BatchResult(decided.select(*PAYMENT_COLUMNS), tables)
 
 
@@ -199,7 +192,7 @@ def decide_cancellations(t: Tables, requests: DataFrame | None = None) -> DataFr
 
 
 def apply_cancellations(t: Tables, decided: DataFrame) -> dict[str, DataFrame]:
-    """Changed tables: cancellation (and refund) rows and Cancelled status on bookings,
+    """Changed rows: cancellations (and refunds) and Cancelled status on bookings,
     credit balances, and free seats on the flights of cancelled bookings."""
     ok = decided.filter("accepted")
     last = next_ids(
@@ -225,13 +218,8 @@ def apply_cancellations(t: Tables, decided: DataFrame) -> dict[str, DataFrame]:
             ))).otherwise(F.array().cast("array<struct<id:bigint,passenger_id:bigint,amount:decimal(10,2),expiration_date:date>>")).alias("refunds"),
         ).alias("_c"),
     )
-    res = t.reservation.join(entries, "id", "left").select(
-        *[F.when(F.col("_c").isNotNull(), F.lit(CANCELLED)).otherwise(F.col("status")).alias("status")
-          if c == "status" else
-          (F.when(F.col("_c").isNotNull(), F.concat("cancellations", F.array("_c"))).otherwise(F.col("cancellations")).alias("cancellations")
-           if c == "cancellations" else F.col(c))
-          for c in t.reservation.columns]
-    )
+    res = t.reservation.join(entries, "id").withColumns(
+        {"status": F.lit(CANCELLED), "cancellations": F.concat("cancellations", F.array("_c"))}).select(*t.reservation.columns)
     pas = credit_refunds(t, ok.filter(F.col("credited_account_id").isNotNull()).select(
         F.col("credited_account_id").alias("account_id"), F.col("refund_amount").alias("amount")))
     flights = release_seats(t, ok.select("reservation_id"))
@@ -239,20 +227,15 @@ def apply_cancellations(t: Tables, decided: DataFrame) -> dict[str, DataFrame]:
 
 
 def credit_refunds(t: Tables, refunds: DataFrame) -> DataFrame:
-    """The passenger table with refunds (account_id, amount) added to those credit
-    balances.  Several refunds to one account add up; no account is opened."""
+    """The passengers who get refunds (account_id, amount), with those credit balances raised.  Several refunds to one account add up; no account is opened."""
     credit = refunds.groupBy(F.col("account_id").alias("credited_account_id")).agg(F.sum("amount").alias("_amount"))
     credit_by_passenger = credit.join(
         t.credit_account.select(F.col("id").alias("credited_account_id"), "passenger_id"), "credited_account_id"
     ).groupBy("passenger_id").agg(F.map_from_entries(F.collect_list(F.struct("credited_account_id", "_amount"))).alias("_credit"))
-    return t.passenger.join(credit_by_passenger.withColumnRenamed("passenger_id", "id"), "id", "left").select(
-        *[F.when(F.col("_credit").isNotNull(), F.transform(
-            "credit_accounts",
-            lambda a: F.struct(a["id"].alias("id"),
-                               (a["balance"] + F.coalesce(F.col("_credit")[a["id"]], F.lit(0))).cast("decimal(12,2)").alias("balance")),
-        )).otherwise(F.col("credit_accounts")).alias("credit_accounts")
-          if c == "credit_accounts" else F.col(c) for c in t.passenger.columns]
-    )
+    raised = lambda a: F.struct(
+        a["id"].alias("id"), (a["balance"] + F.coalesce(F.try_element_at("_credit", a["id"]), F.lit(0))).cast("decimal(12,2)").alias("balance"))
+    return t.passenger.join(credit_by_passenger.withColumnRenamed("passenger_id", "id"), "id").withColumn(
+        "credit_accounts", F.transform("credit_accounts", raised)).select(*t.passenger.columns)
 
 
 def seat_releases(t: Tables, bookings: DataFrame) -> DataFrame:
@@ -262,13 +245,11 @@ def seat_releases(t: Tables, bookings: DataFrame) -> DataFrame:
 
 
 def release_seats(t: Tables, bookings: DataFrame) -> DataFrame:
-    """The flight table with the travellers of ``bookings`` returned to free seats
+    """The flights of ``bookings`` with their travellers returned to free seats
     (no cap at the aircraft's size; lap travellers count)."""
     rel = seat_releases(t, bookings).withColumnRenamed("flight_id", "id")
-    return t.flight.join(rel, "id", "left").select(
-        *[(F.col("available_seats") + F.coalesce("seats_released", F.lit(0))).cast("int").alias("available_seats")
-          if c == "available_seats" else F.col(c) for c in t.flight.columns]
-    )
+    return t.flight.join(rel, "id").withColumn(
+        "available_seats", (F.col("available_seats") + F.col("seats_released")).cast("int")).select(*t.flight.columns)
 
 
 CANCELLATION_COLUMNS = [
@@ -280,7 +261,7 @@ CANCELLATION_COLUMNS = [
 def cancellation_batch(t: Tables, dest: str, requests: DataFrame | None = None) -> BatchResult:
     """Cancel bookings, release their seats, refund early cancellations to the booker."""
     decided = _materialize(decide_cancellations(t, requests), f"{dest}/_decisions/cancel")
-    tables = write_snapshot(t, apply_cancellations(t, decided), dest)
+    tables = write_snapshot(t, {}, dest, changed=apply_cancellations(t, decided))
     return BatchResult(decided.select(*CANCELLATION_COLUMNS), tables)
 
 
@@ -326,11 +307,9 @@ def rebooking_batch(t: Tables, dest: str, requests: DataFrame | None = None) ->
     decided = _materialize(check_rebookings(t, requests_of_kind(t, "rebook", requests)), f"{dest}/_decisions/rebook")
     moves = decided.filter("accepted").groupBy("reservation_flight_id").agg(
         F.max_by("new_flight_id", "request_id").alias("_new_flight"))
-    rf = t.reservation_flight.join(moves.withColumnRenamed("reservation_flight_id", "id"), "id", "left").select(
-        *[F.when(F.col("_new_flight").isNotNull(), F.col("_new_flight")).otherwise(F.col("flight_id")).alias("flight_id")
-          if c == "flight_id" else F.col(c) for c in t.reservation_flight.columns]
-    )
-    tables = write_snapshot(t, {"reservation_flight": rf}, dest)
+    moved = t.reservation_flight.join(moves.withColumnRenamed("reservation_flight_id", "id"), "id").where("_new_flight <> flight_id")
+    legs = moved.withColumn("flight_id", F.col("_new_flight")).select(*t.reservation_flight.columns)
+    tables = write_snapshot(t, {}, dest, changed={"reservation_flight": legs})
     return BatchResult(decided, tables)
 
 
@@ -398,11 +377,8 @@ def status_change_seats(t: Tables, requests: DataFrame | None = None) -> DataFra
 def status_change_batch(t: Tables, dest: str, requests: DataFrame | None = None) -> BatchResult:
     """Release the seats of bookings whose status changes to Cancelled."""
     per_flight = _materialize(status_change_seats(t, requests), f"{dest}/_decisions/status_change")
-    flights = t.flight.join(per_flight.select(F.col("flight_id").alias("id"), "new_available_seats"), "id", "left").select(
-        *[F.coalesce("new_available_seats", "available_seats").alias("available_seats")
-          if c == "available_seats" else F.col(c) for c in t.flight.columns]
-    )
-    tables = write_snapshot(t, {"flight": flights}, dest)
+    _, flights = changed_rows(t, "flight", per_flight.select(F.col("flight_id").alias("id"), F.col("new_available_seats").alias("available_seats")))
+    tables = write_snapshot(t, {}, dest, changed={"flight": flights})
     return BatchResult(per_flight, tables)
 
 
@@ -423,13 +399,13 @@ def status_change_outcomes(t: Tables, requests: DataFrame | None = None) -> Data
 def apply_status_changes(t: Tables, requests: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Overwrite booking statuses from status-change requests (the highest request_id
     wins; old_status is not compared).  Returns the before/after images and the
-    rewritten reservation table."""
+    changed bookings."""
     req = requests_of_kind(t, "status_change", requests).filter(F.col("new_status").isNotNull())
     latest = req.groupBy(F.col("reservation_id").alias("id")).agg(
         F.max_by("new_status", "request_id").alias("status"),
         F.count(F.lit(1)).alias("changes_applied"),
     )
-    images, res = update_rows(t, "reservation", latest.select("id", "status"))
+    images, res = changed_rows(t, "reservation", latest.select("id", "status"))
     out = images.join(latest.select("id", "changes_applied"), "id").select(
         F.col("id").alias("reservation_id"), "status_before", "status_after",
         F.col("changes_applied").cast("long").alias("changes_applied"))
@@ -437,10 +413,10 @@ def apply_status_changes(t: Tables, requests: DataFrame | None = None) -> tuple[
 
 
 def status_merge_batch(t: Tables, dest: str, requests: DataFrame | None = None) -> BatchResult:
-    """Merge status changes into bookings and commit the rewritten bookings as a new snapshot."""
+    """Merge status changes into bookings and commit the changed bookings as a new snapshot."""
     images, res = apply_status_changes(t, requests)
     stored = _materialize(images, f"{dest}/_decisions/status_images")
-    tables = write_snapshot(t, {"reservation": res}, dest)
+    tables = write_snapshot(t, {}, dest, changed={"reservation": res})
     return BatchResult(stored, tables)
 
 

@@ -166,16 +166,17 @@ def cascade_delete(t: Tables, requests: dict[str, DataFrame], dest: str) -> tupl
     """
     doomed, _ = _settled(t, requests)
     changed: dict[str, DataFrame] = {}
-    removed_counts = []
+    removed, removed_counts = {}, []
     for name, rows in doomed.items():
-        ids = rows.select(F.col("id").alias(_key(name))).distinct()
-        changed[name] = t.raw(name).join(ids, _key(name), "left_anti")
+        ids = removed[name] = rows.select(F.col("id").alias(_key(name))).distinct()
         removed_counts.append(
             t.raw(name).join(ids, _key(name), "left_semi").agg(F.count(F.lit(1)).alias("rows_removed"))
             .select(F.lit(name).alias("table_name"), "rows_removed"))
 
     def current(name: str) -> DataFrame:
-        return changed.get(name, t.raw(name))
+        """The table's rows so far; only tables with changes beside the deletions get here."""
+        rows = changed.get(name, t.raw(name))
+        return rows.join(removed.pop(name), _key(name), "left_anti") if name in removed else rows
 
     gone = {name: rows.select("id").distinct() for name, rows in doomed.items()}
     if "cabin_class" in gone:
@@ -191,7 +192,7 @@ def cascade_delete(t: Tables, requests: dict[str, DataFrame], dest: str) -> tupl
         people = gone.get("passenger", t.spark.createDataFrame([], "id bigint"))
         pas, res = _nullified_tables(t, current("passenger"), current("reservation"), bands, people)
         changed["passenger"], changed["reservation"] = pas, res
-    tables = write_snapshot(t, changed, dest)
+    tables = write_snapshot(t, changed, dest, removed=removed)
     return reduce(DataFrame.unionByName, removed_counts), tables
 
 

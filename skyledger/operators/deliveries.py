@@ -125,14 +125,18 @@ def flight_change_batch(t: Tables, counts_path: str, dest: str) -> ScheduleUpdat
     """Apply a delivery of schedule changes to the flights and to the stored yearly counts.
 
     ``counts_path`` holds the summary of the flights as they are; only changed flights
-    are counted.  The next delivery starts from the returned snapshot and summary."""
+    are counted, unless an aircraft has moved to another airline since.  The next delivery starts from the returned snapshot and summary."""
     changes = _stored(last_changes(t), f"{dest}/_decisions/flight_change")
     flights, new = changed_flights(t, changes)
     old = t.flight.join(changes.select(F.col("flight_id").alias("id")), "id", "left_semi")
-    counts = layout.refresh_flight_counts(t, t.spark.read.parquet(counts_path), new, old)
+    if layout.aircraft_moved(layout.counted_aircraft(t.spark, counts_path), t.aircraft):
+        counts = layout.flight_counts(t, flights)
+    else:
+        counts = layout.refresh_flight_counts(t, t.spark.read.parquet(counts_path), new, old)
     path = f"{dest}/_flight_counts"
-    counts.write.mode("errorifexists").parquet(path)
-    return ScheduleUpdate(write_snapshot(t, {"flight": flights}, dest), path)
+    layout.store_flight_counts(t, counts, path)
+    gone = changes.where("operation = 'delete'").select(F.col("flight_id").alias("id"))
+    return ScheduleUpdate(write_snapshot(t, {}, dest, changed={"flight": new}, removed={"flight": gone}), path)
 
 
 def withdrawn_flight_rebooking(t: Tables) -> DataFrame:

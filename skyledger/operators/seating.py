@@ -82,7 +82,6 @@ def assign_seats(t: Tables, dest: str) -> BatchResult:
     new = seated.where("assigned").groupBy(F.col("traveller_id").alias("id")).agg(
         F.map_from_entries(F.collect_list(F.struct("ticket_id", "seat_number"))).alias("new"))
     with_seat = lambda k: k.withField("seat_number", F.coalesce(F.try_element_at("new", k["id"]), k["seat_number"]))
-    travellers = t.reservation_passenger.join(new, "id", "left").withColumn(
-        "tickets", F.when(F.col("new").isNull(), F.col("tickets")).otherwise(F.transform("tickets", with_seat)))
-    tables = write_snapshot(t, {"reservation_passenger": travellers.select(*t.reservation_passenger.columns)}, dest)
+    travellers = t.reservation_passenger.join(new, "id").withColumn("tickets", F.transform("tickets", with_seat))
+    tables = write_snapshot(t, {}, dest, changed={"reservation_passenger": travellers.select(*t.reservation_passenger.columns)})
     return BatchResult(seated.select("ticket_id", "flight_id", "class_id", "assigned", "seat_number"), tables)

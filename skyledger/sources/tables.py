@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyledger.schema import CHILD_BY_NAME, DELIVERY_TABLES, RAW_SCHEMAS, RAW_TABLES
+from skyledger.schema import CHILD_BY_NAME, DELIVERY_TABLES, PRIMARY_KEYS, RAW_SCHEMAS, RAW_TABLES
 
 MANIFEST = "_manifest"
+# Endings of folders that change what lies before them: whole new rows that replace those
+# with the same key, and keys of rows that are gone.
+CHANGED, REMOVED = ".changed.parquet", ".removed.parquet"
 
 
 class SchemaMismatch(ValueError):
@@ -34,24 +37,42 @@ def _strip_nullability(dt: T.DataType) -> str:
 
 
 def folders(path: str | list[str]) -> list[str]:
-    """The folders of one table: a single one, or an older one and what was appended."""
+    """The folders of one table: a single one, or an older one and what was appended,
+    changed and removed since, in that order of time."""
     return [path] if isinstance(path, str) else path
 
 
 def read_table(spark: SparkSession, path: str | list[str], name: str, verify: bool = False) -> DataFrame:
     """Read one raw table, from one folder or several, with its declared schema.
 
+    Changed and removed rows are merged in as they are read: each such folder takes the
+    keys it names out of what lies before it.  It is small beside the table, so Spark
+    broadcasts its keys and the table's own files are scanned without a shuffle.
+
     With ``verify`` the file's own footer schema is compared first and a
     mismatch raises ``SchemaMismatch`` instead of being cast silently.
     """
     declared = RAW_SCHEMAS[name]
     if verify:
-        stored = spark.read.parquet(*folders(path)).schema
+        stored = spark.read.parquet(*[p for p in folders(path) if not p.endswith(REMOVED)]).schema
         if _strip_nullability(stored) != _strip_nullability(declared):
             raise SchemaMismatch(
                 f"{name}: stored {stored.simpleString()} != declared {declared.simpleString()}"
             )
-    return spark.read.schema(declared).parquet(*folders(path))
+    rows, plain = None, []
+    for folder in [*folders(path), None]:
+        if folder and not folder.endswith((CHANGED, REMOVED)):
+            plain.append(folder)
+            continue
+        if plain:
+            read = spark.read.schema(declared).parquet(*plain)
+            rows, plain = read if rows is None else rows.unionByName(read), []
+        if folder:
+            key = PRIMARY_KEYS[name]
+            change = spark.read.schema(declared if folder.endswith(CHANGED) else T.StructType([declared[key]])).parquet(folder)
+            rows = rows.join(change.select(key), key, "left_anti").select(*declared.names)
+            rows = rows.unionByName(change) if folder.endswith(CHANGED) else rows
+    return rows
 
 
 def _explode_child(parent: DataFrame, parent_id: str, list_field: str, parent_key: str) -> DataFrame:
@@ -127,7 +148,7 @@ def open_snapshot(spark: SparkSession, root: str, verify: bool = False) -> Table
     The manifest is written by a Spark job, so it only becomes visible when
     that job commits; a snapshot whose writing failed cannot be opened.
     """
-    rows = spark.read.schema("table_name string, path string").json(f"{root.rstrip('/')}/{MANIFEST}").collect()
+    rows = spark.read.schema("table_name string, place int, path string").json(f"{root.rstrip('/')}/{MANIFEST}").collect()
     found: dict[str, list[str]] = {}
     for r in sorted(rows):
         found.setdefault(r.table_name, []).append(r.path)

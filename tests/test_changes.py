@@ -1,6 +1,11 @@
+import tempfile
+
 from pyspark.sql import functions as F
 
-from skyledger.operators import changes
+from skyledger.operators import bookings, changes
+from skyledger.sources.snapshot import compact, write_snapshot
+from skyledger.sources.tables import load_tables, open_snapshot
+from tests.micro import micro_with_requests, write_tables
 
 
 def test_append_fills_declared_defaults_and_keeps_explicit_nulls(spark, micro):
@@ -26,3 +31,38 @@ def test_update_returns_before_and_after_images(spark, micro):
         .select("id", F.col("total_seats").alias("available_seats"))
     _, table = changes.update_rows(micro, "flight", from_join)
     assert {r.id: r.available_seats for r in table.collect()} == {1001: 150, 1002: 200, 1003: 150, 1004: 200}
+
+
+def rows(df) -> list[tuple]:
+    return sorted(map(repr, df.collect()))
+
+
+def test_changes_are_merged_in_order_and_compacted(spark, micro):
+    base = tempfile.mkdtemp(prefix="merged-")
+    seats = lambda t, ids, n: t.flight.where(F.col("id").isin(ids)).withColumn("available_seats", F.lit(n)).select(*t.flight.columns)
+    one = write_snapshot(micro, {}, f"{base}/1", added={"flight": seats(micro, [1001], 1).withColumn("id", F.lit(1009).cast("long"))},
+                         changed={"flight": seats(micro, [1001, 1002], 5)}, removed={"flight": micro.flight.where("id = 1003")})
+    two = write_snapshot(one, {}, f"{base}/2", changed={"flight": seats(one, [1002, 1009], 7)})
+    expected = {1001: 5, 1002: 7, 1004: 250, 1009: 7}
+    after = open_snapshot(spark, f"{base}/2")
+    assert {r.id: r.available_seats for r in after.flight.collect()} == expected and two.flight.count() == 4
+    whole = compact(after, f"{base}/3")
+    assert rows(whole.flight) == rows(after.flight) and isinstance(whole.path("flight"), str)
+    assert after.path("flight")[0] == micro.path("flight")  # the stored files stay as they are
+
+
+def test_paying_one_booking_writes_a_few_rows(spark):
+    t = load_tables(spark, write_tables(spark, micro_with_requests(), tempfile.mkdtemp(prefix="pay-")))
+    dest = tempfile.mkdtemp(prefix="paid-") + "/s"
+    legs = [(4003, 3003, 1001, [])]
+    travellers = [(5101, 4003, 101, 1, "InSeat", [], [], []), (5102, 4003, 102, 1, "InSeat", [], [], [])]
+    t = write_snapshot(t, {}, dest + "0", added={
+        "reservation_flight": spark.createDataFrame(legs, t.reservation_flight.schema),
+        "reservation_passenger": spark.createDataFrame(travellers, t.reservation_passenger.schema)})
+    paid = bookings.payment_batch(t, dest, t.booking_request.where("request_id = 2")).tables
+    for name, written in (("reservation", 1), ("reservation_passenger", 2)):
+        known = [t.path(name)] if isinstance(t.path(name), str) else t.path(name)
+        assert paid.path(name)[:-1] == known and spark.read.parquet(paid.path(name)[-1]).count() == written
+        assert paid.raw(name).count() == t.raw(name).count()
+    found = {tuple(r) for r in changes.row_changes(t, paid).collect()}
+    assert found == {("reservation", 0, 1), ("payment", 1, 0), ("ticket", 2, 0)}
