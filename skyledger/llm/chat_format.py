@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm.tables import chunks, let, totals_before
+
 END, NEXT = "<|end|>", "<|turn|>"
 
 
@@ -32,42 +34,28 @@ def unescape(text: Column) -> Column:
     return F.replace(F.replace(F.replace(text, F.lit("~2"), F.lit(">")), F.lit("~1"), F.lit("<")), F.lit("~0"), F.lit("~"))
 
 
-def _rendered(turns: Column) -> Column:
-    """One string for sorted turns: a turn of the role before it continues that block,
+def _lead(turns: Column, turn: Column, i: Column) -> Column:
+    """The marks before a turn's text: a turn of the role before it continues that block,
     any other one closes it and opens its own."""
-
-    def part(turn: Column, i: Column) -> Column:
-        opened = F.concat(F.lit("<|="), turn["role"], F.lit("|>"))
-        lead = F.when(i == 0, opened).when(_continues(turns, turn, i), F.lit(NEXT)).otherwise(F.concat(F.lit(END), opened))
-        return F.concat(lead, turn["text"])
-
-    return F.concat(F.array_join(F.transform(turns, part), ""), F.lit(END))
+    opened = F.concat(F.lit("<|="), turn["role"], F.lit("|>"))
+    return F.when(i == 0, opened).when(_continues(turns, turn, i), F.lit(NEXT)).otherwise(F.concat(F.lit(END), opened))
 
 
 def _continues(turns: Column, turn: Column, i: Column) -> Column:
     return F.coalesce(F.get(turns, i - 1)["role"] == turn["role"], F.lit(False))
 
 
-def _spans(formatted: Column, role: str) -> Column:
-    """(start, length) of each text in the blocks of ``role``, found by walking the
-    pieces between marks."""
-    pieces = F.split(formatted, "<")
-    zero = F.struct(
-        F.lit(1).alias("at"), F.lit(False).alias("on"), F.expr("cast(array() as array<struct<start: int, length: int>>)").alias("spans")
-    )
+def _spans(turns: Column, role: str) -> Column:
+    """(start, length) in the output of each text of ``role``."""
+    leads = F.transform(turns, lambda t, i: F.length(_lead(turns, t, i)))
 
-    def step(state: Column, piece: Column) -> Column:
-        # A piece is "|mark|>text"; the "<" before it was taken by the split.
-        mark = F.substring_index(piece, ">", 1)
-        text = F.length(piece) - F.length(mark) - 1
-        on = F.when(mark == "|turn|", state["on"]).otherwise(mark == f"|={role}|")
-        start = state["at"] + F.length(mark) + 2
-        span = F.array(F.struct(start.alias("start"), text.alias("length")))
-        return F.struct(
-            (start + text).alias("at"), on.alias("on"), F.when(on, F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans")
-        )
+    def placed(x: Column) -> Column:
+        span = lambda t, i: F.when(t["role"] == escape(F.lit(role)), F.struct(
+            (F.get(x["before"], i) + F.get(x["leads"], i) + 1).alias("start"), F.length(t["text"]).alias("length")))
+        return F.filter(F.transform(turns, span), lambda s: s.isNotNull())
 
-    return F.aggregate(F.slice(pieces, 2, F.greatest(F.size(pieces), F.lit(1))), zero, step)["spans"]
+    sizes = F.transform(turns, lambda t, i: F.length(_lead(turns, t, i)) + F.length(t["text"]))
+    return let(F.struct(leads.alias("leads"), totals_before(sizes).alias("before")), placed)
 
 
 def format_conversations(turns: DataFrame, role: str = "assistant") -> DataFrame:
@@ -76,11 +64,11 @@ def format_conversations(turns: DataFrame, role: str = "assistant") -> DataFrame
     turn = F.struct(
         "turn", escape(F.coalesce("role", F.lit(""))).alias("role"), escape(F.coalesce("text", F.lit(""))).alias("text")
     )
+    parts = F.transform("turns", lambda t, i: F.concat(_lead(F.col("turns"), t, i), t["text"]))
     blocks = F.filter("turns", lambda t, i: ~_continues(F.col("turns"), t, i))
     return (
         turns.groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
-        .select("conv_id", _rendered(F.col("turns")).alias("formatted"), F.size(blocks).alias("n_blocks"))
-        .select("conv_id", "formatted", _spans(F.col("formatted"), role).alias("loss_spans"), "n_blocks")
+        .select("conv_id", F.concat(F.array_join(parts, ""), F.lit(END)).alias("formatted"), _spans(F.col("turns"), role).alias("loss_spans"), F.size(blocks).alias("n_blocks"))
     )
 
 
@@ -94,7 +82,14 @@ def read_back(formatted: DataFrame) -> DataFrame:
         body = block.substr(F.length(role) + 6, F.length(block))
         return F.transform(F.split(body, r"<\|turn\|>"), lambda t: F.struct(unescape(role).alias("role"), unescape(t).alias("text")))
 
-    loss = F.transform("loss_spans", lambda s: unescape(F.col("formatted").substr(s["start"], s["length"])))
+    def cut(spans: Column) -> Column:
+        """The texts of neighbouring spans, cut from the stretch that holds them all."""
+        first, last = spans[0]["start"], F.element_at(spans, -1)
+        stretch = F.col("formatted").substr(first, last["start"] + last["length"] - first)
+        return let(F.struct(stretch.alias("text"), first.alias("first")), lambda x: F.concat_ws("", F.transform(
+            spans, lambda s: unescape(x["text"].substr(s["start"] - x["first"] + 1, s["length"])))))
+
+    loss = F.transform(chunks(F.col("loss_spans")), cut)
     return formatted.select(
         "*", F.flatten(F.transform(blocks, turns)).alias("turns"), F.concat_ws("", loss).alias("loss_text")
     )

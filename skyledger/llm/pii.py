@@ -24,7 +24,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.tables import stored
+from skyledger.llm.tables import let, stored, totals_before
 
 LOCAL = r"[A-Za-z0-9._%+-]"
 BASE = {
@@ -57,20 +57,21 @@ BEFORE = 40
 
 
 def spans(text: Column, pattern: str) -> Column:
-    """Array of (start, value) of the matches of ``pattern``."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
-    zero = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start: int, value: string>>)").alias("out"))
+    """Array of (start, value, before) of the matches of ``pattern``; ``before`` is the text
+    in front of a match, back to the start of the match before it."""
+    both = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("values"), F.split(text, pattern, -1).alias("gaps"))
 
-    def step(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["gap"])
-        return F.struct(
-            (start + F.length(pair["value"])).alias("at"),
-            F.concat(state["out"], F.array(F.struct(start.alias("start"), pair["value"].alias("value")))).alias("out"),
-        )
+    def placed(x: Column) -> Column:
+        lengths = F.transform(x["values"], lambda v, i: F.length(v) + F.length(F.get(x["gaps"], i)))
 
-    pairs = F.zip_with(found, F.slice(gaps, 1, F.size(found)), lambda v, g: F.struct(v.alias("value"), g.alias("gap")))
-    return F.when(text.rlike(pattern), F.aggregate(pairs, zero, step)["out"])
+        def span(value: Column, i: Column, starts: Column) -> Column:
+            gap = F.get(x["gaps"], i)
+            before = F.concat(F.right(F.coalesce(F.get(x["values"], i - 1), F.lit("")), F.lit(BEFORE)), F.right(gap, F.lit(BEFORE)))
+            return F.struct((F.get(starts, i) + F.length(gap)).alias("start"), value.alias("value"), F.right(before, F.lit(BEFORE)).alias("before"))
+
+        return let(totals_before(lengths), lambda starts: F.transform(x["values"], lambda v, i: span(v, i, starts)))
+
+    return F.when(text.rlike(pattern), let(both, placed))
 
 
 def _valid(kind: Column, value: Column) -> Column:
@@ -91,15 +92,14 @@ def find_spans(docs: DataFrame, patterns: dict[str, str]) -> DataFrame:
     text = F.col("text")
 
     def named(kind: str, pattern: str) -> Column:
-        return F.transform(spans(text, pattern), lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["value"].alias("value")))
+        return F.transform(spans(text, pattern), lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["value"].alias("value"), s["before"].alias("before")))
 
     each = [named(kind, pattern) for kind, pattern in patterns.items()]
-    none = F.expr("cast(array() as array<struct<kind: string, start: int, value: string>>)")
+    none = F.expr("cast(array() as array<struct<kind: string, start: int, value: string, before: string>>)")
     every = F.concat(*[F.coalesce(e, none) for e in each])
-    before = F.substring(text, F.greatest(F.col("s.start") - BEFORE, F.lit(0)) + 1, F.least(F.col("s.start"), F.lit(BEFORE)))
     return (
-        docs.select("doc_id", "text", F.explode(every).alias("s")).where(_valid(F.col("s.kind"), F.col("s.value")))
-        .select("doc_id", "s.kind", "s.start", (F.col("s.start") + F.length("s.value")).alias("stop"), "s.value", before.alias("before"))
+        docs.select("doc_id", F.explode(every).alias("s")).where(_valid(F.col("s.kind"), F.col("s.value")))
+        .select("doc_id", "s.kind", "s.start", (F.col("s.start") + F.length("s.value")).alias("stop"), "s.value", "s.before")
     )
 
 
