@@ -18,7 +18,7 @@ an id each keep their own place, in any order.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -158,11 +158,38 @@ def gather(flat: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
     return flat[place]
 
 
+class Remembered:
+    """The ids of all distinct words met so far; only new ones are encoded."""
+
+    #: Words remembered; beyond them the memory starts afresh.
+    MOST = 600_000
+
+    def __init__(self, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]):
+        self.encode, self.words = encode, None
+
+    def __call__(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(flat ids, where each word's begin, how many they are) of distinct ``words``."""
+        if self.words is None or len(self.words) > self.MOST:
+            self.words, self.flat, self.size = words.slice(0, 0), np.zeros(0, "<u4"), np.zeros(0, np.int64)
+        place = pc.index_in(words, value_set=self.words)
+        missing = pc.is_null(place)
+        new, place = words.filter(missing), pc.fill_null(place, 0).to_numpy(zero_copy_only=False).copy()
+        if len(new):
+            place[missing.to_numpy(zero_copy_only=False)] = len(self.words) + np.arange(len(new))
+            flat, size = self.encode(new)
+            self.words = pa.concat_arrays([self.words, new])
+            self.flat, self.size = np.concatenate((self.flat, flat)), np.concatenate((self.size, size))
+            self.first = np.cumsum(self.size) - self.size
+        elif not len(self.words):
+            return self.flat, self.size, self.size
+        return self.flat, self.first[place], self.size[place]
+
+
 class WordEncoder:
     """Encodes texts word by word with a tokenizer that takes a line break for a space
     and never merges across one.
 
-    Each distinct word of a batch of texts is encoded once, and a word of Latin letters
+    Each distinct word is encoded once, also over several batches, and a word of Latin letters
     without the full stop or comma after it, which is always a token of its own.  Such
     words go through a copy of the tokenizer without the patterns that they cannot match."""
 
@@ -183,16 +210,20 @@ class WordEncoder:
         for piece, i in self.full.get_vocab().items():
             self.ends[i] = piece.endswith(self.END)
         self.marks = {m: self.full.encode(m, add_special_tokens=False).ids[0] for m in ".,"}
+        self.stems, self.others = Remembered(self._encode_stems), Remembered(self._encode_other)
+
+    def _encode_stems(self, stems: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        flat, size = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for a in range(0, len(stems), self.SLICE):
+            line = " ".join(stems.slice(a, self.SLICE).to_pylist())
+            ids = np.array(self.plain.encode_batch_fast([line], add_special_tokens=False)[0].ids, np.uint32)
+            flat.append(ids), size.append(np.diff(np.flatnonzero(self.ends[ids]), prepend=-1))
+        return np.concatenate(flat).astype("<u4"), np.concatenate(size)
 
     def _encode_latin(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids, number of ids per word) of words that match LATIN."""
         stems = pc.utf8_lower(pc.utf8_rtrim(words, characters=".,")).dictionary_encode()
-        flat, size = [np.zeros(0, np.uint16)], [np.zeros(0, np.int64)]
-        for a in range(0, len(stems.dictionary), self.SLICE):
-            line = " ".join(stems.dictionary.slice(a, self.SLICE).to_pylist())
-            ids = np.array(self.plain.encode_batch_fast([line], add_special_tokens=False)[0].ids, np.uint32)
-            flat.append(ids), size.append(np.diff(np.flatnonzero(self.ends[ids]), prepend=-1))
-        flat, size = np.concatenate(flat).astype("<u4"), np.concatenate(size)
+        flat, first, size = self.stems(stems.dictionary)
         mark = np.zeros(len(words), "<u4")
         marked = np.zeros(len(words), bool)
         for sign, i in self.marks.items():
@@ -201,7 +232,7 @@ class WordEncoder:
         which = stems.indices.to_numpy()
         own = size[which] + marked
         # A marked word takes one id more than its stem; the surplus one is overwritten.
-        ids = gather(np.append(flat, np.uint32(0)), (np.cumsum(size) - size)[which], own)
+        ids = gather(np.append(flat, np.uint32(0)), first[which], own)
         ids[np.cumsum(own)[marked] - 1] = mark[marked]
         return ids, own
 
@@ -219,11 +250,11 @@ class WordEncoder:
         words = parts.flatten().dictionary_encode()
         latin = pc.match_substring_regex(words.dictionary, self.LATIN)
         one, one_size = self._encode_latin(words.dictionary.filter(latin))
-        two, two_size = self._encode_other(words.dictionary.filter(pc.invert(latin)))
+        two, two_first, two_size = self.others(words.dictionary.filter(pc.invert(latin)))
         latin = latin.to_numpy(zero_copy_only=False)
         first, size = np.zeros(len(latin), np.int64), np.zeros(len(latin), np.int64)
         first[latin], size[latin] = np.cumsum(one_size) - one_size, one_size
-        first[~latin], size[~latin] = len(one) + np.cumsum(two_size) - two_size, two_size
+        first[~latin], size[~latin] = len(one) + two_first, two_size
         which = words.indices.to_numpy()
         ids = gather(np.concatenate((one, two)), first[which], size[which])
         stops = np.append(0, np.cumsum(size[which]))[np.cumsum(pc.list_value_length(parts).to_numpy())]
@@ -245,10 +276,14 @@ def write_shards(docs: DataFrame, tokenizer_path: str, end_id: int = 2, id_col:
     The tokenizer's file is read here and travels with the job."""
     spark = docs.sparkSession
     with open(tokenizer_path, encoding="utf-8") as file:
-        tokenizer = spark.sparkContext.broadcast(file.read())
+        # A worker process keeps a broadcast value while it lives, and the encoder with it.
+        shared = spark.sparkContext.broadcast({"tokenizer": file.read()})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, number = WordEncoder(tokenizer.value), TaskContext.get().partitionId() << 32
+        held_here, number = shared.value, TaskContext.get().partitionId() << 32
+        if "encoder" not in held_here:
+            held_here["encoder"] = WordEncoder(held_here["tokenizer"])
+        encoder = held_here["encoder"]
         end = np.array([end_id], "<u4")
         docs_held, ids_held, held = [], [], 0
 
@@ -271,7 +306,7 @@ def write_shards(docs: DataFrame, tokenizer_path: str, end_id: int = 2, id_col:
                         docs_held, ids_held, held = [], [], 0
         if held:
             yield shard()
-        del encoder, docs_held, ids_held
+        del docs_held, ids_held
         pa.default_memory_pool().release_unused()  # the worker process lives on
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
