@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
+from skyledger.llm.tables import stored
 
 PASSAGE = "one two three four five six seven eight nine ten eleven twelve"
 
@@ -52,5 +53,19 @@ def test_junk_without_an_id_leaves_alone(spark, root):
 def test_rows_of_files_keep_their_keys(spark, tmp_path):
     path = str(tmp_path / "docs")
     spark.range(1000).selectExpr("id % 7 as doc_id", "string(id) as text").repartition(5).write.parquet(path)
-    keys = [{r.text: r.row_key for r in corpus_pipeline.numbered(spark.read.parquet(path)).select(*columns).collect()} for columns in (["text", "row_key"], ["row_key", "doc_id", "text"])]
+    keys = [{r.text: r.row_key for r in corpus_pipeline.numbered(spark.read.parquet(path))[0].select(*columns).collect()} for columns in (["text", "row_key"], ["row_key", "doc_id", "text"])]
     assert keys[0] == keys[1] and len(set(keys[0].values())) == 1000
+
+
+def test_columns_of_any_name_pass_through(spark, tmp_path):
+    """Names that the pipeline or Spark itself might want to use; the texts are made up."""
+    names = ["row_index", "row_file", "row_key", "file_number", "key", "group", "place", "kept", "_metadata", "component_id"]
+    rows = [(k, text, *[f"{name}{k}" for name in names]) for k, text in enumerate(["good words " * 20, "good words " * 20, "other calm text " * 9, None])]
+    spark.createDataFrame(rows, ", ".join(["doc_id long", "text string", *[f"{name} string" for name in names]])).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(0, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, "never seen " * 9)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stored(stage(spark, docs, str(tmp_path)), "stage")
+        assert docs.columns == ["doc_id", "text", *names]
+    assert all(r[name] == f"{name}{r.doc_id}" for r in docs.collect() for name in names) and docs.count() >= 1
