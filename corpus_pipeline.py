@@ -9,7 +9,7 @@ dropped by itself, also if its id is null or repeats.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.decontamination import contamination
@@ -21,61 +21,70 @@ from skyledger.llm.simhash import near_duplicates
 from skyledger.llm.tables import read_table, stored
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a key of its own for each row, ``row_key``: the number of its file and
-    its place in there, which stay the same at every read.  Rows that do not come straight
-    from Parquet files are stored first."""
-    place = [F.col("_metadata.file_path").alias("row_file"), F.col("_metadata.row_index").alias("row_index")]
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a key of its own for each row, and the name of that column, which no
+    column of ``docs`` has: the number of the row's file and its place in there, which stay
+    the same at every read.  Rows that do not come straight from Parquet files are stored first."""
+    names = {c.lower() for c in docs.columns}
+    free = lambda name: name if name not in names else free(name + "_")
+    key, file, index = free("row_key"), free("row_file"), free("row_index")
+
+    def placed(rows: DataFrame) -> DataFrame:
+        place = rows.metadataColumn("_metadata")
+        return rows.select("*", place["file_path"].alias(file), place["row_index"].alias(index))
+
     try:
-        placed = docs.select("*", *place)
+        rows = placed(docs)
     except AnalysisException:
-        placed = stored(docs, "numbered-rows").select("*", *place)
-    names = sorted(r.row_file for r in placed.select("row_file").distinct().collect())
-    numbers = docs.sparkSession.createDataFrame(list(enumerate(names)), "file_number long, row_file string")
-    key = (F.shiftleft("file_number", 40) + F.col("row_index")).alias("row_key")
-    return placed.join(F.broadcast(numbers), "row_file").select(*docs.columns, key)
+        rows = placed(stored(docs, "numbered-rows"))
+    number = F.shiftleft(F.row_number().over(Window.orderBy(file)).cast("long"), 40)
+    files = stored(rows.select(file).distinct().select(file, number.alias(key)), "numbered-files")  # one row per file
+    return rows.join(files, file).select(*docs.columns, (F.col(key) + F.col(index)).alias(key)), key
 
 
-def without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``rows`` less those whose ``row_key`` is in ``rejected``.  The rejected keys grow with
+def without(rows: DataFrame, key: str, rejected: DataFrame) -> DataFrame:
+    """``rows`` less those whose ``key`` is in ``rejected``.  The rejected keys grow with
     the corpus, so both sides are always shuffled; neither is broadcast."""
-    return rows.join(rejected.select("row_key").hint("merge"), "row_key", "left_anti").drop("row_key")
+    return rows.join(rejected.select(key).hint("merge"), key, "left_anti").drop(key)
 
 
-def all_but_first(rows: DataFrame, groups: DataFrame, *order: Column) -> DataFrame:
-    """The row keys of ``groups`` (row_key, group) that are not the first of their group by
-    ``order``, columns of ``rows``, and then by key."""
-    placed = rows.select("row_key", F.struct(*order, "row_key").alias("place")).join(groups.hint("merge"), "row_key")
-    firsts = placed.groupBy("group").agg(F.min("place").alias("first")).select("first.row_key")
-    return groups.join(firsts.hint("merge"), "row_key", "left_anti")
+def all_but_first(order: DataFrame, groups: DataFrame) -> DataFrame:
+    """The keys of ``groups`` (key, group) that are not the first of their group by ``place``
+    of ``order`` (key, place), and then by key."""
+    placed = order.select("key", F.struct("place", "key").alias("place")).join(groups.hint("merge"), "key")
+    firsts = placed.groupBy("group").agg(F.min("place").alias("first")).select("first.key")
+    return groups.join(firsts.hint("merge"), "key", "left_anti")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that importance resampling towards the good labels keeps."""
-    rows = numbered(docs)
-    return without(rows, quality_selection(rows, read_table(spark, root, "labels"), row_col="row_key").where(~F.col("kept")))
+    rows, key = numbered(docs)
+    texts = rows.select(F.col(key).alias("key"), "doc_id", "text")
+    found = quality_selection(texts, read_table(spark, root, "labels"), row_col="key")
+    return without(rows, key, found.where(~F.col("kept")).select(F.col("key").alias(key)))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each text: the longest as written, then the one with the smallest id."""
-    rows = numbered(docs)
-    groups = exact_dedup(rows, id_col="row_key").select(F.col("doc_id").alias("row_key"), F.col("keep_id").alias("group"))
-    return without(rows, all_but_first(rows, groups, -F.length(F.coalesce("text", F.lit(""))), F.col("doc_id")))
+    rows, key = numbered(docs)
+    found = exact_dedup(rows.select(F.col(key).alias("doc_id"), "text"))
+    order = rows.select(F.col(key).alias("key"), F.struct((-F.length(F.coalesce("text", F.lit("")))).alias("less"), "doc_id").alias("place"))
+    return without(rows, key, all_but_first(order, found.select(F.col("doc_id").alias("key"), F.col("keep_id").alias("group"))).select(F.col("key").alias(key)))
 
 
 def distinct_groups(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document, the one with the smallest id, of each group of near-duplicates."""
-    rows = numbered(docs)
-    found = near_duplicates(rows, id_col="row_key", shingle=4, max_bits=4)
-    groups = found.select(F.col("doc_id").alias("row_key"), F.col("component_id").alias("group"))
-    return without(rows, all_but_first(rows, groups, F.col("doc_id").isNull(), F.col("doc_id")))
+    rows, key = numbered(docs)
+    found = near_duplicates(rows.select(F.col(key).alias("doc_id"), "text"), shingle=4, max_bits=4)
+    order = rows.select(F.col(key).alias("key"), F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id").alias("place"))
+    return without(rows, key, all_but_first(order, found.select(F.col("doc_id").alias("key"), F.col("component_id").alias("group"))).select(F.col("key").alias(key)))
 
 
 def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
-    rows = numbered(docs)
-    found = contamination(rows.select(F.col("row_key").alias("doc_id"), "text"), read_table(spark, root, "benchmark"), window=10)
-    return without(rows, found.where("contaminated").select(F.col("doc_id").alias("row_key")))
+    rows, key = numbered(docs)
+    found = contamination(rows.select(F.col(key).alias("doc_id"), "text"), read_table(spark, root, "benchmark"), window=10)
+    return without(rows, key, found.where("contaminated").select(F.col("doc_id").alias(key)))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
