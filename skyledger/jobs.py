@@ -16,7 +16,7 @@ from skyledger.session import new_run_dir
 from skyledger.sources import ingest
 from skyledger.sources.snapshot import write_snapshot
 from skyledger.sources.tables import load_tables
-from skyledger.streaming import feeds
+from skyledger.streaming import feeds, flight_changes
 
 # Standing arguments of the scheduled reports.
 HUB = "HVX"
@@ -420,6 +420,15 @@ def request_feed_stream(spark: SparkSession, root: str) -> DataFrame:
     return feeds.read_ingested(spark, out)
 
 
+def flight_change_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Follow the delivered schedule changes as a stream; flights per airline and year."""
+    t = load_tables(spark, root)
+    out, ckpt = _stream_dirs(spark, "flight_changes")
+    changes = feeds.read_stream(spark, root, "flight_change", file_glob="flight_change.parquet")
+    flight_changes.flight_change_stream(t, changes, out, ckpt)
+    return flight_changes.followed_counts(t, out)
+
+
 def booking_check_stream(spark: SparkSession, root: str) -> DataFrame:
     """Check rebooking and new-leg requests as they arrive on the feed."""
     out, ckpt = _stream_dirs(spark, "booking_checks")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators import layout
@@ -157,12 +157,24 @@ def withdrawn_flight_rebooking(t: Tables) -> DataFrame:
     route = ["departure_city_code", "arrival_city_code"]
     wanted = sized.select(F.col("old_flight_id").alias("id"), "need").distinct().join(gone, "id").select(
         F.col("id").alias("old_flight_id"), "need", *route, F.col("departure_date_time").alias("old_departure"), F.col("arrival_date_time").alias("old_arrival"))
-    near = lambda a, b: F.abs(F.year(a) - F.year(b)) <= 1
-    found = (
-        flights.join(wanted, route)
-        .where((F.col("departure_date_time") >= F.col("old_departure")) & near("departure_date_time", "old_departure"))
-        .where(near("arrival_date_time", "old_arrival") & (F.col("available_seats") >= F.col("need")))
-        .groupBy("old_flight_id", "need").agg(F.min(F.struct("departure_date_time", "id")).alias("next"))
-    )
+    found = next_flights(flights, wanted)
     return sized.join(found, ["old_flight_id", "need"], "left").select(
         "leg_id", "reservation_id", "old_flight_id", F.col("next.id").alias("new_flight_id"), F.col("next.departure_date_time").alias("new_departure"))
+
+
+def next_flights(flights: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(old_flight_id, need, next): the first flight of the same route, as (departure, id),
+    from the old one's departure on, with ``need`` free seats and both years at most one off.
+
+    Offers and searches of a route are sorted by time together, so each search reads the
+    earliest offer after it from a running minimum instead of being paired with every flight.
+    There is one such run per number of seats and year of arrival that somebody asks for."""
+    run = ["departure_city_code", "arrival_city_code", "arrival_year"]
+    years = F.array(*[F.year("old_arrival") + d for d in (-1, 0, 1)])
+    asked = wanted.withColumn("arrival_year", F.explode(years))
+    offers = flights.withColumn("arrival_year", F.year("arrival_date_time")).join(asked.select(*run, "need").distinct(), run).where("available_seats >= need")
+    rows = offers.select(*run, "need", F.col("departure_date_time").alias("at"), F.struct("departure_date_time", "id").alias("offer")).unionByName(
+        asked.select(*run, "need", F.col("old_departure").alias("at"), "old_flight_id"), allowMissingColumns=True)
+    later = Window.partitionBy(*run, "need").orderBy(F.col("at").desc())
+    answers = rows.withColumn("next", F.min("offer").over(later)).where("old_flight_id is not null and year(next.departure_date_time) - year(at) <= 1")
+    return answers.groupBy("old_flight_id", "need").agg(F.min("next").alias("next"))

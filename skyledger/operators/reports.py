@@ -456,11 +456,11 @@ def unaccompanied_minors(t: Tables, day, as_written: bool = False) -> DataFrame:
     if as_written:
         owners = all_orders.join(svc, "service_id").select(F.col("_owner").alias("passenger_id"), "order_id").dropDuplicates(["order_id"])
         travelling = travellers_by_leg(t, "passenger_id").select("reservation_flight_id", "passenger_id")
-        rows = _traveller_legs(t, travelling).join(f, "flight_id").join(res, "reservation_id").join(
+        rows = _traveller_legs(t, travelling, (f, "flight_id")).join(res, "reservation_id").join(
             pas, "passenger_id").join(owners, "passenger_id")
     else:
         rows = (
-            _traveller_legs(t, all_orders.join(svc, "service_id")).join(f, "flight_id").join(res, "reservation_id")
+            _traveller_legs(t, all_orders.join(svc, "service_id"), (f, "flight_id")).join(res, "reservation_id")
             .join(pas, "passenger_id").dropDuplicates(["order_id"])
         )
     return (

@@ -67,11 +67,12 @@ def reservation_details(t: Tables) -> DataFrame:
     """One row per booking with its booker, flights, passengers and payments."""
     flights = t.flight.select(F.col("id").alias("flight_id"), "flight_number", "departure_date_time", "arrival_date_time")
     trip = F.struct("departure_date_time", F.col("reservation_flight_id").alias("leg"), "flight_number")
-    flown = _legs(t).join(flights, "flight_id").groupBy("reservation_id").agg(
+    legs = _legs(t).where("reservation_id is not null")  # legs without a booking belong to no record
+    flown = legs.join(flights, "flight_id").groupBy("reservation_id").agg(
         F.transform(F.array_sort(F.collect_list(trip)), lambda x: x["flight_number"]).alias("flight_numbers"),
         F.min("departure_date_time").alias("first_departure"), F.max("arrival_date_time").alias("last_arrival"))
     people = t.reservation_passenger.select("reservation_flight_id", "passenger_id").where("passenger_id is not null").join(
-        _legs(t), "reservation_flight_id").groupBy("reservation_id").agg(F.array_sort(F.collect_set("passenger_id")).alias("passenger_ids"))
+        legs, "reservation_flight_id").groupBy("reservation_id").agg(F.array_sort(F.collect_set("passenger_id")).alias("passenger_ids"))
     bookers = t.passenger.select(F.col("id").alias("booker"), F.concat("first_name", F.lit(" "), "last_name").alias("booker_name"))
     money = lambda x: x.cast("decimal(18,2)")
     none = lambda kind: F.expr(f"cast(array() as array<{kind}>)")
