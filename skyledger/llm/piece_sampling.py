@@ -9,8 +9,11 @@ approach the most probable segmentation.  The draws come from a hash of the row'
 key, the word's place and the step, so the same row always gets the same pieces.
 
 Text is segmented word by word: a word is a space (written ``▁``) and what follows
-up to the next one, cut after ``LONGEST`` characters.  Characters without a piece,
+up to the next one, however long it is; pieces with a space inside are not used.
+Characters without a piece,
 and a literal ``▁``, become byte pieces, so decoding restores every text exactly.
+What a word may become depends on nothing but the word, so the same row gets the same
+pieces in any task.
 
 A null text counts as empty and has no pieces.  A null key is a key like any other.
 """
@@ -29,14 +32,15 @@ from sentencepiece import SentencePieceProcessor
 
 from skyledger.llm.numbered import Numbered
 
-LONGEST = 32
 #: Characters handled at once, which bounds a task's memory.
 BLOCK_CHARS = 1_000_000
 #: Matching pieces that a task remembers for the words it has met, before it starts afresh.
 KNOWN_EDGES = 4_000_000
 SPACE = "▁"
-#: Surrogates cannot occur in a text: they stand for a literal SPACE and for the rest of a long word.
-LITERAL, REST = "\ud800", "\ud801"
+#: A surrogate cannot occur in a text: it stands for a literal SPACE.
+LITERAL = "\ud800"
+#: Odds are kept in steps of this size, which are exact beside the number of any node.
+STEP = 2.0**-28
 
 
 class PieceLattice:
@@ -97,7 +101,7 @@ class PieceLattice:
         """Forward filtering over new words.  A word of n characters has n + 1 nodes; per
         edge, ordered by end node, ``reach`` has the end node plus the cumulative
         probability that a segmentation through the node comes by this edge or one before."""
-        shown = [w[1:] if w[:1] == REST else SPACE + w for w in words]
+        shown = [SPACE + w for w in words]
         codes = np.frombuffer("".join(shown).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
         sizes = np.fromiter(map(len, shown), np.int64, len(shown))
         stops = np.cumsum(sizes)
@@ -107,23 +111,28 @@ class PieceLattice:
         order = np.argsort(source + length, kind="stable")
         begin, length, ids, source = begin[order], length[order], ids[order], source[order]
         target = source + length
-        weight = self.weight[np.minimum(ids, self.size)]
+        weight = np.log(self.weight)[np.minimum(ids, self.size)]
 
         # Edges that end at the same depth of their words only need sums of lesser depths.
-        depth = (begin + length - (stops - sizes)[word[begin]]).astype(np.uint8)
-        by_depth = np.argsort(depth, kind="stable")
-        alpha = np.ones(len(codes) + len(words))
+        # Sums are kept as logarithms: the weights of a long word are too small for a float.
+        depth = begin + length - (stops - sizes)[word[begin]]
+        by_depth = np.argsort(depth.astype(np.min_scalar_type(int(sizes.max()))), kind="stable")
+        alpha = np.zeros(len(codes) + len(words))
         cuts = np.cumsum(np.bincount(depth))
         for a, b in zip(cuts, cuts[1:]):
             now = by_depth[a:b]
-            ends = target[now]
+            ends, paths = target[now], alpha[source[now]] + weight[now]
             first = np.flatnonzero(np.diff(ends, prepend=-1))
-            alpha[ends[first]] = np.add.reduceat(alpha[source[now]] * weight[now], first)
-        share = alpha[source] * weight / alpha[target]
-        total = np.cumsum(share)
+            most = np.maximum.reduceat(paths, first)
+            spread = np.exp(paths - np.repeat(most, np.diff(np.append(first, len(now)))))
+            alpha[ends[first]] = most + np.log(np.add.reduceat(spread, first))
+        total = np.exp(alpha[source] + weight - alpha[target])
         first = np.flatnonzero(np.diff(target, prepend=-1))
         size = np.diff(np.append(first, len(target)))
-        reach = target + np.minimum(total - np.repeat(total[first] - share[first], size), 1.0)
+        for k in range(1, int(size.max())):  # cumulative odds of each node's edges by themselves
+            later = first[size > k] + k
+            total[later] += total[later - 1]
+        reach = target + np.minimum(np.round(total / STEP) * STEP, 1.0)
         reach[first + size - 1] = target[first] + 1.0
 
         nodes = int(self.last_node[-1]) + 1 if len(self.last_node) else 0
@@ -139,8 +148,6 @@ class PieceLattice:
         words, counts = [], []
         for text in texts:
             own = text.replace(SPACE, LITERAL).split(" ") if text else []
-            if own and len(max(own, key=len)) >= LONGEST:
-                own = [part for w in own for part in _cut(w)]
             words += own
             counts.append(len(own))
         which = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
@@ -149,8 +156,10 @@ class PieceLattice:
         if fresh := self.known.take_fresh():
             self.learn(fresh)
         counts = np.array(counts)
-        place = np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts)
-        seed = np.repeat(seeds, counts) + place.astype(np.uint64) * np.uint64(LONGEST + 1)
+        # A word draws at most once per character, so its place in the text gives it seeds of its own.
+        place = np.cumsum(self.sizes[which]) - self.sizes[which]
+        starts = np.append(place, 0)[np.cumsum(counts) - counts]
+        seed = np.repeat(seeds, counts) + (place - np.repeat(starts, counts)).astype(np.uint64)
         live = np.argsort(which, kind="stable")  # equal words together: neighbouring look-ups
         left, node, drawn = self.sizes[which[live]], self.last_node[which[live]], []
         steps = np.zeros(len(which), np.int64)
@@ -183,18 +192,12 @@ class PieceLattice:
         return [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
 
 
-def _cut(word: str) -> list[str]:
-    """A word in parts of fewer than LONGEST characters, all but the first marked."""
-    step = LONGEST - 1
-    return [word[:step], *(REST + word[a : a + step] for a in range(step, len(word), step))]
-
-
 def uniform(seed: np.ndarray) -> np.ndarray:
-    """A number in [0, 1) per 64-bit seed (SplitMix64)."""
+    """A number in [0, 1) per 64-bit seed (SplitMix64), a multiple of STEP."""
     z = (seed + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
     z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return ((z ^ (z >> np.uint64(31))) >> np.uint64(12)) * 2.0**-52
+    return ((z ^ (z >> np.uint64(31))) >> np.uint64(36)) * STEP
 
 
 def row_seed(key: object, seed: int) -> int:
