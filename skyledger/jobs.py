@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import audits, bookings, cascades, changes, constrained_load as loading, deliveries, estimates, layout, pricing, recommendations, reports, seating, service_desk
+from skyledger.operators import audits, bookings, cascades, changes, connections, constrained_load as loading, deliveries, estimates, layout, pricing, recommendations, reports, seat_orders, seating, service_desk, trends
 from skyledger.session import new_run_dir
 from skyledger.sources import ingest
 from skyledger.sources.snapshot import write_snapshot
@@ -388,6 +388,28 @@ def denormalized_travellers(spark: SparkSession, root: str) -> DataFrame:
     return layout.write_denormalized_travellers(t, f"{new_run_dir(spark, 'traveller_wide')}/traveller")
 
 
+# ---------------------------------------------------------------- network and customers
+
+def fastest_connections(spark: SparkSession, root: str) -> DataFrame:
+    """The journey that arrives first between every pair of cities, per day, with up to 24 hours to change."""
+    return connections.fastest_connections(load_tables(spark, root))
+
+
+def route_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Flights, seats, travellers and revenue per route and month against a year before."""
+    return trends.route_performance(load_tables(spark, root))
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers book again in the months after their first booking."""
+    return trends.customer_retention(load_tables(spark, root), PLACEHOLDER_PASSENGER)
+
+
+def reserve_seats(spark: SparkSession, root: str) -> DataFrame:
+    """Take the seats of new bookings from their flights, first come, first served."""
+    return seat_orders.reserve_seats(load_tables(spark, root), new_run_dir(spark, "reserve_seats")).result
+
+
 # ---------------------------------------------------------------- estimates and ingest
 
 def approx_duration_quantiles_by_destination(spark: SparkSession, root: str) -> DataFrame:

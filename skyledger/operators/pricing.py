@@ -82,8 +82,9 @@ def _legs(t: Tables) -> DataFrame:
     )
 
 
-def price_parts(t: Tables) -> DataFrame:
-    """The five price parts and the unpriced count per booking that has legs."""
+def price_parts(t: Tables, by: str = "reservation_id") -> DataFrame:
+    """The five price parts and the unpriced count per booking that has legs, or per leg of
+    a booking with ``by`` "reservation_flight_id"."""
     maps = broadcast_if_small(airline_price_maps(t), rows_of=t.airline)  # one row per airline
     legs = _legs(t)
     band = t.passenger.select(F.col("id").alias("passenger_id"), F.col("age_category_id").alias("band_id"))
@@ -92,7 +93,7 @@ def price_parts(t: Tables) -> DataFrame:
     # One placeholder passenger may hold a large share of all travellers.
     trav = skew_safe_lookup(trav, band, "passenger_id", hot_keys(t.reservation_passenger, "passenger_id"), "id")
     priced = trav.join(maps, "airline_id", "left").select(
-        "reservation_id",
+        by,
         F.col("category_id_prices")[F.col("band_id")].alias("age"),
         F.col("class_id_prices")[F.col("class_id")].alias("fare"),
         F.transform("services", lambda s: F.col("service_id_prices")[s["service_id"]]).alias("svc"),
@@ -101,7 +102,7 @@ def price_parts(t: Tables) -> DataFrame:
     # One row per meal order (one row if none); the traveller's own parts ride on the first.
     first = F.coalesce(F.col("_pos"), F.lit(0)) == 0
     traveller_rows = priced.join(menu_prices(t), "meal_id", "left").select(
-        "reservation_id",
+        by,
         F.when(first, F.coalesce("age", _zero())).otherwise(_zero()).alias("age_total"),
         F.when(first, F.coalesce("fare", _zero())).otherwise(_zero()).alias("fare_total"),
         F.when(first, F.aggregate("svc", _zero(), lambda acc, x: (acc + F.coalesce(x, _zero())).cast(MONEY)))
@@ -115,11 +116,11 @@ def price_parts(t: Tables) -> DataFrame:
     )
 
     bag = legs.join(maps.select("airline_id", "option_id_prices"), "airline_id", "left").select(
-        "reservation_id",
+        by,
         F.transform("baggage", lambda b: F.col("option_id_prices")[b["additional_baggage_id"]]).alias("bag"),
     )
     leg_rows = bag.select(
-        "reservation_id",
+        by,
         *[_zero().alias(p) for p in ["age_total", "fare_total", "service_total", "meal_total"]],
         F.coalesce(F.array_max("bag"), _zero()).cast(MONEY).alias("baggage_total"),
         F.size(F.filter("bag", lambda x: x.isNull())).cast("long").alias("unpriced_items"),
@@ -127,7 +128,7 @@ def price_parts(t: Tables) -> DataFrame:
 
     return (
         traveller_rows.unionByName(leg_rows)
-        .groupBy("reservation_id")
+        .groupBy(by)
         .agg(*[F.sum(p).cast(MONEY).alias(p) for p in PARTS],
              F.sum("unpriced_items").cast("long").alias("unpriced_items"))
     )
