@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import audits, bookings, cascades, changes, connections, constrained_load as loading, deliveries, estimates, layout, pricing, recommendations, reports, seat_orders, seating, service_desk, trends
+from skyledger.operators import audits, bookings, cascades, changes, connections, constrained_load as loading, deliveries, estimates, feed_entry, layout, pricing, recommendations, reports, seat_orders, seating, service_desk, trends
 from skyledger.session import new_run_dir
 from skyledger.sources import ingest
 from skyledger.sources.snapshot import write_snapshot
 from skyledger.sources.tables import load_tables
-from skyledger.streaming import feeds, flight_changes
+from skyledger.streaming import feeds, flight_changes, request_outcomes
 
 # Standing arguments of the scheduled reports.
 HUB = "HVX"
@@ -451,6 +451,17 @@ def flight_change_stream(spark: SparkSession, root: str) -> DataFrame:
     return flight_changes.followed_counts(t, out)
 
 
+def request_outcome_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Decide the whole request feed as it arrives and enter what was accepted; one row per request."""
+    t = load_tables(spark, root)
+    out, ckpt = _stream_dirs(spark, "request_outcomes")
+    feed = feeds.read_stream(spark, root, "booking_request", file_glob="booking_request.parquet")
+    request_outcomes.request_outcome_stream(t, feed, out, ckpt)
+    outcomes = request_outcomes.decided_requests(t, out)
+    feed_entry.enter_outcomes(t, outcomes, t.booking_request, new_run_dir(spark, "feed_entry"))
+    return outcomes.select("request_id", "kind", "accepted", "reason", "refund_amount", "seats_released")
+
+
 def booking_check_stream(spark: SparkSession, root: str) -> DataFrame:
     """Check rebooking and new-leg requests as they arrive on the feed."""
     out, ckpt = _stream_dirs(spark, "booking_checks")
