@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from skyledger.operators import audits, bookings, cascades, changes, connections, constrained_load as loading, deliveries, estimates, feed_entry, layout, pricing, recommendations, reports, seat_orders, seating, service_desk, trends
 from skyledger.session import new_run_dir
 from skyledger.sources import ingest
+from skyledger.sources.bucketed import store_by_leg
 from skyledger.sources.snapshot import write_snapshot
 from skyledger.sources.tables import load_tables
 from skyledger.streaming import feeds, flight_changes, request_outcomes
@@ -36,6 +37,7 @@ TRIP_BOOKED_ON = "2026-04-15"
 PLACEHOLDER_PASSENGER = 1
 PASSPORT_PREFIX = "HN0"
 REFRESH_CUTOFF = "2026-12-01"
+TRAVELLERS_PER_BUCKET = 1_000_000
 
 
 def direct_flights(spark: SparkSession, root: str) -> DataFrame:
@@ -410,6 +412,13 @@ def reserve_seats(spark: SparkSession, root: str) -> DataFrame:
     return seat_orders.reserve_seats(load_tables(spark, root), new_run_dir(spark, "reserve_seats")).result
 
 
+def bucketed_reservation_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Store travellers together with their legs and price every booking from that copy."""
+    t = load_tables(spark, root)
+    buckets = 8 + t.reservation_passenger.count() // TRAVELLERS_PER_BUCKET
+    return pricing.reservation_prices(store_by_leg(t, new_run_dir(spark, "travellers_by_leg"), buckets))
+
+
 # ---------------------------------------------------------------- estimates and ingest
 
 def approx_duration_quantiles_by_destination(spark: SparkSession, root: str) -> DataFrame:

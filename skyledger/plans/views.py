@@ -57,10 +57,11 @@ def travellers_by_leg(t: Tables, *columns: str) -> DataFrame:
     whole-row distinct keeps one per id.  On data already partitioned by leg the
     distinct needs no shuffle of its own (and, keyed on the whole row, runs as a
     hash aggregate even with list columns); the following join on the leg
-    reuses that partitioning.
+    reuses that partitioning.  Travellers stored by leg are taken as they are.
     """
     cols = ["id", "reservation_flight_id"] + [c for c in columns if c not in ("id", "reservation_flight_id")]
-    return t.reservation_passenger.select(*cols).repartition("reservation_flight_id").dropDuplicates()
+    rows = t.reservation_passenger.select(*cols)
+    return rows if t.travellers_by_leg else rows.repartition("reservation_flight_id").dropDuplicates()
 
 
 def day_range(col: Column | str, first_day, last_day) -> Column:

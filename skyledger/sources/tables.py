@@ -90,6 +90,9 @@ class Tables:
     :func:`open_snapshot`, whose manifest maps each table to its location.
     """
 
+    #: Whether each traveller is stored once and together with its leg's other travellers.
+    travellers_by_leg = False
+
     def __init__(self, spark: SparkSession, root: str, paths: dict[str, str | list[str]] | None = None,
                  verify: bool = False):
         self.spark = spark
@@ -111,6 +114,10 @@ class Tables:
             self._cache[name] = read_table(self.spark, self.paths[name], name, self.verify)
         return self._cache[name]
 
+    def replace_rows(self, name: str, rows: DataFrame) -> None:
+        """Read table ``name`` from ``rows``, the same rows stored in another way."""
+        self._cache[name] = rows
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)

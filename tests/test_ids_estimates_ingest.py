@@ -54,3 +54,13 @@ def test_ingest_fails_on_schema_mismatch(spark):
     spark.createDataFrame([(1, "x")], "id int, category_name string").write.parquet(f"{folder}/age_category.parquet")
     with pytest.raises(SchemaMismatch):
         load_tables(spark, folder, verify=True).raw("age_category")
+
+
+def test_far_off_keys_do_not_fill_one_bucket(spark, monkeypatch):
+    keys = [*range(5000), 10**15, 2 * 10**15]
+    df = spark.createDataFrame([(k,) for k in reversed(keys)], "k long")
+    sizes = [r["count"] for r in ids.key_buckets(df, "k", 10).groupBy("_bucket").count().collect()]
+    assert len(sizes) == 10 and max(sizes) < 1000
+    monkeypatch.setattr(ids, "ROWS_PER_BUCKET", 600)
+    found = {r.k: r.new_id for r in ids.assign_ids(df, "k", 7).collect()}
+    assert found == {k: place + 8 for place, k in enumerate(keys)}
