@@ -45,12 +45,19 @@ STRICT = {
     "account": r"^(?:[0-9]{9,19}|[0-9]{4}(?:[\x20-][0-9]{4}){2,3})$",
     "local_phone": r"^\([0-9]{3}\)\x20[0-9]{3}-[0-9]{4}$",
 }
-#: Words that name such data, in English, French, German and Spanish.
-GAZETTEER = {
-    "secret": r"(?i)\b(?:token|secret|password|passwd|api[_ -]?key|key|passwort|clave|contraseña|mot de passe)\b",
-    "account": r"(?i)\b(?:account|iban|card|visa|mastercard|konto|compte|cuenta|tarjeta|carte|karte)\b",
-    "local_phone": r"(?i)\b(?:tel|phone|call|mobile|fax|telefon|téléphone|teléfono|anruf|llamar)\b",
+#: Words that name such data in English, French, German and Spanish, and who issues it:
+#: banks and card companies for accounts, online services for secrets.
+NAMES = {
+    "secret": "token, secret, password, passwd, passphrase, credential, credentials, bearer, key, apikey, passwort, kennwort, schlüssel, "
+              "clave, contraseña, mot de passe, clé, aws, azure, github, gitlab, slack, stripe, twilio, paypal, dropbox, heroku, sendgrid",
+    "account": "account, iban, card, konto, kontonummer, compte, cuenta, tarjeta, carte, karte, visa, mastercard, maestro, american express, "
+               "diners club, hsbc, barclays, lloyds, natwest, monzo, revolut, citibank, bank of america, wells fargo, santander, bbva, "
+               "caixabank, bankinter, sabadell, bnp, crédit agricole, crédit mutuel, société générale, la banque postale, sparkasse, "
+               "volksbank, postbank, commerzbank, deutsche bank, ubs, credit suisse, unicredit, rabobank, abn amro, standard chartered",
+    "local_phone": "tel, phone, telephone, call, mobile, fax, hotline, whatsapp, telefon, telefonnummer, handy, anruf, anrufen, durchwahl, "
+                   "téléphone, téléphoner, appeler, teléfono, móvil, celular, llamar",
 }
+GAZETTEER = {kind: rf"(?iu)(?<!\p{{L}})(?:{names.replace(', ', '|')})(?!\p{{L}})" for kind, names in NAMES.items()}
 CONTEXT = r"[=:#]\s*[\"']?$|[\"']$"
 VOTERS = ("strict", "named", "context")
 BEFORE = 40
