@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.tables import stored
 
-BLOCK_TOKENS = 1 << 21
+BLOCK_TOKENS = 1 << 20
 RANGE_KEYS = 1 << 21
 TRAIN, TUNE, HELD_OUT = 0, 1, 2
 WORDS, PAIRS = 0, 1
@@ -44,14 +44,17 @@ ANSWER_SCHEMA = "kind int, part long, block long, fold int, trained binary, tune
 
 
 def planes(values: np.ndarray) -> bytes:
-    """Integers byte by byte of equal weight, so that the codecs of shuffles and files
-    see the leading zeros together."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
+    """Integers of zero or more, byte by byte of equal weight: how many bytes the largest
+    needs, and then only those bytes of all.  Most counts take two or three instead of eight."""
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([width]) + values.view(np.uint8).reshape(-1, values.itemsize)[:, :width].T.tobytes()
 
 
 def from_planes(data: bytes, kind: str) -> np.ndarray:
-    width = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).reshape(-1)
+    held = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    out = np.zeros((held.shape[1], np.dtype(kind).itemsize), np.uint8)
+    out[:, : data[0]] = held.T
+    return out.view(kind).reshape(-1)
 
 
 def pack_keys(keys: np.ndarray) -> bytes:
@@ -107,23 +110,29 @@ def pair_hashes(tokens: np.ndarray, words: np.ndarray, sizes: np.ndarray) -> tup
     first token of a text follows the end of another."""
     before = np.roll(tokens, 1)
     before[np.cumsum(sizes) - sizes] = np.searchsorted(words, np.uint64(END))
-    mixed = words[before] * np.uint64(0x9E3779B97F4A7C15) + words[tokens]
-    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return mixed ^ (mixed >> np.uint64(32)), before
+    mixed = words[before]
+    mixed *= np.uint64(0x9E3779B97F4A7C15)
+    mixed += words[tokens]
+    mixed ^= mixed >> np.uint64(29)
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= mixed >> np.uint64(32)
+    return mixed, before
 
 
 def corpus_counts(blocks: DataFrame, bits: int) -> DataFrame:
     """For each block, kind and range of hashes: how often the training texts (of them,
     the tuning texts) have each of the block's words or pairs.  Rows of block -1 hold
-    the number of kinds of training words in their range."""
+    the number of kinds of training words in their range.  A block has several times as many
+    pairs as words, so pairs are cut by ``bits`` leading bits and words by two fewer."""
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for r in batch.itertuples():
                 words, tokens = unpack_keys(r.words), from_planes(r.tokens, "<u4")
                 pairs, pair_counts = np.unique(pair_hashes(tokens, words, np.asarray(r.sizes))[0], return_counts=True)
-                for kind, keys, counts in ((WORDS, words, np.bincount(tokens, minlength=len(words))), (PAIRS, pairs, pair_counts)):
-                    part = (keys >> np.uint64(64 - bits)).astype(np.int64)
+                word_counts = np.bincount(tokens, minlength=len(words))
+                for kind, keys, counts, cut in ((WORDS, words, word_counts, bits - 2), (PAIRS, pairs, pair_counts, bits)):
+                    part = (keys >> np.uint64(64 - cut)).astype(np.int64)
                     used, first = np.unique(part, return_index=True)
                     stops = np.append(first[1:], len(keys))
                     yield pd.DataFrame({

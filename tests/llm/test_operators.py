@@ -160,6 +160,18 @@ def test_language_model(spark):
     assert got[0].train_tokens == 30 * 41 + 1 and got[1].base_score < got[1].score < 0
 
 
+@pytest.mark.parametrize("values, width", [([], 1), ([0, 0, 0], 1), ([0, 255, 7], 1), ([256, 1], 2), ([70_000, 3], 3), ([1, 2**40], 6)])
+def test_packed_counts_take_as_many_bytes_as_the_largest_needs(values, width):
+    packed = language_model.planes(np.array(values, "<i8"))
+    assert len(packed) == 1 + width * len(values)
+    assert language_model.from_planes(packed, "<i8").tolist() == values
+
+
+def test_packed_keys_come_back():
+    keys = np.array([0, 5, 2**63, 2**64 - 1], np.uint64)
+    assert language_model.unpack_keys(language_model.pack_keys(keys)).tolist() == keys.tolist()
+
+
 @pytest.mark.parametrize("kinds", [100, 1700, 2500])
 def test_unigram_scores_count_every_kind_of_word(spark, kinds):
     docs = spark.createDataFrame([(0, " ".join(f"w{k}" for k in range(kinds))), (1, "w1 new")], "doc_id long, text string")
