@@ -20,6 +20,19 @@ from skyledger.llm.quality import quality_selection
 from skyledger.llm.simhash import near_duplicates
 from skyledger.llm.tables import read_table, stored
 
+#: Documents that one task may read, however few the others get.
+TASK_ROWS = 10_000
+
+
+def dealt_out(rows: DataFrame, key: str, source: DataFrame) -> DataFrame:
+    """``rows``, or a stored copy dealt out by ``key`` where one task would read far more of
+    ``source``, their files, than the others.  A row group is read by one task, so a large
+    file with a single one would leave each pass over the texts to that task."""
+    largest, total = source.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    if not total or largest <= max(TASK_ROWS, 2 * total / source.rdd.getNumPartitions()):
+        return rows
+    return stored(rows.repartition(total // TASK_ROWS + 1, key), "dealt-rows")
+
 
 def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
     """``docs`` with a key of its own for each row, and the name of that column, which no
@@ -39,7 +52,8 @@ def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
         rows = placed(stored(docs, "numbered-rows"))
     number = F.shiftleft(F.row_number().over(Window.orderBy(file)).cast("long"), 40)
     files = stored(rows.select(file).distinct().select(file, number.alias(key)), "numbered-files")  # one row per file
-    return rows.join(files, file).select(*docs.columns, (F.col(key) + F.col(index)).alias(key)), key
+    keyed = rows.join(files, file).select(*docs.columns, (F.col(key) + F.col(index)).alias(key))
+    return dealt_out(keyed, key, rows.select(file)), key
 
 
 def without(rows: DataFrame, key: str, rejected: DataFrame) -> DataFrame:

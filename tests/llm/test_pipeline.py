@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from skyledger.llm.tables import stored
@@ -57,6 +58,21 @@ def test_rows_of_files_keep_their_keys(spark, tmp_path):
     assert keys[0] == keys[1] and len(set(keys[0].values())) == 1000
 
 
+def test_one_large_row_group_is_dealt_out(spark, tmp_path):
+    path, setting = str(tmp_path / "docs"), "spark.sql.files.maxPartitionBytes"
+    spark.range(40_000).selectExpr("id as doc_id", "sha2(string(id), 256) as text").coalesce(1).write.parquet(path)
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "256k")
+    try:
+        rows, key = corpus_pipeline.numbered(spark.read.parquet(path))
+        tasks = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+        found = {(r.doc_id, r[key] % 2**40) for r in rows.collect()}
+    finally:
+        spark.conf.set(setting, before)
+    assert len(tasks) >= 4 and max(tasks) <= 20_000
+    assert sum(tasks) == 40_000 and found == {(k, k) for k in range(40_000)}
+
+
 def test_columns_of_any_name_pass_through(spark, tmp_path):
     """Names that the pipeline or Spark itself might want to use; the texts are made up."""
     names = ["row_index", "row_file", "row_key", "file_number", "key", "group", "place", "kept", "_metadata", "component_id"]
