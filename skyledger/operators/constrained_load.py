@@ -27,6 +27,8 @@ OWN, PARENT = "own", "parent"
 BROKEN = "_breaks_a_rule"
 #: Tables judged and written at the same time.
 CONCURRENT_TABLES = 4
+#: Keys that one task counts to find repeated ones.
+KEYS_PER_TASK = 500_000
 
 
 def references() -> dict[str, list[tuple[str, str]]]:
@@ -63,30 +65,39 @@ def judged_rows(t: Tables) -> dict[str, DataFrame]:
     return out
 
 
-def _row_hash(columns: list[str], seed: int) -> Column:
-    """A hash of a whole row that tells NULLs in different columns apart."""
-    return F.xxhash64(F.lit(seed), *[x for c in columns for x in (F.col(c), F.col(c).isNull())])
+def repeated_keys(name: str, rows: DataFrame) -> DataFrame:
+    """The keys that several rows of a table have, each once.
 
+    Almost every key is a group of its own, so the keys are dealt out by their number:
+    each task counts about as many, however large the table is."""
+    keys = rows.select(F.col(PRIMARY_KEYS[name]).alias("key")).where("key is not null")
+    tasks = 1 + keys.count() // KEYS_PER_TASK
+    return keys.repartition(tasks, "key").groupBy("key").count().where("count > 1").select("key")
 
-def rejected_keys(name: str, rows: DataFrame, refs: list[tuple[str, str]], loaded: dict[str, DataFrame]) -> DataFrame:
-    """(key, cause) of the rows of one table that may not be loaded, once its parents are.
 
-    References are reduced to distinct values before they are looked up, so a value that
-    very many rows share costs one row per task."""
+def unknown_references(rows: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
+    """The values (ref) of a column that lead to no row of ``parent``.
+
+    They are reduced to distinct values before they are looked up, so a value that very
+    many rows share costs one row per task."""
+    refs = rows.select(F.col(column).alias("ref")).where("ref is not null").distinct()
+    return refs.join(parent.select(F.col(key).alias("ref")), "ref", "left_anti")
+
+
+def rejected_keys(name: str, rows: DataFrame, copies: DataFrame, bad_refs: dict[str, DataFrame]) -> DataFrame:
+    """(key, cause) of the rows of one table that may not be loaded.  ``copies`` holds the
+    differing rows of repeated keys, ``bad_refs`` per column the values (ref) of parents
+    that are not loaded."""
     key = F.col(PRIMARY_KEYS[name]).alias("key")
-    columns = [c for c in rows.columns if c != BROKEN]
-    hashed = rows.select(key, BROKEN, _row_hash(columns, 1).alias("h1"), _row_hash(columns, 2).alias("h2"))
-    groups = hashed.groupBy("key").agg(F.max(BROKEN).alias("broken"), *[f(h).alias(f"{n}_{h}") for h in ("h1", "h2") for n, f in (("low", F.min), ("high", F.max))])
-    found = [groups.where("broken or low_h1 <> high_h1 or low_h2 <> high_h2").select("key", F.lit(OWN).alias("cause"))]
-    for k, (column, parent) in enumerate(refs):
-        nested_in = k == 0 and name not in BOOKING_TABLES
+    # A row without a key is never loaded, nor is what it holds.
+    homeless = F.lit(False) if name in BOOKING_TABLES else F.col(next(iter(bad_refs))).isNull()
+    found = [rows.where(F.col(BROKEN) | homeless).select(key, F.col(BROKEN).alias("own")),
+             copies.groupBy(key).count().where("count > 1").select("key", F.lit(True).alias("own"))]
+    for column, bad in bad_refs.items():
         held = rows.select(key, F.col(column).alias("ref"))
-        present = loaded[parent].select(F.col(PRIMARY_KEYS[parent]).alias("ref"))
-        bad = held.where("ref is not null").select("ref").distinct().join(present, "ref", "left_anti")
-        found.append(held.join(bad, "ref", "left_semi").select("key", F.lit(PARENT).alias("cause")))
-        if nested_in:  # a row without a key is never loaded, nor is what it holds
-            found.append(held.where("ref is null").select("key", F.lit(PARENT).alias("cause")))
-    return reduce(DataFrame.unionByName, found).groupBy("key").agg(F.min("cause").alias("cause"))
+        found.append(held.join(bad, "ref", "left_semi").select("key", F.lit(False).alias("own")))
+    return reduce(DataFrame.unionByName, found).groupBy("key").agg(F.max("own").alias("own")).select(
+        "key", F.when(F.col("own"), OWN).otherwise(PARENT).alias("cause"))
 
 
 def _repeated_passports(people: DataFrame) -> DataFrame:
@@ -101,26 +112,43 @@ def constrained_load(t: Tables, dest: str) -> DataFrame:
     table_name, key and cause ('own' before 'parent')."""
     spark, refs, rows = t.spark, references(), judged_rows(t)
     loaded: dict[str, DataFrame] = {}
+    refused: dict[str, DataFrame] = {}
 
     def stored(df: DataFrame, path: str) -> DataFrame:
         df.write.mode("errorifexists").parquet(path)
         return spark.read.schema(df.schema).parquet(path)
 
+    def bad_references(name: str) -> dict[str, DataFrame]:
+        """Per column of a table the values that lead to no loaded row.  What a nested row
+        is held by exists, so it can only have been refused."""
+        bad = {}
+        for k, (column, parent) in enumerate(refs[name]):
+            if k == 0 and name not in BOOKING_TABLES:
+                bad[column] = refused[parent].select(F.col("key").alias("ref"))
+            else:
+                unknown = unknown_references(rows[name], column, loaded[parent], PRIMARY_KEYS[parent])
+                bad[column] = stored(unknown, f"{dest}/_unknown/{name}/{column}")
+        return bad
+
     def load(name: str) -> tuple[DataFrame, DataFrame]:
         own, key = rows[name], PRIMARY_KEYS[name]
-        rejected = stored(rejected_keys(name, own, refs[name], loaded), f"{dest}/_rejected/{name}")
-        good = lambda: own.where(F.col(key).isNotNull()).join(rejected.select(F.col("key").alias(key)), key, "left_anti")
+        repeated = stored(repeated_keys(name, own), f"{dest}/_repeated/{name}").withColumnRenamed("key", key)
+        copies = stored(own.drop(BROKEN).join(repeated, key, "left_semi").dropDuplicates(), f"{dest}/_copies/{name}")
+        rejected = stored(rejected_keys(name, own, copies, bad_references(name)), f"{dest}/_rejected/{name}")
+        good = lambda df: df.where(F.col(key).isNotNull()).join(rejected.select(F.col("key").alias(key)), key, "left_anti")
         if name == "passenger":
-            rejected = stored(rejected.unionByName(_repeated_passports(good())), f"{dest}/_rejected/{name}_passports")
-        table = good().drop(BROKEN).dropDuplicates().select(*[c for c in own.columns if c != BROKEN])
-        refused = own.drop(BROKEN).dropDuplicates().join(rejected, F.col(key).eqNullSafe(F.col("key"))).drop("key")
-        refused.write.mode("errorifexists").parquet(f"{dest}/_quarantine/{name}")
-        return stored(table, f"{dest}/{name}"), rejected.select(F.lit(name).alias("table_name"), F.col("key").cast("string").alias("key"), "cause")
+            rejected = stored(rejected.unionByName(_repeated_passports(good(own))), f"{dest}/_rejected/{name}_passports")
+        # Only rows of repeated keys can be equal; all others pass without being compared.
+        single = good(own.drop(BROKEN)).join(repeated, key, "left_anti")
+        table = single.unionByName(good(copies)).select(*[c for c in own.columns if c != BROKEN])
+        quarantine = own.drop(BROKEN).join(rejected, F.col(key).eqNullSafe(F.col("key"))).drop("key").dropDuplicates()
+        quarantine.write.mode("errorifexists").parquet(f"{dest}/_quarantine/{name}")
+        return stored(table, f"{dest}/{name}"), rejected
 
     results = []
     with ThreadPoolExecutor(max_workers=CONCURRENT_TABLES) as pool:
         for step in loading_order(refs):
             for name, (table, rejected) in zip(step, list(pool.map(load, step))):
-                loaded[name] = table
-                results.append(rejected)
+                loaded[name], refused[name] = table, rejected
+                results.append(rejected.select(F.lit(name).alias("table_name"), F.col("key").cast("string").alias("key"), "cause"))
     return reduce(DataFrame.unionByName, results)

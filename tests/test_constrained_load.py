@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import DataFrame
 
-from skyledger.operators import audits
+from skyledger.operators import audits, constrained_load as loading
 from skyledger.operators.constrained_load import BROKEN, constrained_load, judged_rows, loading_order, references
 from skyledger.schema import BOOKING_TABLES, PRIMARY_KEYS
 from skyledger.sources.tables import Tables, load_tables
@@ -94,3 +94,25 @@ def test_export_loads_without_violations(spark, data_dir, scale):
     rows = flat_rows(t)
     assert len(got) == len(result) and got == expected(t, rows)
     loaded_rows_break_nothing(spark, rows, got, dest)
+
+
+def test_only_rows_of_repeated_keys_are_compared(spark, monkeypatch):
+    rows = micro_rows()
+    travellers = rows["reservation_passenger"]
+    copied, changed = travellers[0], travellers[1]
+    rows["reservation_passenger"] = [*travellers, copied, (*changed[:4], None, *changed[5:]), (None, *changed[1:6], [(7999, 301)], [])]
+    rows["flight"] = []
+    t = load_tables(spark, write_tables(spark, rows, tempfile.mkdtemp(prefix="load-")))
+    dest = tempfile.mkdtemp(prefix="loaded-") + "/run"
+    got = {(r.table_name, r.key): r.cause for r in constrained_load(t, dest).collect()}
+    assert got["reservation_passenger", str(changed[0])] == "own" and got["reservation_passenger", None] == "own"
+    assert got["reservation_passenger", str(copied[0])] == "parent"  # its flight is missing
+    assert got["ticket", "7301"] == "parent" and got["reservation_meal", "7999"] == "parent"  # the latter held by a row without a key
+    compared = spark.read.parquet(f"{dest}/_copies/reservation_passenger").collect()
+    assert sorted(r.id for r in compared) == sorted([copied[0], changed[0], changed[0]])
+
+    # However many keys there are, a task counts about KEYS_PER_TASK of them.
+    monkeypatch.setattr(loading, "KEYS_PER_TASK", 10)
+    keys = spark.range(95).union(spark.range(5))
+    counted = loading.repeated_keys("flight", keys)
+    assert counted.rdd.getNumPartitions() == 11 and {r.key for r in counted.collect()} == set(range(5))
