route_performance: bounded travellers per task, prices summed straight to routes

Symptom: tasks spilled to disk while taking out copied travellers and while summing prices leg by leg.
Evidence: event log over 0.49 GB of booking tables, 6 cores and 1800 MB of heap: 1630 MB spilled to disk, up to 489 MB of execution memory in a task.
Fix: travellers are dealt into partitions by their number, fares and services are priced before the passenger lookup so their lists are not shuffled for it, and prices are summed by route and month instead of by leg first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 764 -> 760 s, shuffle 2.99 -> 3.36 GB, spill 0.05 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 1325 -> 211 MB; at 6 GB of input CPU 2838 -> 2805 s, shuffle 18.36 -> 19.59 GB, spill 0.40 -> 0.05 GB, read 4.77 -> 4.77 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 1337 -> 889 MB; with hot keys, at 1 GB of input CPU 712 -> 734 s, shuffle 2.86 -> 3.05 GB, spill 0.03 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 16 -> 4 s, peak JVM execution memory of a task 1418 -> 235 MB.

@@ -26,10 +26,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.plans.views import broadcast_if_small, flight_operator, hot_keys, skew_safe_lookup, travellers_by_leg
+from skyledger.plans.views import broadcast_if_small, dealt, flight_operator, hot_keys, skew_safe_lookup, traveller_parts, travellers_by_leg
 from skyledger.sources.tables import Tables
 
 MONEY = "decimal(18,2)"
+GROUP_MONEY = "decimal(28,2)"  # sums over many bookings
 PARTS = ["age_total", "fare_total", "service_total", "meal_total", "baggage_total"]
 
 
@@ -82,45 +83,56 @@ def _legs(t: Tables) -> DataFrame:
     )
 
 
-def price_parts(t: Tables, by: str = "reservation_id") -> DataFrame:
-    """The five price parts and the unpriced count per booking that has legs, or per leg of
-    a booking with ``by`` "reservation_flight_id"."""
+def price_parts(t: Tables, groups: DataFrame | None = None) -> DataFrame:
+    """The five price parts and the unpriced count per booking that has legs.
+
+    ``groups`` (reservation_flight_id and other columns) sums them over the legs that share
+    the other columns instead; legs it lacks are left out before anything is priced."""
     maps = broadcast_if_small(airline_price_maps(t), rows_of=t.airline)  # one row per airline
-    legs = _legs(t)
+    legs, by, money = _legs(t), ["reservation_id"], MONEY
+    parts, leg = traveller_parts(t), "reservation_flight_id"
     band = t.passenger.select(F.col("id").alias("passenger_id"), F.col("age_category_id").alias("band_id"))
-    trav = travellers_by_leg(t, "passenger_id", "class_id", "services", "meals").join(
-        legs.select("reservation_flight_id", "reservation_id", "airline_id"), "reservation_flight_id")
+    trav = travellers_by_leg(t, "passenger_id", "class_id", "services", "meals", parts=parts).join(
+        dealt(legs.select(leg, "reservation_id", "airline_id"), parts, leg), leg)
+    if groups is not None:
+        by, money = [c for c in groups.columns if c != leg], GROUP_MONEY
+        groups = dealt(groups, parts, leg)
+        trav, legs = trav.join(groups, leg), dealt(legs, parts, leg).join(groups, leg)
+    # Fares and services are priced before the passengers are looked up, so their lists are not shuffled for it.
+    svc = F.transform("services", lambda s: F.col("service_id_prices")[s["service_id"]])
+    trav = trav.join(maps.select("airline_id", "class_id_prices", "service_id_prices"), "airline_id", "left").select(
+        "id", "passenger_id", "airline_id", *by, F.col("meals.meal_id").alias("meal_ids"),
+        F.col("class_id_prices")[F.col("class_id")].alias("fare"),
+        F.aggregate(svc, _zero(), lambda acc, x: (acc + F.coalesce(x, _zero())).cast(MONEY)).alias("service"),
+        F.size(F.filter(svc, lambda x: x.isNull())).alias("unpriced_services"),
+    )
     # One placeholder passenger may hold a large share of all travellers.
-    trav = skew_safe_lookup(trav, band, "passenger_id", hot_keys(t.reservation_passenger, "passenger_id"), "id")
-    priced = trav.join(maps, "airline_id", "left").select(
-        by,
+    trav = skew_safe_lookup(trav, band, "passenger_id", hot_keys(t.reservation_passenger, "passenger_id"), "id", parts=parts)
+    priced = trav.join(maps.select("airline_id", "category_id_prices"), "airline_id", "left").select(
+        *by, "fare", "service", "unpriced_services",
         F.col("category_id_prices")[F.col("band_id")].alias("age"),
-        F.col("class_id_prices")[F.col("class_id")].alias("fare"),
-        F.transform("services", lambda s: F.col("service_id_prices")[s["service_id"]]).alias("svc"),
-        F.posexplode_outer("meals.meal_id").alias("_pos", "meal_id"),
+        F.posexplode_outer("meal_ids").alias("_pos", "meal_id"),
     )
     # One row per meal order (one row if none); the traveller's own parts ride on the first.
     first = F.coalesce(F.col("_pos"), F.lit(0)) == 0
     traveller_rows = priced.join(menu_prices(t), "meal_id", "left").select(
-        by,
+        *by,
         F.when(first, F.coalesce("age", _zero())).otherwise(_zero()).alias("age_total"),
         F.when(first, F.coalesce("fare", _zero())).otherwise(_zero()).alias("fare_total"),
-        F.when(first, F.aggregate("svc", _zero(), lambda acc, x: (acc + F.coalesce(x, _zero())).cast(MONEY)))
-        .otherwise(_zero()).alias("service_total"),
+        F.when(first, F.col("service")).otherwise(_zero()).alias("service_total"),
         F.coalesce("meal_price", _zero()).alias("meal_total"),
         _zero().alias("baggage_total"),
-        (F.when(first, _missing(F.col("age")) + _missing(F.col("fare"))
-                + F.size(F.filter("svc", lambda x: x.isNull()))).otherwise(0)
+        (F.when(first, _missing(F.col("age")) + _missing(F.col("fare")) + F.col("unpriced_services")).otherwise(0)
          + F.when(F.col("_pos").isNotNull() & F.col("meal_price").isNull(), 1).otherwise(0)
          ).cast("long").alias("unpriced_items"),
     )
 
     bag = legs.join(maps.select("airline_id", "option_id_prices"), "airline_id", "left").select(
-        by,
+        *by,
         F.transform("baggage", lambda b: F.col("option_id_prices")[b["additional_baggage_id"]]).alias("bag"),
     )
     leg_rows = bag.select(
-        by,
+        *by,
         *[_zero().alias(p) for p in ["age_total", "fare_total", "service_total", "meal_total"]],
         F.coalesce(F.array_max("bag"), _zero()).cast(MONEY).alias("baggage_total"),
         F.size(F.filter("bag", lambda x: x.isNull())).cast("long").alias("unpriced_items"),
@@ -128,8 +140,8 @@ def price_parts(t: Tables, by: str = "reservation_id") -> DataFrame:
 
     return (
         traveller_rows.unionByName(leg_rows)
-        .groupBy(by)
-        .agg(*[F.sum(p).cast(MONEY).alias(p) for p in PARTS],
+        .groupBy(*by)
+        .agg(*[F.sum(p).cast(money).alias(p) for p in PARTS],
              F.sum("unpriced_items").cast("long").alias("unpriced_items"))
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.bookings import CANCELLED
 from skyledger.operators.pricing import PARTS, price_parts
-from skyledger.plans.views import travellers_by_leg
+from skyledger.plans.views import dealt, traveller_parts, travellers_by_leg
 from skyledger.sources.tables import Tables
 
 ROUTE_MONTH = ["departure_city_code", "arrival_city_code", "month"]
@@ -36,13 +36,12 @@ def route_performance(t: Tables) -> DataFrame:
     live = t.reservation.where(F.col("status") != CANCELLED).select(F.col("id").alias("reservation_id"))
     leg = "reservation_flight_id"
     legs = t.reservation_flight.select(F.col("id").alias(leg), "reservation_id", "flight_id").join(live, "reservation_id")
-    people = travellers_by_leg(t).groupBy(leg).agg(F.count(F.lit(1)).alias("people"))
-    prices = price_parts(t, by=leg).select(leg, reduce(add, [F.col(part) for part in PARTS]).alias("price"))
-    booked = (
-        legs.join(flights.select("flight_id", *ROUTE_MONTH), "flight_id").join(people, leg, "left").join(prices, leg, "left")
-        .groupBy(*ROUTE_MONTH).agg(F.sum("people").alias("travellers"), F.sum("price").alias("revenue"))
-    )
-    months = offered.join(booked, ROUTE_MONTH, "left").withColumns({
+    booked = legs.join(flights.select("flight_id", *ROUTE_MONTH), "flight_id").select(leg, *ROUTE_MONTH)
+    # Summed straight to routes and months: few groups, however many legs and travellers there are.
+    parts = traveller_parts(t)
+    people = travellers_by_leg(t, parts=parts).join(dealt(booked, parts, leg), leg).groupBy(*ROUTE_MONTH).agg(F.count(F.lit(1)).alias("travellers"))
+    prices = price_parts(t, booked).select(*ROUTE_MONTH, reduce(add, [F.col(part) for part in PARTS]).alias("revenue"))
+    months = offered.join(people, ROUTE_MONTH, "left").join(prices, ROUTE_MONTH, "left").withColumns({
         "travellers": F.coalesce("travellers", F.lit(0)), "revenue": F.coalesce("revenue", F.lit(0)).cast(REVENUE)})
     year_before = Window.partitionBy(*ROUTE_MONTH[:2]).orderBy(_month_number("month")).rangeBetween(-12, -12)
     return months.select(*ROUTE_MONTH, "flight_count", "seats", "travellers", "revenue",

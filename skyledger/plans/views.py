@@ -50,7 +50,7 @@ def flight_operator(t: Tables) -> DataFrame:
     ).select("flight_id", "airline_id")
 
 
-def travellers_by_leg(t: Tables, *columns: str) -> DataFrame:
+def travellers_by_leg(t: Tables, *columns: str, parts: int | None = None) -> DataFrame:
     """One row per traveller id, hash-partitioned by its leg.
 
     Rows sharing a traveller id are exact copies, so they share the leg and a
@@ -58,10 +58,31 @@ def travellers_by_leg(t: Tables, *columns: str) -> DataFrame:
     distinct needs no shuffle of its own (and, keyed on the whole row, runs as a
     hash aggregate even with list columns); the following join on the leg
     reuses that partitioning.  Travellers stored by leg are taken as they are.
+
+    The distinct holds every row of a partition, so large tables need many: ``parts`` (see
+    :func:`traveller_parts`).  What is joined on the leg should be dealt to as many.
     """
     cols = ["id", "reservation_flight_id"] + [c for c in columns if c not in ("id", "reservation_flight_id")]
     rows = t.reservation_passenger.select(*cols)
-    return rows if t.travellers_by_leg else rows.repartition("reservation_flight_id").dropDuplicates()
+    if t.travellers_by_leg:
+        return rows
+    rows = rows.repartition("reservation_flight_id") if parts is None else dealt(rows, parts, "reservation_flight_id")
+    return rows.dropDuplicates()
+
+
+# Travellers in one of the partitions that traveller_parts counts.
+TRAVELLERS_PER_PART = 250_000
+
+
+def traveller_parts(t: Tables) -> int | None:
+    """Into how many partitions to deal travellers for each to hold a bounded number of
+    them, however large the table is; None if they are stored by leg and stay as they are."""
+    return None if t.travellers_by_leg else 1 + t.reservation_passenger.count() // TRAVELLERS_PER_PART
+
+
+def dealt(df: DataFrame, parts: int | None, *keys: str) -> DataFrame:
+    """``df`` hash-partitioned by ``keys`` into ``parts`` partitions; as it is without ``parts``."""
+    return df if parts is None else df.repartition(parts, *keys)
 
 
 def day_range(col: Column | str, first_day, last_day) -> Column:
@@ -120,7 +141,7 @@ def hot_keys(df: DataFrame, key: str, min_rows: int | None = None) -> DataFrame:
 
 
 def skew_safe_lookup(big: DataFrame, lookup: DataFrame, key: str, hot: DataFrame, salt_by: str,
-                     how: str = "left") -> DataFrame:
+                     how: str = "left", parts: int | None = None) -> DataFrame:
     """Left (or inner) join of ``big`` with ``lookup`` (at most one row per key) on a skewed key.
 
     ``hot`` (from :func:`hot_keys`) names the hot keys and their bucket counts;
@@ -129,8 +150,8 @@ def skew_safe_lookup(big: DataFrame, lookup: DataFrame, key: str, hot: DataFrame
     stable column, so a recomputed task makes the same choice), and the hot
     key's lookup row is repeated once per bucket; rows with a NULL key, which
     can never match, are spread the same way.  One shuffle join on (key,
-    bucket) then gives every task a bounded share.  The result equals
-    ``big.join(lookup, key, how)``.
+    bucket) then gives every task a bounded share, in ``parts`` partitions if given.  The
+    result equals ``big.join(lookup, key, how)``.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"unsupported join type {how}")
@@ -143,6 +164,7 @@ def skew_safe_lookup(big: DataFrame, lookup: DataFrame, key: str, hot: DataFrame
         "_salt", F.explode(F.when(F.col("_salts").isNotNull(), F.sequence(F.lit(0), F.col("_salts") - 1))
                            .otherwise(F.array(F.lit(0))))
     ).drop("_salts")
+    salted_big, salted_lookup = (dealt(df, parts, key, "_salt") for df in (salted_big, salted_lookup))
     return salted_big.join(salted_lookup, [key, "_salt"], how).drop("_salt")
 
 

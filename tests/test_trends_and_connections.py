@@ -6,6 +6,7 @@ from decimal import Decimal as D
 
 from skyledger.operators.connections import fastest_connections
 from skyledger.operators.trends import customer_retention, route_performance
+from skyledger.plans import views
 from skyledger.sources.tables import load_tables
 from tests.micro import TS, micro_rows, write_tables
 
@@ -70,3 +71,18 @@ def test_customers_return_by_calendar_month(spark):
     t = opened(spark, reservation=[(i, when, "Cancelled", None, who, 1, [], []) for i, (who, when) in enumerate(booked)])
     january = dt.date(2025, 1, 1)
     assert {tuple(r) for r in customer_retention(t, placeholder=1).collect()} == {(january, 0, 2), (january, 1, 1), (january, 12, 1)}
+
+
+def test_travellers_are_dealt_by_their_number(spark, monkeypatch):
+    rows = micro_rows()
+    traveller, booked_leg = rows["reservation_passenger"][0], rows["reservation_flight"][0]
+    rows["reservation_passenger"] += [traveller, (5900, None, *traveller[2:]), (5901, traveller[1], None, *traveller[3:])]
+    t = opened(spark, reservation_passenger=rows["reservation_passenger"], reservation_flight=[*rows["reservation_flight"], booked_leg])
+    whole = sorted(map(tuple, route_performance(t).collect()), key=str)
+    # A repeated traveller counts once, one without a leg not at all; a repeated leg brings its travellers twice.
+    assert max(r[5] for r in whole) == 6
+    monkeypatch.setattr(views, "TRAVELLERS_PER_PART", 1)
+    parts = views.traveller_parts(t)
+    assert parts == 1 + len(rows["reservation_passenger"])
+    assert views.travellers_by_leg(t, parts=parts).rdd.getNumPartitions() == parts
+    assert sorted(map(tuple, route_performance(t).collect()), key=str) == whole
