request_batch: travellers of the named bookings are read once per step

Symptom: deciding requests and applying them each joined the leg and traveller tables again to find the same travellers.
Evidence: event log over 0.1 GB of booking tables: 43.3 million rows read in 92 scans, 95 CPU seconds.
Fix: payments, cancellations and status changes each store the travellers of the bookings they name, and decide and apply from that small set; the cancelling status changes are stored once too.
Effect: at 1 GB of input CPU 1210 -> 956 s, shuffle 5.04 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 3.22 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 424 -> 424 MB; at 6 GB of input CPU 4093 -> 3078 s, shuffle 35.46 -> 30.65 GB, spill 0.24 -> 0.00 GB, read 21.94 -> 19.28 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 1074 -> 671 MB; with hot keys, at 1 GB of input CPU 1168 -> 978 s, shuffle 4.98 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 3.18 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 424 -> 424 MB.

@@ -70,17 +70,32 @@ def _booking_legs(t: Tables) -> DataFrame:
     ).filter(F.col("reservation_id").isNotNull())
 
 
+def booking_travellers(t: Tables, bookings: DataFrame) -> DataFrame:
+    """The travellers (traveller_id) on every leg of ``bookings`` (a reservation_id column),
+    each once, with reservation_id and flight_id.
+
+    A batch stores them once for the bookings its requests name: deciding and applying
+    then read this small set instead of the leg and traveller tables again."""
+    legs = _booking_legs(t).join(bookings.select("reservation_id").distinct(), "reservation_id", "left_semi")
+    return _leg_travellers(t, legs)
+
+
+def _stored_travellers(t: Tables, kind: str, requests: DataFrame | None, dest: str) -> DataFrame:
+    named = (t.booking_request if requests is None else requests).filter(F.col("kind") == kind)
+    return _materialize(booking_travellers(t, named), f"{dest}/_decisions/travellers")
+
+
 # ------------------------------------------------------------------ payments
 
-def decide_payments(t: Tables, requests: DataFrame | None = None) -> DataFrame:
-    """Accept the first payment request of each booking that is exactly 'Pending'."""
+def decide_payments(t: Tables, requests: DataFrame | None = None, aboard: DataFrame | None = None) -> DataFrame:
+    """Accept the first payment request of each booking that is exactly 'Pending'.
+    ``aboard`` may give the bookings' travellers."""
     req = requests_of_kind(t, "payment", requests).select("request_id", "reservation_id", "amount", "requested_at")
     res = t.reservation.select(F.col("id").alias("reservation_id"), F.col("status").alias("_status"))
     first = req.filter(F.col("reservation_id").isNotNull()).groupBy("reservation_id").agg(
         F.min("request_id").alias("_first"))
-    legs = _booking_legs(t).join(req.select("reservation_id").distinct(), "reservation_id", "left_semi")
-    tickets = _leg_travellers(t, legs).groupBy("reservation_id").agg(
-        F.count(F.lit(1)).alias("_travellers"))
+    aboard = booking_travellers(t, req) if aboard is None else aboard
+    tickets = aboard.groupBy("reservation_id").agg(F.count(F.lit(1)).alias("_travellers"))
     d = req.join(res, "reservation_id", "left").join(first, "reservation_id", "left").join(
         tickets, "reservation_id", "left")
     accepted = F.coalesce((F.col("_status") == PENDING) & (F.col("request_id") == F.col("_first")), F.lit(False))
@@ -92,7 +107,7 @@ def decide_payments(t: Tables, requests: DataFrame | None = None) -> DataFrame:
     )
 
 
-def apply_payments(t: Tables, decided: DataFrame, staging: str | None = None) -> dict[str, DataFrame]:
+def apply_payments(t: Tables, decided: DataFrame, aboard: DataFrame, staging: str) -> dict[str, DataFrame]:
     """Changed rows for accepted payments: new payments, Confirmed status, new tickets."""
     ok = decided.filter("accepted")
     last = next_ids(t.reservation, payment=F.col("payments.id"))["payment"]
@@ -102,21 +117,15 @@ def apply_payments(t: Tables, decided: DataFrame, staging: str | None = None) ->
     )
     res = t.reservation.join(pays.withColumnRenamed("reservation_id", "id"), "id").withColumns(
         {"status": F.lit(CONFIRMED), "payments": F.concat("payments", F.array("_p"))}).select(*t.reservation.columns)
-    return {"reservation": res, "reservation_passenger": issue_tickets(t, ok.select("reservation_id"), staging)}
+    return {"reservation": res, "reservation_passenger": issue_tickets(t, aboard.join(ok, "reservation_id", "left_semi"), staging)}
 
 
-def issue_tickets(t: Tables, bookings: DataFrame, staging: str | None = None) -> DataFrame:
-    """The travellers on every leg of ``bookings`` (a reservation_id column), each with one
-    new ticket (not checked in, seat not assigned).  New ticket ids follow every existing one.
+def issue_tickets(t: Tables, travellers: DataFrame, staging: str) -> DataFrame:
+    """The rows of ``travellers`` (a traveller_id column), each with one new ticket (not
+    checked in, seat not assigned).  New ticket ids follow every existing one.
 
-    With ``staging`` the travellers to ticket are stored there first, so
-    numbering them and finding their rows read that small stored
-    set instead of joining the traveller table again.
-    """
-    legs = _booking_legs(t).join(bookings.select("reservation_id").distinct(), "reservation_id")
-    travellers = _leg_travellers(t, legs).select("traveller_id")
-    if staging is not None:
-        travellers = _materialize(travellers, staging)
+    The travellers are stored in ``staging`` first, as numbering them reads them often."""
+    travellers = _materialize(travellers.select("traveller_id"), staging)
     last_ticket = next_ids(t.reservation_passenger, ticket=F.col("tickets.id"))["ticket"]
     tickets = assign_ids(travellers, "traveller_id", last_ticket, "ticket_id").select(
         F.col("traveller_id").alias("id"),
@@ -132,21 +141,22 @@ PAYMENT_COLUMNS = ["request_id", "reservation_id", "accepted", "reason", "ticket
 
 def payment_batch(t: Tables, dest: str, requests: DataFrame | None = None) -> BatchResult:
     """Pay pending bookings, confirm them and issue a ticket to every traveller."""
-    decided = _materialize(decide_payments(t, requests), f"{dest}/_decisions/payment")
-    tables = write_snapshot(t, {}, dest, changed=apply_payments(t, decided, f"{dest}/_decisions/ticketed"))
+    aboard = _stored_travellers(t, "payment", requests, dest)
+    decided = _materialize(decide_payments(t, requests, aboard), f"{dest}/_decisions/payment")
+    tables = write_snapshot(t, {}, dest, changed=apply_payments(t, decided, aboard, f"{dest}/_decisions/ticketed"))
     return BatchResult(decided.select(*PAYMENT_COLUMNS), tables)
 
 
 # ------------------------------------------------------------------ cancellations
 
-def decide_cancellations(t: Tables, requests: DataFrame | None = None) -> DataFrame:
+def decide_cancellations(t: Tables, requests: DataFrame | None = None, aboard: DataFrame | None = None) -> DataFrame:
     """Decide cancel requests in request_id order, per booking.
 
     Refusals, first that applies: ``no_flights`` (unknown booking, or no leg
     with a known flight), ``already_cancelled`` (stored status, or an earlier
     accepted request), ``no_payment`` (refund due but nothing paid).  A refund
     is due when 24 or more hour boundaries lie between the request and the
-    earliest departure.
+    earliest departure.  ``aboard`` may give the bookings' travellers.
     """
     req = requests_of_kind(t, "cancel", requests).select("request_id", "reservation_id", "requested_at")
     flights = t.flight.select(F.col("id").alias("flight_id"), "departure_date_time")
@@ -154,8 +164,8 @@ def decide_cancellations(t: Tables, requests: DataFrame | None = None) -> DataFr
     # only the legs of bookings some request names are aggregated
     legs = _booking_legs(t).join(named, "reservation_id", "left_semi").join(flights, "flight_id")
     earliest = legs.groupBy("reservation_id").agg(F.min("departure_date_time").alias("earliest_departure"))
-    seats = _leg_travellers(t, legs).groupBy("reservation_id").agg(
-        F.count(F.lit(1)).alias("_seats"))
+    aboard = booking_travellers(t, named) if aboard is None else aboard
+    seats = aboard.join(flights, "flight_id", "left_semi").groupBy("reservation_id").agg(F.count(F.lit(1)).alias("_seats"))
     res = t.reservation.select(
         F.col("id").alias("reservation_id"), F.lit(True).alias("_known"), F.col("status").alias("_status"),
         F.col("reservation_made_by").alias("_booker"),
@@ -191,7 +201,7 @@ def decide_cancellations(t: Tables, requests: DataFrame | None = None) -> DataFr
     )
 
 
-def apply_cancellations(t: Tables, decided: DataFrame) -> dict[str, DataFrame]:
+def apply_cancellations(t: Tables, decided: DataFrame, aboard: DataFrame) -> dict[str, DataFrame]:
     """Changed rows: cancellations (and refunds) and Cancelled status on bookings,
     credit balances, and free seats on the flights of cancelled bookings."""
     ok = decided.filter("accepted")
@@ -222,7 +232,7 @@ def apply_cancellations(t: Tables, decided: DataFrame) -> dict[str, DataFrame]:
         {"status": F.lit(CANCELLED), "cancellations": F.concat("cancellations", F.array("_c"))}).select(*t.reservation.columns)
     pas = credit_refunds(t, ok.filter(F.col("credited_account_id").isNotNull()).select(
         F.col("credited_account_id").alias("account_id"), F.col("refund_amount").alias("amount")))
-    flights = release_seats(t, ok.select("reservation_id"))
+    flights = release_seats(t, aboard.join(ok, "reservation_id", "left_semi"))
     return {"reservation": res, "passenger": pas, "flight": flights}
 
 
@@ -238,16 +248,19 @@ def credit_refunds(t: Tables, refunds: DataFrame) -> DataFrame:
         "credit_accounts", F.transform("credit_accounts", raised)).select(*t.passenger.columns)
 
 
+def _seats_by_flight(aboard: DataFrame) -> DataFrame:
+    return aboard.groupBy("flight_id").agg(F.count(F.lit(1)).alias("seats_released"))
+
+
 def seat_releases(t: Tables, bookings: DataFrame) -> DataFrame:
     """Per flight: distinct travellers on the legs of ``bookings`` (a reservation_id column)."""
-    legs = _booking_legs(t).join(bookings.select("reservation_id").distinct(), "reservation_id")
-    return _leg_travellers(t, legs).groupBy("flight_id").agg(F.count(F.lit(1)).alias("seats_released"))
+    return _seats_by_flight(booking_travellers(t, bookings))
 
 
-def release_seats(t: Tables, bookings: DataFrame) -> DataFrame:
-    """The flights of ``bookings`` with their travellers returned to free seats
+def release_seats(t: Tables, aboard: DataFrame) -> DataFrame:
+    """The flights of the travellers ``aboard`` with their seats returned to the free ones
     (no cap at the aircraft's size; lap travellers count)."""
-    rel = seat_releases(t, bookings).withColumnRenamed("flight_id", "id")
+    rel = _seats_by_flight(aboard).withColumnRenamed("flight_id", "id")
     return t.flight.join(rel, "id").withColumn(
         "available_seats", (F.col("available_seats") + F.col("seats_released")).cast("int")).select(*t.flight.columns)
 
@@ -260,8 +273,9 @@ CANCELLATION_COLUMNS = [
 
 def cancellation_batch(t: Tables, dest: str, requests: DataFrame | None = None) -> BatchResult:
     """Cancel bookings, release their seats, refund early cancellations to the booker."""
-    decided = _materialize(decide_cancellations(t, requests), f"{dest}/_decisions/cancel")
-    tables = write_snapshot(t, {}, dest, changed=apply_cancellations(t, decided))
+    aboard = _stored_travellers(t, "cancel", requests, dest)
+    decided = _materialize(decide_cancellations(t, requests, aboard), f"{dest}/_decisions/cancel")
+    tables = write_snapshot(t, {}, dest, changed=apply_cancellations(t, decided, aboard))
     return BatchResult(decided.select(*CANCELLATION_COLUMNS), tables)
 
 
@@ -364,31 +378,32 @@ def cancelling_changes(t: Tables, requests: DataFrame | None = None) -> DataFram
     ).select("request_id", "reservation_id").join(known, "reservation_id", "left_semi")
 
 
-def status_change_seats(t: Tables, requests: DataFrame | None = None) -> DataFrame:
+def status_change_seats(t: Tables, requests: DataFrame | None = None, aboard: DataFrame | None = None) -> DataFrame:
     """Per flight: seats released by bookings newly cancelled through status changes,
-    and the resulting free seats (no cap at the aircraft's size)."""
-    rel = seat_releases(t, cancelling_changes(t, requests))
+    and the resulting free seats (no cap at the aircraft's size).  ``aboard`` may give
+    those bookings' travellers."""
+    rel = seat_releases(t, cancelling_changes(t, requests)) if aboard is None else _seats_by_flight(aboard)
     return rel.join(t.flight.select(F.col("id").alias("flight_id"), "available_seats"), "flight_id").select(
         "flight_id", F.col("seats_released").cast("int").alias("seats_released"),
         (F.col("available_seats") + F.col("seats_released")).cast("int").alias("new_available_seats"),
     )
 
 
-def status_change_batch(t: Tables, dest: str, requests: DataFrame | None = None) -> BatchResult:
+def status_change_batch(t: Tables, dest: str, requests: DataFrame | None = None, aboard: DataFrame | None = None) -> BatchResult:
     """Release the seats of bookings whose status changes to Cancelled."""
-    per_flight = _materialize(status_change_seats(t, requests), f"{dest}/_decisions/status_change")
+    per_flight = _materialize(status_change_seats(t, requests, aboard), f"{dest}/_decisions/status_change")
     _, flights = changed_rows(t, "flight", per_flight.select(F.col("flight_id").alias("id"), F.col("new_available_seats").alias("available_seats")))
     tables = write_snapshot(t, {}, dest, changed={"flight": flights})
     return BatchResult(per_flight, tables)
 
 
-def status_change_outcomes(t: Tables, requests: DataFrame | None = None) -> DataFrame:
+def status_change_outcomes(t: Tables, requests: DataFrame, changes: DataFrame, aboard: DataFrame) -> DataFrame:
     """Per status-change request: accepted when it is the change that releases its
-    booking's seats (the first qualifying change naming the booking)."""
+    booking's seats (the first of the cancelling ``changes`` naming the booking).
+    ``aboard`` holds those bookings' travellers."""
     req = requests_of_kind(t, "status_change", requests).select("request_id")
-    firsts = cancelling_changes(t, requests).groupBy("reservation_id").agg(F.min("request_id").alias("request_id"))
-    legs = _booking_legs(t).join(firsts, "reservation_id", "left_semi").join(t.flight.select(F.col("id").alias("flight_id")), "flight_id")
-    with_seats = _leg_travellers(t, legs).select("reservation_id").distinct()
+    firsts = changes.groupBy("reservation_id").agg(F.min("request_id").alias("request_id"))
+    with_seats = aboard.join(t.flight.select(F.col("id").alias("flight_id")), "flight_id", "left_semi").select("reservation_id").distinct()
     ok = firsts.join(with_seats, "reservation_id", "left_semi").select("request_id", F.lit(True).alias("_ok"))
     return req.join(ok, "request_id", "left").select(
         "request_id", F.coalesce("_ok", F.lit(False)).alias("accepted"),
@@ -436,8 +451,10 @@ def request_batch(t: Tables, dest: str) -> BatchResult:
     can = cancellation_batch(pay.tables, f"{staged}/2-cancel", feed)
     reb = rebooking_batch(can.tables, f"{staged}/3-rebook", feed)
     new, _ = new_leg_batch(reb.tables, f"{staged}/4-new_leg", feed)
-    sts = status_change_batch(new.tables, f"{staged}/5-status_change", feed)
-    status_rows = status_change_outcomes(new.tables, feed)
+    changes = _materialize(cancelling_changes(new.tables, feed), f"{staged}/cancelling_changes")
+    aboard = _materialize(booking_travellers(new.tables, changes), f"{staged}/cancelled_travellers")
+    sts = status_change_batch(new.tables, f"{staged}/5-status_change", feed, aboard)
+    status_rows = status_change_outcomes(new.tables, feed, changes, aboard)
     outcomes = (
         pay.result.select(F.lit("payment").alias("kind"), "request_id", "accepted", "reason")
         .unionByName(can.result.select(F.lit("cancel").alias("kind"), "request_id", "accepted", "reason"))

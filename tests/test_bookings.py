@@ -3,6 +3,7 @@ import tempfile
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.operators import bookings
 from skyledger.sources.tables import load_tables, open_snapshot
@@ -108,3 +109,19 @@ def test_request_batch_commits_one_snapshot(spark, feed):
     reopened = open_snapshot(spark, dest)
     assert {r.id for r in reopened.reservation_flight.collect()} >= {4001, 4002, 4003}
     assert feed.reservation.filter("id = 3003").first().status == "Pending"
+
+
+def test_a_batch_reads_the_travellers_of_its_bookings_once(spark, feed):
+    people = feed.reservation_passenger
+    odd = people.limit(1).withColumn("id", F.lit(5999).cast("long")).withColumn("reservation_flight_id", F.lit(None).cast("long"))
+    feed.replace_rows("reservation_passenger", people.unionByName(people).unionByName(odd))  # everyone twice, one without a leg
+    try:
+        named = feed.booking_request.select("reservation_id")
+        stored = bookings._materialize(bookings.booking_travellers(feed, named), _out())
+        assert stored.count() == stored.select("traveller_id").distinct().count() > 0
+        for decide in (bookings.decide_payments, bookings.decide_cancellations):
+            decided = decide(feed, None, stored)
+            assert sorted(decided.collect(), key=str) == sorted(decide(feed).collect(), key=str)
+            assert not any("reservation_passenger" in path for path in decided.inputFiles())
+    finally:
+        feed.replace_rows("reservation_passenger", people)
